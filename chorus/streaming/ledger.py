@@ -1,0 +1,78 @@
+"""A per-batch ledger of the current delivery of every post.
+
+Redeliveries of a post can carry different content, and the latest-ingested
+delivery is the one that counts.  Spark's streaming deduplication keeps the
+first copy and its aggregations cannot retract, so stream jobs merge each
+micro-batch against the ledger instead: the batch's winners are compared with
+the current delivery of the same posts, and only posts whose current delivery
+changed move on, together with the delivery they replace.
+
+The ledger is a table of per-batch folders (``batch_id=N``) under a shared
+folder.  Batch N reads only folders of earlier batches and overwrites its own,
+so replaying a batch after a failure gives the same ledger, and the current
+delivery of a post is the latest one over all folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chorus.operators.posts import latest_posts
+from chorus.sources.tables import FEED_POSTS
+from chorus.streaming.runner import write_batch
+
+from pyspark.sql import types as T
+
+POST_COLUMNS = FEED_POSTS.fieldNames()
+# A ledger row is a delivery plus the delivery of the same post it replaced.
+LEDGER_SCHEMA = T.StructType([*FEED_POSTS.fields, T.StructField("old", FEED_POSTS),
+                              T.StructField("batch_id", T.LongType())])
+
+
+def _order_key(prefix: str = "") -> F.Column:
+    return F.struct(
+        F.col(f"{prefix}ingested_at"),
+        F.col(f"{prefix}retweet_count").isNotNull(),
+        F.col(f"{prefix}retweet_count"),
+        F.struct(*[F.col(f"{prefix}{c}") for c in POST_COLUMNS]),
+    )
+
+
+def init_ledger(spark: SparkSession, ledger_dir: str) -> None:
+    """Create the ledger with an empty first folder so that it can always be read."""
+    empty = spark.createDataFrame([], LEDGER_SCHEMA).drop("batch_id")
+    write_batch(empty, ledger_dir, -1)
+
+
+def read_ledger(spark: SparkSession, ledger_dir: str, before_batch: int | None = None) -> DataFrame:
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
+    if before_batch is not None:
+        ledger = ledger.filter(F.col("batch_id") < before_batch)
+    return ledger
+
+
+def current_posts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The target table: one row per post, its latest-ingested delivery."""
+    return latest_posts(read_ledger(spark, ledger_dir).select(*POST_COLUMNS))
+
+
+def merge_batch(spark: SparkSession, ledger_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Merge one micro-batch into the ledger; return the posts it changed.
+
+    The result has the new delivery's columns and an ``old`` struct holding the
+    delivery it replaces (NULL for a post seen for the first time).  It is
+    read back from the ledger folder just written, so later steps of the batch
+    start from stored data rather than recomputing the merge.
+    """
+    winners = latest_posts(batch.select(*POST_COLUMNS))
+    prior = (read_ledger(spark, ledger_dir, batch_id).select(*POST_COLUMNS)
+             .join(winners.select("post_id"), "post_id", "left_semi"))
+    old = latest_posts(prior).select(
+        "post_id", F.struct(*[F.col(c) for c in POST_COLUMNS]).alias("old"), _order_key().alias("_old_key"))
+    changed = (winners.withColumn("_new_key", _order_key())
+               .join(old, "post_id", "left")
+               .filter(F.col("_old_key").isNull() | (F.col("_new_key") > F.col("_old_key")))
+               .select(*POST_COLUMNS, "old"))
+    write_batch(changed, ledger_dir, batch_id)
+    return read_ledger(spark, ledger_dir).filter(F.col("batch_id") == batch_id).drop("batch_id")
