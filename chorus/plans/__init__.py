@@ -12,17 +12,38 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+# Shared named subqueries, in the order they may depend on each other.
+_PREFIXES = {
+    "latest_posts": [],
+    "stop_words": [],
+    "corpus_model": ["stop_words"],
+    "lexicon": [],
+    "categorized_sentences": ["lexicon"],
+    "categorized_scores": ["stop_words", "corpus_model"],
+}
+
+
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating what the job ``name`` returns, over views named like the tables.
 
-    The statements are kept beside the jobs as ``<name>.sql``; those that
-    start from the current delivery of each post share ``latest_posts.sql``.
+    The statements are kept beside the jobs as ``<name>.sql``.  A first line
+    ``-- uses: a, b`` names shared subqueries (``a.sql``, ``b.sql``), which are
+    put in front of the statement as one WITH clause.
     """
     body = (_HERE / f"{name}.sql").read_text()
-    if "latest_posts" in body:
-        return (_HERE / "latest_posts.sql").read_text() + body
-    return body
+    first = body.splitlines()[0] if body else ""
+    wanted: list[str] = []
+    if first.startswith("-- uses:"):
+        for use in (u.strip() for u in first[len("-- uses:"):].split(",")):
+            for dep in [*_PREFIXES[use], use]:
+                if dep not in wanted:
+                    wanted.append(dep)
+    if not wanted:
+        return body
+    ordered = [p for p in _PREFIXES if p in wanted]
+    parts = ",\n".join((_HERE / f"{p}.sql").read_text().strip() for p in ordered)
+    return "WITH " + parts + "\n" + body
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "latest_posts")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _PREFIXES)

@@ -1,3 +1,4 @@
+-- uses: latest_posts
 , cleaned AS (
   SELECT post_id, user_id, lower(regexp_replace(user_name, '[^a-zA-Z_ ]', '', 'g')) AS c
   FROM latest_posts

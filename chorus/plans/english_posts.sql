@@ -1 +1,2 @@
+-- uses: latest_posts
 SELECT post_id, text FROM latest_posts WHERE lang = 'en'

@@ -1,3 +1,4 @@
+-- uses: latest_posts
 , genres AS (
   SELECT DISTINCT trim(g) AS genre
   FROM (SELECT unnest(string_split(lower(coalesce(genres, '')), '|')) AS g FROM track_catalog)

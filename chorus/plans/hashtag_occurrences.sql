@@ -1,3 +1,4 @@
+-- uses: latest_posts
 SELECT post_id, created_at, tag
 FROM (SELECT post_id, created_at,
              unnest(list_filter(string_split(text, ' '), lambda x: starts_with(x, '#'))) AS tag

@@ -1,5 +1,5 @@
--- Shared prefix: the latest-ingested delivery of every post.
-WITH latest_posts AS (
+-- The latest-ingested delivery of every post.
+latest_posts AS (
   SELECT * FROM feed_posts
   QUALIFY row_number() OVER (PARTITION BY post_id
                              ORDER BY ingested_at DESC, retweet_count DESC NULLS LAST) = 1

@@ -1,3 +1,4 @@
+-- uses: latest_posts
 , tags AS (
   SELECT epoch_us(created_at) AS us,
          unnest(list_filter(string_split(text, ' '), lambda x: starts_with(x, '#'))) AS tag
