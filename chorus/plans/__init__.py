@@ -18,6 +18,7 @@ _PREFIXES = {
     "stop_words": [],
     "corpus_model": ["stop_words"],
     "lexicon": [],
+    "valid_ratings": [],
     "categorized_sentences": ["lexicon"],
     "categorized_scores": ["stop_words", "corpus_model"],
 }
