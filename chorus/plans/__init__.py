@@ -19,6 +19,7 @@ _PREFIXES = {
     "corpus_model": ["stop_words"],
     "lexicon": [],
     "valid_ratings": [],
+    "friend_sets": [],
     "categorized_sentences": ["lexicon"],
     "categorized_scores": ["stop_words", "corpus_model"],
 }
