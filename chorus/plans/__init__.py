@@ -20,6 +20,7 @@ _PREFIXES = {
     "lexicon": [],
     "valid_ratings": [],
     "friend_sets": [],
+    "feature_points": [],
     "categorized_sentences": ["lexicon"],
     "categorized_scores": ["stop_words", "corpus_model"],
 }
