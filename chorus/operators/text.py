@@ -98,7 +98,7 @@ class NaiveBayesModel:
 
 
 def fit_naive_bayes(features: DataFrame, labels: DataFrame, doc_col: str = "doc_id",
-                    smoothing: float = 1.0) -> NaiveBayesModel:
+                    smoothing: float = 1.0, vocabulary: DataFrame | None = None) -> NaiveBayesModel:
     """Multinomial naive Bayes over long-form features.
 
     ``features`` is (doc, term, weight); ``labels`` is (doc, label) for every
@@ -115,7 +115,7 @@ def fit_naive_bayes(features: DataFrame, labels: DataFrame, doc_col: str = "doc_
                                      (F.col("_n") + F.col("_c") * smoothing)).alias("prior")))
     labelled = features.join(labels.select(doc_col, "label"), doc_col)
     w_ct = labelled.groupBy("label", "term").agg(F.sum("weight").alias("w_ct"))
-    vocab = features.select("term").distinct()
+    vocab = (vocabulary if vocabulary is not None else features).select("term").distinct()
     v_size = vocab.agg(F.count(F.lit(1)).alias("_v"))
     w_c = w_ct.groupBy("label").agg(F.sum("w_ct").alias("w_c"))
     # Every (label, term) pair of the vocabulary gets a likelihood, seen or not:
