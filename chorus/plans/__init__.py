@@ -21,6 +21,7 @@ _PREFIXES = {
     "valid_ratings": [],
     "friend_sets": [],
     "feature_points": [],
+    "media_items": [],
     "categorized_sentences": ["lexicon"],
     "categorized_scores": ["stop_words", "corpus_model"],
 }

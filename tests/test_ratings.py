@@ -91,3 +91,15 @@ def test_recommender_never_returns_rated(spark, sf_small):
     rated = {r.item_id for r in ratings.valid_ratings(spark, sf_small).filter("user_id = 0").collect()}
     assert 0 < len(recs) <= 5 and not rated & {r.item_id for r in recs}
     assert [r.rank for r in recs] == list(range(1, len(recs) + 1))
+
+
+def test_sentiment_recommenders_rank_seen_categories(spark, sf_small):
+    from chorus.plans import sentiment
+    got = sentiment.sentiment_category_recommender(spark, sf_small).toPandas()
+    rated = sentiment.sentiment_ratings(spark, sf_small).toPandas()
+    assert set(zip(got.user_id, got.category_id)) == set(zip(rated.user_id, rated.item_id))
+    for _, g in got.groupby("user_id"):
+        assert sorted(g["rank"]) == list(range(1, len(g) + 1))
+        assert list(g.sort_values("rank").score) == sorted(g.score, reverse=True)
+    flow = sentiment.topic_sentiment_recommender(spark, sf_small).toPandas()
+    assert len(flow) > 0 and set(flow.category_id) <= {1, 2, 3, 4, 5}
