@@ -14,25 +14,26 @@ def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> Data
     """One row per post_id: the latest-ingested delivery.
 
     Among deliveries with the same ``ingested_at`` the larger ``retweet_count``
-    wins and NULL counts lowest; any remaining tie goes to the largest row,
-    comparing the columns in table order with NULL lowest, so the choice never
-    depends on arrival order.  This is one aggregation keyed by post_id with
+    wins and NULL counts lowest; any remaining tie goes to the largest kept
+    row (columns compared in order, NULL lowest), so the result never depends
+    on arrival order and the scan reads only the kept columns.  This is one aggregation keyed by post_id with
     a partial (map-side) step, so a post redelivered many times is combined
     before the shuffle; ``columns`` limits what travels through it.
     """
     keep = list(columns) if columns else posts.columns
     if "post_id" not in keep:
         keep = ["post_id", *keep]
-    # The full row decides remaining ties even when fewer columns are kept.
-    tie = [c for c in posts.columns if c not in ("post_id", "ingested_at")]
+    # Remaining ties are decided by the kept columns alone, so a job reads only
+    # them, and the kept row itself is the last sort key: nothing travels twice.
+    rest = [c for c in keep if c != "post_id"]
     order = F.struct(
         F.col("ingested_at").alias("o1"),
         F.col("retweet_count").isNotNull().alias("o2"),
         F.col("retweet_count").alias("o3"),
-        F.struct(*[F.col(c) for c in tie]).alias("o4"),
-        F.struct(*[F.col(c) for c in keep]).alias("row"),
+        F.struct(*[F.col(c) for c in rest] or [F.lit(0).alias("_none")]).alias("row"),
     )
-    return posts.groupBy("post_id").agg(F.max(order).alias("_m")).select("_m.row.*")
+    rows = posts.groupBy("post_id").agg(F.max(order).alias("_m"))
+    return rows.select("post_id", *[F.col(f"_m.row.{c}").alias(c) for c in rest])
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
