@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -147,17 +148,21 @@ def tune_als(spark: SparkSession, train: DataFrame, validation: DataFrame,
     Ties go to the first grid point in (rank, reg, max_iter) order.  Returns
     the grid as a table and the best model, which is not refitted.
     """
-    results = []
-    models = {}
-    for rank in ranks:
-        for reg in regs:
-            for it in iters:
-                model = fit_als(train, rank, it, reg)
-                err = rating_error(score(model, validation)).first()
-                results.append((rank, float(reg), it, err["rmse"], int(err["n_scored"]), int(err["n_total"])))
-                models[(rank, float(reg), it)] = model
+    grid = [(rank, float(reg), it) for rank in ranks for reg in regs for it in iters]
+
+    def evaluate(point):
+        rank, reg, it = point
+        model = fit_als(train, rank, it, reg)
+        err = rating_error(score(model, validation)).first()
+        return (rank, reg, it, err["rmse"], int(err["n_scored"]), int(err["n_total"])), model
+
+    # The eight fits are independent jobs; running them side by side keeps the executors busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fitted = list(pool.map(evaluate, grid))
+    results = [r for r, _ in fitted]
+    models = {r[:3]: m for r, m in fitted}
     finite = [r for r in results if r[3] is not None]
     best = min(finite, key=lambda r: (r[3], r[0], r[1], r[2])) if finite else None
     rows = [(*r, best is not None and r[:3] == best[:3]) for r in results]
-    grid = spark.createDataFrame(rows, GRID_SCHEMA)
-    return grid, (models[best[:3]] if best else None)
+    table = spark.createDataFrame(rows, GRID_SCHEMA)
+    return table, (models[best[:3]] if best else None)
