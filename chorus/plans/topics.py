@@ -74,20 +74,19 @@ def fit_topic_model(docs: DataFrame, word_lists: DataFrame) -> TopicModel:
 def trained_topic_model(spark: SparkSession, root: str) -> TopicModel:
     """The topic model of the corpus under ``root``, saved once and reused.
 
-    The weights and the document frequencies are stored as two tables in the
-    model folder; a later job (or a rerun) reads them instead of refitting.
+    Three stage tables live in the model folder: term frequencies, document
+    frequencies and the model weights.  Each stage is built from the stored
+    one before it, so the corpus is tokenized once, and a later job (or a
+    rerun) reads the stored model instead of refitting.
     """
     folder = f"{work_dir(spark, 'topic_model', root)}"
-    fitted: dict[str, TopicModel] = {}
-
-    def fit() -> TopicModel:
-        if "m" not in fitted:
-            fitted["m"] = fit_topic_model(read_table(spark, root, "topic_corpus"),
-                                          read_table(spark, root, "word_lists"))
-        return fitted["m"]
-
-    idf = materialize(spark, f"{folder}/document_frequencies", lambda: fit().idf)
-    weights = materialize(spark, f"{folder}/weights", lambda: fit().model.weights())
+    docs = read_table(spark, root, "topic_corpus")
+    words = read_table(spark, root, "word_lists")
+    tf = materialize(spark, f"{folder}/term_frequencies",
+                     lambda: tx.term_frequencies(tx.tokenize(docs, words)))
+    idf = materialize(spark, f"{folder}/document_frequencies", lambda: tx.inverse_document_frequency(tf, docs))
+    weights = materialize(spark, f"{folder}/weights", lambda: tx.fit_naive_bayes(
+        tx.tfidf(tf, idf), docs.select("doc_id", "label")).weights())
     return TopicModel(tx.NaiveBayesModel.from_weights(weights), idf)
 
 
