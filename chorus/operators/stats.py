@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.session import ensure_checkpoint_dir
+
 BUCKETS = 1024
 
 
@@ -27,7 +29,10 @@ def exact_medians(df: DataFrame, keys: list[str], value: str, max_bracket: int =
                          F.col("_n").alias("_inside"),
                          F.floor((F.col("_n") - 1) / 2).cast("long").alias("_r1"),
                          F.floor(F.col("_n") / 2).cast("long").alias("_r2"))
-    state = state.cache()
+    # Each pass's brackets are checkpointed to the shared folder: the loop's
+    # lineage stays short and a lost executor does not replay earlier passes.
+    ensure_checkpoint_dir(spark)
+    state = state.checkpoint()
     results = []
     for _ in range(max_passes):
         done = state.filter((F.col("_inside") <= max_bracket) | (F.col("_lo") == F.col("_hi")))
@@ -35,7 +40,7 @@ def exact_medians(df: DataFrame, keys: list[str], value: str, max_bracket: int =
         open_ = state.join(done.select(*keys), keys, "left_anti")
         if open_.isEmpty():
             break
-        state = _narrow(data, open_, keys).cache()
+        state = _narrow(data, open_, keys).checkpoint()
     else:
         raise RuntimeError("median brackets did not close")
     out = results[0]

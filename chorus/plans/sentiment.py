@@ -37,22 +37,30 @@ def sentiment_ratings(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("sentiment") + F.lit(1.0)).alias("rating")))
 
 
-def _rank_seen(ratings: DataFrame, user: str, item: str) -> DataFrame:
-    """ALS (rank 12, 20 iterations, reg 0.1) and, per user, the items they rated ranked by score."""
+def _rank_seen(ratings: DataFrame, user: str, item: str, out: str) -> DataFrame:
+    """ALS (rank 12, 20 iterations, reg 0.1) and, per user, the items they rated ranked by score.
+
+    The ranking is stored at ``out`` before the cached ratings are released.
+    """
     ratings = ratings.persist()
-    model = rc.fit_als(ratings, 12, 20, 0.1, user_col=user, item_col=item)
-    seen = ratings.select(user, item).distinct()
-    scored = rc.score(model, seen).filter(F.col("prediction").isNotNull()).withColumnRenamed("prediction", "score")
-    return rc.rank_within(scored, user, "score", item)
+    try:
+        model = rc.fit_als(ratings, 12, 20, 0.1, user_col=user, item_col=item)
+        seen = ratings.select(user, item).distinct()
+        scored = (rc.score(model, seen).filter(F.col("prediction").isNotNull())
+                  .withColumnRenamed("prediction", "score"))
+        rc.rank_within(scored, user, "score", item).write.mode("overwrite").parquet(out)
+    finally:
+        ratings.unpersist()
+    return ratings.sparkSession.read.parquet(out)
 
 
 def sentiment_category_recommender(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the categories they posted in, ranked by ALS affinity from sentiment ratings."""
     ratings = sentiment_ratings(spark, root).select("user_id", "item_id", "rating")
-    ranked = _rank_seen(ratings, "user_id", "item_id")
+    out = work_dir(spark, "sentiment_category_recommender", root)
+    ranked = _rank_seen(ratings, "user_id", "item_id", f"{out}/scored")
     result = ranked.select("user_id", "rank", F.col("item_id").cast("int").alias("category_id"),
                            tx.category_name("item_id").alias("category"), "score")
-    out = work_dir(spark, "sentiment_category_recommender", root)
     result.write.mode("overwrite").parquet(f"{out}/ranked")
     stored = spark.read.parquet(f"{out}/ranked")
     rc.numbered_list(stored, "user_id", "category").write.mode("overwrite").parquet(f"{out}/outbox")
@@ -81,5 +89,5 @@ def topic_sentiment_recommender(spark: SparkSession, root: str) -> DataFrame:
     ratings = (stored.filter(F.col("sentiment").isNotNull() & F.col("category_id").isNotNull())
                .select("user_id", F.col("category_id").alias("item_id"),
                        (F.col("sentiment") + F.lit(1.0)).alias("rating")))
-    ranked = _rank_seen(ratings, "user_id", "item_id")
+    ranked = _rank_seen(ratings, "user_id", "item_id", f"{out}/ranked")
     return ranked.select("user_id", "rank", F.col("item_id").cast("int").alias("category_id"), "score")
