@@ -81,6 +81,18 @@ def trending_hashtags(spark: SparkSession, root: str, k: int = 5,
     return st.run_trending(spark, posts, out_dir, k=k, trigger_interval=trigger_interval)
 
 
+def windowed_tag_counts_stream(spark: SparkSession, root: str, trigger_interval: str | None = None) -> DataFrame:
+    """The per-window tag counts the trending stream maintains, as of the end of the available input.
+
+    Shares its state with ``trending_hashtags``: running either one brings
+    both up to date.
+    """
+    posts = read_table_stream(spark, root, "feed_posts")
+    out_dir = work_dir(spark, "trending_hashtags", root)
+    st.run_trending(spark, posts, out_dir, trigger_interval=trigger_interval)
+    return st.current_counts(spark, out_dir)
+
+
 def ranking_messages(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """One '(count,tag)' message per window, published to an outbox table."""
     messages = tr.ranking_messages(trending_hashtags_batch(spark, root, k))

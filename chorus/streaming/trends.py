@@ -91,6 +91,13 @@ def run_trending(
     return current_rankings(spark, rankings_dir)
 
 
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current count of every (window, tag) the stream has seen: the sum of its deltas, zeros left out."""
+    deltas = read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA)
+    return (deltas.groupBy("window_start", "window_end", "tag").agg(F.sum("dn").alias("n"))
+            .filter(F.col("n") > 0))
+
+
 def current_rankings(spark: SparkSession, rankings_dir: str) -> DataFrame:
     """The published ranking of every window, as of the last batch touching it."""
     published = read_batches(spark, rankings_dir, RANKING_SCHEMA)

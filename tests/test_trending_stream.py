@@ -47,3 +47,8 @@ def test_restart_resumes_without_double_counting(spark, odd, scratch):
         stream = read_table_stream(spark, landing, "feed_posts", max_files_per_trigger=1)
         got = run_trending(spark, stream, out)
     assert_same_rows(got, duck(odd, reference_sql("trending_hashtags")))
+
+
+def test_stream_counts_equal_batch_counts(spark, odd):
+    got = feed.windowed_tag_counts_stream(spark, odd)
+    assert_same_rows(got, duck(odd, reference_sql("windowed_tag_counts")))
