@@ -10,7 +10,10 @@ changed move on, together with the delivery they replace.
 The ledger is a table of per-batch folders (``batch_id=N``) under a shared
 folder.  Batch N reads only folders of earlier batches and overwrites its own,
 so replaying a batch after a failure gives the same ledger, and the current
-delivery of a post is the latest one over all folders.
+delivery of a post is the latest one over all folders.  Inside a batch folder
+rows are split by a hash bucket of post_id; a batch that touches few posts
+reads only those buckets of the history (the touched buckets, at most
+``BUCKETS`` numbers, become a partition filter).
 """
 
 from __future__ import annotations
@@ -27,7 +30,12 @@ from pyspark.sql import types as T
 POST_COLUMNS = FEED_POSTS.fieldNames()
 # A ledger row is a delivery plus the delivery of the same post it replaced.
 LEDGER_SCHEMA = T.StructType([*FEED_POSTS.fields, T.StructField("old", FEED_POSTS),
-                              T.StructField("batch_id", T.LongType())])
+                              T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+BUCKETS = 64
+
+
+def post_bucket(col: str = "post_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
 def _order_key(prefix: str = "") -> F.Column:
@@ -42,7 +50,7 @@ def _order_key(prefix: str = "") -> F.Column:
 def init_ledger(spark: SparkSession, ledger_dir: str) -> None:
     """Create the ledger with an empty first folder so that it can always be read."""
     empty = spark.createDataFrame([], LEDGER_SCHEMA).drop("batch_id")
-    write_batch(empty, ledger_dir, -1)
+    write_batch(empty, ledger_dir, -1, partition_by=["bucket"])
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str, before_batch: int | None = None) -> DataFrame:
@@ -57,6 +65,14 @@ def current_posts(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return latest_posts(read_ledger(spark, ledger_dir).select(*POST_COLUMNS))
 
 
+def _prior(spark: SparkSession, ledger_dir: str, keys: DataFrame, batch_id: int) -> DataFrame:
+    history = read_ledger(spark, ledger_dir, batch_id).select(*POST_COLUMNS, "bucket")
+    touched = [r.bucket for r in keys.select("bucket").distinct().collect()]
+    if len(touched) < BUCKETS:
+        history = history.filter(F.col("bucket").isin(touched))
+    return history.join(keys, ["bucket", "post_id"], "left_semi").select(*POST_COLUMNS)
+
+
 def merge_batch(spark: SparkSession, ledger_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge one micro-batch into the ledger; return the posts it changed.
 
@@ -66,13 +82,12 @@ def merge_batch(spark: SparkSession, ledger_dir: str, batch: DataFrame, batch_id
     start from stored data rather than recomputing the merge.
     """
     winners = latest_posts(batch.select(*POST_COLUMNS))
-    prior = (read_ledger(spark, ledger_dir, batch_id).select(*POST_COLUMNS)
-             .join(winners.select("post_id"), "post_id", "left_semi"))
+    prior = _prior(spark, ledger_dir, winners.select("post_id", post_bucket().alias("bucket")), batch_id)
     old = latest_posts(prior).select(
         "post_id", F.struct(*[F.col(c) for c in POST_COLUMNS]).alias("old"), _order_key().alias("_old_key"))
     changed = (winners.withColumn("_new_key", _order_key())
                .join(old, "post_id", "left")
                .filter(F.col("_old_key").isNull() | (F.col("_new_key") > F.col("_old_key")))
-               .select(*POST_COLUMNS, "old"))
-    write_batch(changed, ledger_dir, batch_id)
-    return read_ledger(spark, ledger_dir).filter(F.col("batch_id") == batch_id).drop("batch_id")
+               .select(*POST_COLUMNS, "old", post_bucket().alias("bucket")))
+    write_batch(changed.repartition("bucket"), ledger_dir, batch_id, partition_by=["bucket"])
+    return read_ledger(spark, ledger_dir).filter(F.col("batch_id") == batch_id).drop("batch_id", "bucket")

@@ -17,8 +17,17 @@ DELTA_SCHEMA = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField("dn", T.LongType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("hour_slot", T.LongType()),
 ])
 
+
+MAX_HOURS = 10_000
+
+
+def hour_slot(col: str = "window_start") -> F.Column:
+    """Hours since the epoch of a window start: the deltas table is split by it."""
+    return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("long")
+
 RANKING_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
@@ -67,22 +76,30 @@ def run_trending(
     deltas_dir = f"{out_dir}/deltas"
     rankings_dir = f"{out_dir}/rankings"
     init_ledger(spark, ledger_dir)
-    write_batch(spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id"), deltas_dir, -1)
+    write_batch(spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id"), deltas_dir, -1,
+                partition_by=["hour_slot"])
     write_batch(spark.createDataFrame([], RANKING_SCHEMA).drop("batch_id"), rankings_dir, -1)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = merge_batch(spark, ledger_dir, batch, batch_id)
-        write_batch(tag_deltas(changed, length, slide), deltas_dir, batch_id)
+        deltas = tag_deltas(changed, length, slide).withColumn("hour_slot", hour_slot())
+        write_batch(deltas.repartition("hour_slot"), deltas_dir, batch_id, partition_by=["hour_slot"])
         touched = (read_batches(spark, deltas_dir, DELTA_SCHEMA)
                    .filter(F.col("batch_id") == batch_id)
-                   .select("window_start", "window_end").distinct())
-        history = (read_batches(spark, deltas_dir, DELTA_SCHEMA)
-                   .filter(F.col("batch_id") <= batch_id)
-                   .join(F.broadcast(touched.select("window_start")), "window_start", "left_semi"))
+                   .select("hour_slot", "window_start", "window_end").distinct())
+        # The touched windows are bounded by the batch's time span: their hours
+        # become a partition filter, so only those hours of history are read.
+        hours = [r.hour_slot for r in touched.select("hour_slot").distinct().limit(MAX_HOURS + 1).collect()]
+        history = read_batches(spark, deltas_dir, DELTA_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        if len(hours) <= MAX_HOURS:
+            history = history.filter(F.col("hour_slot").isin(hours))
+        history = (history
+                   .join(F.broadcast(touched.select("hour_slot", "window_start")), ["hour_slot", "window_start"],
+                         "left_semi"))
         current = (history.groupBy("window_start", "window_end", "tag")
                    .agg(F.sum("dn").alias("n")).filter(F.col("n") > 0))
         ranked = tr.top_tags(current, k)
-        emptied = (touched.join(ranked.select("window_start"), "window_start", "left_anti")
+        emptied = (touched.drop("hour_slot").join(ranked.select("window_start"), "window_start", "left_anti")
                    .select("window_start", "window_end", F.lit(None).cast("int").alias("rank"),
                            F.lit(None).cast("string").alias("tag"), F.lit(None).cast("long").alias("n")))
         write_batch(ranked.unionByName(emptied), rankings_dir, batch_id)
