@@ -13,7 +13,7 @@ class TooLargeToBroadcast(ValueError):
 def bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """Return ``df`` marked for broadcast after checking it has at most ``max_rows`` rows.
 
-    Used only for reference lists and model-sized tables (word lists, label
+    Used only for fixed word lists and model-sized tables (word lists, label
     sets, codebooks, centres) whose size does not grow with the data.
     """
     n = df.limit(max_rows + 1).count()

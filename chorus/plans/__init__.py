@@ -27,7 +27,7 @@ _PREFIXES = {
 }
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """DuckDB SQL stating what the job ``name`` returns, over views named like the tables.
 
     The statements are kept beside the jobs as ``<name>.sql``.  A first line
@@ -49,5 +49,5 @@ def reference_sql(name: str) -> str:
     return "WITH " + parts + "\n" + body
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _PREFIXES)

@@ -31,7 +31,7 @@ POST_COLUMNS = FEED_POSTS.fieldNames()
 # A ledger row is a delivery plus the delivery of the same post it replaced.
 LEDGER_SCHEMA = T.StructType([*FEED_POSTS.fields, T.StructField("old", FEED_POSTS),
                               T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
-BUCKETS = 64
+BUCKETS = 16  # part of the ledger layout: a ledger keeps its bucket count for life
 
 
 def post_bucket(col: str = "post_id") -> F.Column:

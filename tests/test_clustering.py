@@ -7,7 +7,7 @@ import pytest
 
 from chorus.operators import cluster as cl
 from chorus.operators.stats import exact_medians
-from chorus.plans import clustering, reference_sql
+from chorus.plans import clustering, result_sql
 from tests.conftest import assert_same_rows, duck
 
 
@@ -16,7 +16,7 @@ from tests.conftest import assert_same_rows, duck
 @pytest.mark.parametrize("which", ["sf_small", "odd"])
 def test_matches_sql(spark, request, which, name, job):
     root = request.getfixturevalue(which)
-    assert_same_rows(job(spark, root), duck(root, reference_sql(name)), tol=1e-9)
+    assert_same_rows(job(spark, root), duck(root, result_sql(name)), tol=1e-9)
 
 
 def _brute_lloyd(ids, x, k, metric, centre_of, max_iter=20):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chorus.plans import feed, reference_sql
+from chorus.plans import feed, result_sql
 from tests.conftest import assert_same_rows, duck
 
 JOBS = [
@@ -27,8 +27,8 @@ JOBS = [
 @pytest.mark.parametrize("which", ["sf_small", "odd"])
 def test_matches_sql(spark, request, which, name, job):
     root = request.getfixturevalue(which)
-    assert_same_rows(job(spark, root), duck(root, reference_sql(name)))
+    assert_same_rows(job(spark, root), duck(root, result_sql(name)))
 
 
 def test_trending_batch_matches_sql(spark, odd):
-    assert_same_rows(feed.trending_hashtags_batch(spark, odd), duck(odd, reference_sql("trending_hashtags")))
+    assert_same_rows(feed.trending_hashtags_batch(spark, odd), duck(odd, result_sql("trending_hashtags")))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chorus.operators import recommend as rc
-from chorus.plans import ratings, reference_sql
+from chorus.plans import ratings, result_sql
 from tests.conftest import assert_same_rows, duck
 
 JOBS = [
@@ -22,7 +22,7 @@ JOBS = [
 @pytest.mark.parametrize("which", ["sf_small", "odd"])
 def test_matches_sql(spark, request, which, name, job):
     root = request.getfixturevalue(which)
-    assert_same_rows(job(spark, root), duck(root, reference_sql(name)))
+    assert_same_rows(job(spark, root), duck(root, result_sql(name)))
 
 
 def test_split_hand_case(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chorus.plans import reference_sql, streams
+from chorus.plans import result_sql, streams
 from chorus.sources.tables import read_table, read_table_stream
 from chorus.streaming import posts as sp
 from tests.conftest import assert_same_rows, duck
@@ -26,7 +26,7 @@ JOBS = [
 @pytest.mark.parametrize("which", ["sf_small", "odd"])
 def test_stream_equals_sql(spark, request, which, name, job):
     root = request.getfixturevalue(which)
-    assert_same_rows(job(spark, root), duck(root, reference_sql(name)))
+    assert_same_rows(job(spark, root), duck(root, result_sql(name)))
 
 
 def _land(spark, root, dest, slices):
@@ -54,7 +54,7 @@ def test_landing_restart_is_idempotent(spark, odd, scratch):
         _arrive(staged, landing, upto)
         got = sp.land_posts(spark, read_table_stream(spark, landing, "feed_posts", 1), out)
     assert got.count() == got.select("post_id").distinct().count()
-    assert_same_rows(got, duck(odd, reference_sql("land_post_stream")))
+    assert_same_rows(got, duck(odd, result_sql("land_post_stream")))
 
 
 def test_entity_pairs_retract_replaced_deliveries(spark, odd, scratch):
@@ -63,7 +63,7 @@ def test_entity_pairs_retract_replaced_deliveries(spark, odd, scratch):
     for upto in (1, 4):
         _arrive(staged, landing, upto)
         got = sp.run_post_job(spark, read_table_stream(spark, landing, "feed_posts", 1), out, sp.entity_pairs)
-    assert_same_rows(got, duck(odd, reference_sql("entity_tag_stream")))
+    assert_same_rows(got, duck(odd, result_sql("entity_tag_stream")))
 
 
 def test_image_stream_classifies_decodable_images(spark, odd):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chorus.operators import text as tx
-from chorus.plans import reference_sql, sentiment, topics
+from chorus.plans import result_sql, sentiment, topics
 from tests.conftest import assert_same_rows, duck
 
 JOBS = [
@@ -31,7 +31,7 @@ JOBS = [
 @pytest.mark.parametrize("which", ["sf_small", "odd"])
 def test_matches_sql(spark, request, which, name, job):
     root = request.getfixturevalue(which)
-    assert_same_rows(job(spark, root), duck(root, reference_sql(name)), tol=1e-6)
+    assert_same_rows(job(spark, root), duck(root, result_sql(name)), tol=1e-6)
 
 
 def test_naive_bayes_hand_case(spark):

@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from chorus.plans import feed, reference_sql
+from chorus.plans import feed, result_sql
 from chorus.sources.tables import read_table, read_table_stream
 from chorus.streaming.trends import run_trending
 from tests.conftest import assert_same_rows, duck
@@ -27,7 +27,7 @@ def _land_in_slices(spark, root, dest, slices):
 
 def test_stream_equals_batch(spark, odd, scratch):
     got = feed.trending_hashtags(spark, odd)
-    assert_same_rows(got, duck(odd, reference_sql("trending_hashtags")))
+    assert_same_rows(got, duck(odd, result_sql("trending_hashtags")))
 
 
 def test_restart_resumes_without_double_counting(spark, odd, scratch):
@@ -46,9 +46,9 @@ def test_restart_resumes_without_double_counting(spark, odd, scratch):
                     shutil.copyfile(os.path.join(src, name), dst)
         stream = read_table_stream(spark, landing, "feed_posts", max_files_per_trigger=1)
         got = run_trending(spark, stream, out)
-    assert_same_rows(got, duck(odd, reference_sql("trending_hashtags")))
+    assert_same_rows(got, duck(odd, result_sql("trending_hashtags")))
 
 
 def test_stream_counts_equal_batch_counts(spark, odd):
     got = feed.windowed_tag_counts_stream(spark, odd)
-    assert_same_rows(got, duck(odd, reference_sql("windowed_tag_counts")))
+    assert_same_rows(got, duck(odd, result_sql("windowed_tag_counts")))
