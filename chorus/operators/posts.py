@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions import text as tx
+from chorus.operators.guards import bounded
+
+MAX_GENRES = 100_000
 
 
 def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -100,6 +103,7 @@ def filter_tags(tags: DataFrame, genres: DataFrame) -> DataFrame:
     The genre list is small and fixed by the catalogue, so it travels as one
     array on a one-row broadcast side, and each tag is tested in place.
     """
+    bounded(genres, MAX_GENRES, "genre word list")
     genre_array = genres.agg(F.collect_set("genre").alias("_genres"))
     return (tags.crossJoin(F.broadcast(genre_array))
             .filter(F.exists("_genres", lambda g: F.lower(F.col("tag")).contains(g)))

@@ -50,7 +50,7 @@ def exact_medians(df: DataFrame, keys: list[str], value: str, max_bracket: int =
 
 
 def _finish(data: DataFrame, done: DataFrame, keys: list[str], max_bracket: int) -> DataFrame:
-    inside = (data.join(F.broadcast(done), keys)
+    inside = (data.join(done, keys)
               .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
     gathered = inside.groupBy(*keys, "_below", "_r1", "_r2", "_lo", "_hi").agg(
         F.array_sort(F.collect_list("_v")).alias("_vals"))
@@ -64,7 +64,7 @@ def _finish(data: DataFrame, done: DataFrame, keys: list[str], max_bracket: int)
 def _narrow(data: DataFrame, open_: DataFrame, keys: list[str]) -> DataFrame:
     width = (F.col("_hi") - F.col("_lo")) / BUCKETS
     bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(BUCKETS - 1)).cast("int")
-    inside = (data.join(F.broadcast(open_), keys)
+    inside = (data.join(open_, keys)
               .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
     hist = inside.groupBy(*keys, bucket.alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))

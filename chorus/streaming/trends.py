@@ -21,7 +21,9 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 
-MAX_HOURS = 10_000
+# Beyond this many touched hours (720 windows each) a batch reads all of its
+# history and joins the touched windows without broadcasting them.
+MAX_HOURS = 240
 
 
 def hour_slot(col: str = "window_start") -> F.Column:
@@ -91,11 +93,11 @@ def run_trending(
         # become a partition filter, so only those hours of history are read.
         hours = [r.hour_slot for r in touched.select("hour_slot").distinct().limit(MAX_HOURS + 1).collect()]
         history = read_batches(spark, deltas_dir, DELTA_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        windows = touched.select("hour_slot", "window_start")
         if len(hours) <= MAX_HOURS:
             history = history.filter(F.col("hour_slot").isin(hours))
-        history = (history
-                   .join(F.broadcast(touched.select("hour_slot", "window_start")), ["hour_slot", "window_start"],
-                         "left_semi"))
+            windows = F.broadcast(windows)
+        history = history.join(windows, ["hour_slot", "window_start"], "left_semi")
         current = (history.groupBy("window_start", "window_end", "tag")
                    .agg(F.sum("dn").alias("n")).filter(F.col("n") > 0))
         ranked = tr.top_tags(current, k)
