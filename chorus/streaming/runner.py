@@ -80,3 +80,19 @@ def latest_batch_rows(df: DataFrame, key: list[str]) -> DataFrame:
     return (df.join(newest, key)
             .filter(F.col("batch_id") == F.col("_newest"))
             .drop("_newest"))
+
+
+def publish(df: DataFrame, sink: str, batch_id: int | None = None, max_rows: int = 1000) -> None:
+    """Send a small result (rankings, messages) to the console or to an outbox table.
+
+    ``sink`` is ``"console"`` or a folder; with a ``batch_id`` the rows go to
+    that batch's own folder, so a replayed batch replaces its messages.
+    Console output is capped at ``max_rows`` lines because it is for people
+    watching a run; the outbox always receives every row.
+    """
+    if sink == "console":
+        df.show(max_rows, truncate=False)
+    elif batch_id is not None:
+        write_batch(df, sink, batch_id)
+    else:
+        df.write.mode("append").parquet(sink)

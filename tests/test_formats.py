@@ -90,3 +90,11 @@ def test_delimited_writer(spark, scratch):
     fm.write_delimited(df, f"{scratch}/out")
     back = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/out").first()
     assert (back.user_a, back.mutual) == ("1", "3 4")
+
+
+def test_publish_to_outbox_replaces_a_replayed_batch(spark, scratch):
+    from chorus.streaming.runner import publish, read_batches
+    msgs = spark.createDataFrame([("w1", "(2,#a)")], "window string, message string")
+    publish(msgs, f"{scratch}/outbox", batch_id=3)
+    publish(msgs, f"{scratch}/outbox", batch_id=3)
+    assert read_batches(spark, f"{scratch}/outbox").count() == 1
