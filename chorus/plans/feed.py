@@ -93,12 +93,17 @@ def windowed_tag_counts_stream(spark: SparkSession, root: str, trigger_interval:
     return st.current_counts(spark, out_dir)
 
 
-def ranking_messages(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """One '(count,tag)' message per window, published to an outbox table."""
-    messages = tr.ranking_messages(trending_hashtags_batch(spark, root, k))
-    outbox = f"{work_dir(spark, 'ranking_messages', root)}/outbox"
-    messages.write.mode("overwrite").parquet(outbox)
-    return spark.read.parquet(outbox)
+def ranking_messages(spark: SparkSession, root: str, trigger_interval: str | None = None) -> DataFrame:
+    """One '(count,tag)' message per trending window, as the trending stream publishes them.
+
+    The stream writes each touched window's message to its outbox table on
+    every micro-batch; the result is the latest message of every window.
+    Shares its state with ``trending_hashtags``.
+    """
+    posts = read_table_stream(spark, root, "feed_posts")
+    out_dir = work_dir(spark, "trending_hashtags", root)
+    st.run_trending(spark, posts, out_dir, trigger_interval=trigger_interval)
+    return st.current_messages(spark, out_dir)
 
 
 def cleaned_post_text(spark: SparkSession, root: str) -> DataFrame:

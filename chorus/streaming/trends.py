@@ -25,6 +25,12 @@ DELTA_SCHEMA = T.StructType([
 # history and joins the touched windows without broadcasting them.
 MAX_HOURS = 240
 
+MESSAGE_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 
 def hour_slot(col: str = "window_start") -> F.Column:
     """Hours since the epoch of a window start: the deltas table is split by it."""
@@ -77,10 +83,12 @@ def run_trending(
     ledger_dir = f"{out_dir}/ledger"
     deltas_dir = f"{out_dir}/deltas"
     rankings_dir = f"{out_dir}/rankings"
+    outbox_dir = f"{out_dir}/outbox"
     init_ledger(spark, ledger_dir)
     write_batch(spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id"), deltas_dir, -1,
                 partition_by=["hour_slot"])
     write_batch(spark.createDataFrame([], RANKING_SCHEMA).drop("batch_id"), rankings_dir, -1)
+    write_batch(spark.createDataFrame([], MESSAGE_SCHEMA).drop("batch_id"), outbox_dir, -1)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = merge_batch(spark, ledger_dir, batch, batch_id)
@@ -105,11 +113,25 @@ def run_trending(
                    .select("window_start", "window_end", F.lit(None).cast("int").alias("rank"),
                            F.lit(None).cast("string").alias("tag"), F.lit(None).cast("long").alias("n")))
         write_batch(ranked.unionByName(emptied), rankings_dir, batch_id)
+        # Each touched window's message goes to the outbox; an emptied window
+        # gets a NULL message, which withdraws the one sent before.
+        published = read_batches(spark, rankings_dir, RANKING_SCHEMA).filter(F.col("batch_id") == batch_id)
+        messages = tr.ranking_messages(published.filter(F.col("rank").isNotNull()))
+        withdrawn = (published.filter(F.col("rank").isNull())
+                     .select("window_start", F.lit(None).cast("string").alias("message")))
+        write_batch(messages.unionByName(withdrawn), outbox_dir, batch_id)
 
     run_stream(posts, f"{out_dir}/_checkpoint", publish, trigger_interval=trigger_interval)
     return current_rankings(spark, rankings_dir)
 
 
+def current_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest message of every window that still has tags."""
+    sent = read_batches(spark, f"{out_dir}/outbox", MESSAGE_SCHEMA)
+    return (latest_batch_rows(sent, ["window_start"]).filter(F.col("message").isNotNull())
+            .select("window_start", "message"))
+
+
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current count of every (window, tag) the stream has seen: the sum of its deltas, zeros left out."""
     deltas = read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chorus.plans import feed, result_sql
 from chorus.sources.tables import read_table, read_table_stream
-from chorus.streaming.trends import run_trending
+from chorus.streaming.trends import current_messages, run_trending
 from tests.conftest import assert_same_rows, duck
 
 
@@ -47,6 +47,7 @@ def test_restart_resumes_without_double_counting(spark, odd, scratch):
         stream = read_table_stream(spark, landing, "feed_posts", max_files_per_trigger=1)
         got = run_trending(spark, stream, out)
     assert_same_rows(got, duck(odd, result_sql("trending_hashtags")))
+    assert_same_rows(current_messages(spark, out), duck(odd, result_sql("ranking_messages")))
 
 
 def test_stream_counts_equal_batch_counts(spark, odd):
