@@ -1,7 +1,5 @@
 -- uses: friend_sets
-, friends AS (SELECT src AS u, dst AS c FROM links WHERE (least(src, dst), greatest(src, dst)) IN
-              (SELECT (user_a, user_b) FROM pairs WHERE reciprocal))
 SELECT p.user_a, p.user_b,
-       coalesce((SELECT list(DISTINCT x.c ORDER BY x.c) FROM friends x JOIN friends y ON x.c = y.c
-                 WHERE x.u = p.user_a AND y.u = p.user_b), []) AS mutual
+       coalesce((SELECT list(x.dst ORDER BY x.dst) FROM links x JOIN links y ON x.dst = y.dst
+                 WHERE x.src = p.user_a AND y.src = p.user_b), []) AS mutual
 FROM pairs p WHERE p.reciprocal
