@@ -82,16 +82,16 @@ def latest_batch_rows(df: DataFrame, key: list[str]) -> DataFrame:
             .drop("_newest"))
 
 
-def publish(df: DataFrame, sink: str, batch_id: int | None = None, max_rows: int = 1000) -> None:
+def publish(df: DataFrame, sink: str, batch_id: int | None = None) -> None:
     """Send a small result (rankings, messages) to the console or to an outbox table.
 
     ``sink`` is ``"console"`` or a folder; with a ``batch_id`` the rows go to
-    that batch's own folder, so a replayed batch replaces its messages.
-    Console output is capped at ``max_rows`` lines because it is for people
-    watching a run; the outbox always receives every row.
+    that batch's own folder, so a replayed batch replaces its messages.  The
+    console receives every row, one partition at a time.
     """
     if sink == "console":
-        df.show(max_rows, truncate=False)
+        for row in df.toLocalIterator():
+            print("\t".join("" if v is None else str(v) for v in row))
     elif batch_id is not None:
         write_batch(df, sink, batch_id)
     else:

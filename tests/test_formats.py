@@ -98,3 +98,9 @@ def test_publish_to_outbox_replaces_a_replayed_batch(spark, scratch):
     publish(msgs, f"{scratch}/outbox", batch_id=3)
     publish(msgs, f"{scratch}/outbox", batch_id=3)
     assert read_batches(spark, f"{scratch}/outbox").count() == 1
+
+
+def test_publish_to_console_prints_every_row(spark, capsys):
+    from chorus.streaming.runner import publish
+    publish(spark.range(5).selectExpr("id", "concat('m', id) AS message"), "console")
+    assert len(capsys.readouterr().out.strip().splitlines()) == 5
