@@ -56,7 +56,8 @@ def work_dir(spark: SparkSession, job: str, source: str) -> str:
     The folder depends only on the job name and the input location, so a rerun
     or a restart after a failure finds its own checkpoints and stage outputs.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    location = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/chorus/{job}/{digest}"
 
 
