@@ -65,9 +65,11 @@ def current_posts(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return latest_posts(read_ledger(spark, ledger_dir).select(*POST_COLUMNS))
 
 
-def _prior(spark: SparkSession, ledger_dir: str, keys: DataFrame, batch_id: int) -> DataFrame:
+def _prior(spark: SparkSession, ledger_dir: str, keys: DataFrame, batch_id: int,
+           touched: list[int] | None = None) -> DataFrame:
     history = read_ledger(spark, ledger_dir, batch_id).select(*POST_COLUMNS, "bucket")
-    touched = [r.bucket for r in keys.select("bucket").distinct().collect()]
+    if touched is None:
+        touched = [r.bucket for r in keys.select("bucket").distinct().collect()]
     if len(touched) < BUCKETS:
         history = history.filter(F.col("bucket").isin(touched))
     return history.join(keys, ["bucket", "post_id"], "left_semi").select(*POST_COLUMNS)
@@ -82,7 +84,9 @@ def merge_batch(spark: SparkSession, ledger_dir: str, batch: DataFrame, batch_id
     start from stored data rather than recomputing the merge.
     """
     winners = latest_posts(batch.select(*POST_COLUMNS))
-    prior = _prior(spark, ledger_dir, winners.select("post_id", post_bucket().alias("bucket")), batch_id)
+    # The touched buckets come from the raw rows: no need to merge the batch twice.
+    touched = [r.bucket for r in batch.select(post_bucket().alias("bucket")).distinct().collect()]
+    prior = _prior(spark, ledger_dir, winners.select("post_id", post_bucket().alias("bucket")), batch_id, touched)
     old = latest_posts(prior).select(
         "post_id", F.struct(*[F.col(c) for c in POST_COLUMNS]).alias("old"), _order_key().alias("_old_key"))
     changed = (winners.withColumn("_new_key", _order_key())

@@ -108,11 +108,12 @@ def run_trending(
         history = history.join(windows, ["hour_slot", "window_start"], "left_semi")
         current = (history.groupBy("window_start", "window_end", "tag")
                    .agg(F.sum("dn").alias("n")).filter(F.col("n") > 0))
-        ranked = tr.top_tags(current, k)
+        ranked = tr.top_tags(current, k).persist()
         emptied = (touched.drop("hour_slot").join(ranked.select("window_start"), "window_start", "left_anti")
                    .select("window_start", "window_end", F.lit(None).cast("int").alias("rank"),
                            F.lit(None).cast("string").alias("tag"), F.lit(None).cast("long").alias("n")))
         write_batch(ranked.unionByName(emptied), rankings_dir, batch_id)
+        ranked.unpersist()
         # Each touched window's message goes to the outbox; an emptied window
         # gets a NULL message, which withdraws the one sent before.
         published = read_batches(spark, rankings_dir, RANKING_SCHEMA).filter(F.col("batch_id") == batch_id)
