@@ -127,14 +127,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
+                      format: str = "parquet") -> DataFrame:
     """Read one landed table as a stream of arriving files, with its declared schema.
 
     ``root`` may hold the table as a single file (``name.parquet``) or as a
     folder of files landed over time; new files become new micro-batches.
+    With ``format="json"`` the table is a folder ``name.json`` of JSON-lines
+    files (timestamps as ISO-8601 text); records that do not fit the schema
+    are dropped rather than guessed at.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if format == "json":
+        return reader.option("mode", "DROPMALFORMED").json(f"{root.rstrip('/')}/{name}.jso[n]")
     # A glob keeps the file source happy whether the table is a file or a folder.
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

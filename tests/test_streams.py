@@ -73,3 +73,23 @@ def test_image_stream_classifies_decodable_images(spark, odd):
     decodable = {i for i, c in zip(files.image_id, files.content) if decode_png(bytes(c)) is not None}
     assert set(got.image_id) == decodable and len(got) == len(decodable)
     assert set(got.predicted) <= set(files.label)
+
+
+def test_posts_landed_as_json_lines(spark, scratch):
+    import json
+    folder = os.path.join(scratch, "feed_posts.json")
+    os.makedirs(folder)
+    # Made-up posts for the test; the second line redelivers post 1 later.
+    posts = [
+        {"post_id": 1, "created_at": "2026-03-02T00:00:01Z", "ingested_at": "2026-03-02T00:00:02Z", "user_id": 7,
+         "user_name": "Ann", "text": "hi #a", "lang": "en", "retweet_count": 0, "hashtags": ["a"]},
+        {"post_id": 1, "created_at": "2026-03-02T00:00:01Z", "ingested_at": "2026-03-02T00:05:00Z", "user_id": 7,
+         "user_name": "Ann", "text": "hi #a", "lang": "en", "retweet_count": 3, "hashtags": ["a"]},
+        {"post_id": 2, "created_at": "2026-03-02T00:00:09Z", "ingested_at": "2026-03-02T00:00:10Z", "user_id": 8,
+         "user_name": None, "text": "", "lang": None, "retweet_count": None, "hashtags": None},
+    ]
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write("\n".join(json.dumps(p) for p in posts) + "\n{not json\n")
+    stream = read_table_stream(spark, scratch, "feed_posts", format="json")
+    got = {r.post_id: r.retweet_count for r in sp.land_posts(spark, stream, os.path.join(scratch, "out")).collect()}
+    assert got == {1: 3, 2: None}
