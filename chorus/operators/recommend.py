@@ -95,13 +95,17 @@ def top_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: Da
 
     Exact without scoring and sorting every (user, item) pair in a shuffle:
     a user who rated r items needs at most the top k + r items overall.  Users
-    are grouped by r into tiers so that each tier over-fetches just enough
-    with the model's blocked top-n search; rated items are then removed.
+    are grouped into geometric tiers of r (up to ``tier``, 4 * tier, 16 *
+    tier, ...), each tier fetching k + its bound with the model's blocked
+    top-n search, so no user fetches more than four times what it needs and a
+    heavy rater never inflates everyone else's fetch; rated items are then
+    removed.
     """
     bounded(catalog.select("item_id"), MAX_CATALOG, "catalogue")
     n_rated = rated.groupBy("user_id").agg(F.count_distinct("item_id").alias("_r"))
     users = users.select("user_id").distinct().join(n_rated, "user_id", "left").fillna(0, ["_r"])
-    users = users.withColumn("_tier", F.when(F.col("_r") <= tier, F.lit(0)).otherwise(F.lit(1)))
+    level = F.ceil(F.log(4.0, F.col("_r") / F.lit(float(tier))))
+    users = users.withColumn("_tier", F.when(F.col("_r") <= tier, F.lit(0)).otherwise(level).cast("int"))
     parts = []
     for tier_id, fetch in _tier_sizes(users, tier, k):
         subset = users.filter(F.col("_tier") == tier_id).select("user_id")
@@ -121,9 +125,11 @@ def top_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: Da
 
 
 def _tier_sizes(users: DataFrame, tier: int, k: int) -> Iterable[tuple[int, int]]:
+    # One row per non-empty tier (logarithmically many); within a tier the
+    # largest rated count is at most four times the smallest one above ``tier``.
     stats = users.groupBy("_tier").agg(F.max("_r").alias("m")).collect()
     for row in stats:
-        yield row["_tier"], k + (tier if row["_tier"] == 0 else int(row["m"]))
+        yield row["_tier"], k + int(row["m"] or 0)
 
 
 def numbered_list(ranked: DataFrame, group: str, name_col: str, out: str = "message") -> DataFrame:

@@ -103,3 +103,20 @@ def test_sentiment_recommenders_rank_seen_categories(spark, sf_small):
         assert list(g.sort_values("rank").score) == sorted(g.score, reverse=True)
     flow = sentiment.topic_sentiment_recommender(spark, sf_small).toPandas()
     assert len(flow) > 0 and set(flow.category_id) <= {1, 2, 3, 4, 5}
+
+
+def test_top_unrated_with_a_heavy_rater_against_brute_force(spark):
+    import random
+    rng = random.Random(3)
+    rows = [(0, i, float(rng.randint(1, 5))) for i in range(1, 91)]          # user 0 rates almost everything
+    rows += [(u, i, float(rng.randint(1, 5))) for u in range(1, 30) for i in rng.sample(range(1, 101), 6)]
+    rows += [(u, i, float(rng.randint(1, 5))) for u in range(30, 34) for i in rng.sample(range(1, 101), 20)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    catalog = spark.createDataFrame([(i,) for i in range(1, 101)], "item_id long")
+    model = rc.fit_als(ratings, 6, 10, 0.1)
+    got = rc.top_unrated(model, ratings.select("user_id"), ratings, catalog, 5, tier=4)
+    pairs = ratings.select("user_id").distinct().crossJoin(catalog)
+    pairs = pairs.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    scored = rc.score(model, pairs).filter(F.col("prediction").isNotNull()).withColumn("score", F.col("prediction"))
+    want = rc.rank_within(scored, "user_id", "score", "item_id").filter("rank <= 5")
+    assert_same_rows(got, want.select("user_id", "rank", "item_id", "score").toPandas(), tol=1e-5)
