@@ -53,3 +53,37 @@ def test_restart_resumes_without_double_counting(spark, odd, scratch):
 def test_stream_counts_equal_batch_counts(spark, odd):
     got = feed.windowed_tag_counts_stream(spark, odd)
     assert_same_rows(got, duck(odd, result_sql("windowed_tag_counts")))
+
+
+def test_a_late_row_still_counts(spark, scratch):
+    import datetime as dt
+
+    from chorus.sources.tables import FEED_POSTS
+    base = dt.datetime(2026, 3, 2, 12, 0, 0)
+
+    def post(pid, created_s, ingested_s, text):
+        # Made-up posts for the test.
+        return (pid, base + dt.timedelta(seconds=created_s), base + dt.timedelta(seconds=ingested_s), 1, "a",
+                text, "en", 0, [])
+
+    landing = os.path.join(scratch, "landing", "feed_posts.parquet")
+    first = [post(1, 3600, 3601, "#x"), post(2, 3602, 3603, "#y #x")]
+    late = [post(3, 10, 7200, "#x")]          # written an hour before it lands
+    os.makedirs(landing)
+
+    def land(rows, name):
+        staged = os.path.join(scratch, "staged", name)
+        spark.createDataFrame(rows, FEED_POSTS).coalesce(1).write.parquet(staged)
+        for f in os.listdir(staged):
+            if f.endswith(".parquet"):
+                shutil.copyfile(os.path.join(staged, f), os.path.join(landing, f"{name}-{f}"))
+
+    land(first, "a")
+    out = os.path.join(scratch, "out")
+    run_trending(spark, read_table_stream(spark, os.path.join(scratch, "landing"), "feed_posts"), out)
+    land(late, "b")
+    got = run_trending(spark, read_table_stream(spark, os.path.join(scratch, "landing"), "feed_posts"), out)
+    early = got.filter(F.col("window_start") < F.lit(base + dt.timedelta(seconds=60))).collect()
+    assert len(early) == 6 and all(r.tag == "#x" and r.n == 1 for r in early)
+    # Posts at 3600 s and 3602 s share their six windows.
+    assert got.filter(F.col("tag") == "#x").count() == 6 + 6
