@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from chorus.operators import metrics as mt
 from chorus.operators import posts as po
 from chorus.operators import text as tx
 from chorus.session import work_dir
@@ -133,40 +132,18 @@ def categorized_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Actual by predicted counts on the categorized posts, zero cells included."""
-    predictions = categorized_predictions(spark, root)
     labels = trained_topic_model(spark, root).model.priors.select("label")
-    cells = labels.crossJoin(labels.select(F.col("label").alias("prediction")))
-    counts = predictions.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    return (cells.join(counts, ["label", "prediction"], "left")
-            .select("label", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    return mt.confusion_matrix(categorized_predictions(spark, root), labels)
 
 
 def topic_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Share of categorized posts whose category the topic model predicts."""
-    return categorized_predictions(spark, root).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    return mt.accuracy(categorized_predictions(spark, root))
 
 
 def topic_class_rates(spark: SparkSession, root: str) -> DataFrame:
     """One-against-rest true and false positive rates per label."""
-    cm = topic_confusion_matrix(spark, root)
-    total = cm.agg(F.sum("n").alias("_total"))
-    actual = cm.groupBy("label").agg(F.sum("n").alias("_actual"),
-                                     F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n"))).alias("_tp"))
-    predicted = cm.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("_pred"))
-    rates = actual.join(predicted, "label").crossJoin(total)
-    return rates.select(
-        "label",
-        F.try_divide(F.col("_tp"), F.col("_actual")).cast("double").alias("tpr"),
-        F.try_divide(F.col("_pred") - F.col("_tp"), F.col("_total") - F.col("_actual")).cast("double").alias("fpr"),
-    )
-
-
-AUC_SCHEMA = T.StructType([
-    T.StructField("auc_roc", T.DoubleType()), T.StructField("auc_pr", T.DoubleType()),
-    T.StructField("n_pos", T.LongType()), T.StructField("n_neg", T.LongType()),
-])
+    return mt.class_rates(topic_confusion_matrix(spark, root))
 
 
 def music_vs_rest_auc(spark: SparkSession, root: str, positive: str = "#music") -> DataFrame:
@@ -176,16 +153,6 @@ def music_vs_rest_auc(spark: SparkSession, root: str, positive: str = "#music")
     prob = tx.posterior(scores, positive, "post_id")
     scored = (prob.join(posts.select("post_id", "category"), "post_id")
               # Scores are rounded so that equal posts tie however their sums were ordered.
-              .select(F.round("probability", 10).alias("rawPrediction"),
-                      (F.col("category") == positive).cast("double").alias("label"))).persist()
-    try:
-        counts = scored.agg(F.sum("label").cast("long").alias("p"), F.count(F.lit(1)).alias("n")).first()
-        n_pos, n_neg = int(counts["p"] or 0), int(counts["n"] - (counts["p"] or 0))
-        roc = pr = None
-        if n_pos > 0 and n_neg > 0:
-            # The evaluator sorts by score across the cluster; with no binning it is exact.
-            roc = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0).evaluate(scored)
-            pr = BinaryClassificationEvaluator(metricName="areaUnderPR", numBins=0).evaluate(scored)
-    finally:
-        scored.unpersist()
-    return spark.createDataFrame([(roc, pr, n_pos, n_neg)], AUC_SCHEMA)
+              .select(F.round("probability", 10).alias("score"),
+                      (F.col("category") == positive).alias("positive")))
+    return mt.binary_auc(scored)
