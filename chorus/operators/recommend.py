@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chorus.operators.guards import bounded
+from chorus.operators.ordering import number_within
+from chorus.session import shared_root
 
 MAX_CATALOG = 5_000_000
 SEED = 42
@@ -61,15 +65,86 @@ def rating_summary(ratings: DataFrame) -> DataFrame:
                        F.count_distinct("item_id").alias("n_items"))
 
 
-def fit_als(ratings: DataFrame, rank: int, max_iter: int, reg: float, seed: int = SEED,
-            user_col: str = "user_id", item_col: str = "item_id") -> ALSModel:
-    """Explicit-feedback ALS; unknown users or items predict NaN (made NULL by ``score``)."""
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=user_col, itemCol=item_col,
-              ratingCol="rating", coldStartStrategy="nan", nonnegative=False)
-    return als.fit(ratings)
+INT_MAX = 2**31 - 1
+
+
+@dataclass
+class Factorisation:
+    """A fitted ALS model and, when ids had to be renumbered, the id maps.
+
+    Spark's ALS takes 32-bit ids.  Ids outside that range are first given
+    dense numbers (``users``: (user_col, _u), ``items``: (item_col, _i));
+    scoring and recommending map them on the way in and back on the way out.
+    """
 
+    model: ALSModel
+    user_col: str
+    item_col: str
+    users: DataFrame | None = None
+    items: DataFrame | None = None
+
+    def transform(self, pairs: DataFrame) -> DataFrame:
+        if self.users is None:
+            return self.model.transform(pairs)
+        # Ids the model never saw get -1, which it also never saw: prediction NaN.
+        mapped = (pairs.join(self.users, self.user_col, "left").join(self.items, self.item_col, "left")
+                  .fillna(-1, ["_u", "_i"]))
+        return self.model.transform(mapped).drop("_u", "_i")
+
+    def recommend(self, users: DataFrame, n: int) -> DataFrame:
+        """(user_col, item_col, score): each given user's n best-scored items."""
+        if self.users is None:
+            recs = self.model.recommendForUserSubset(users.select(self.user_col), n)
+            return recs.select(self.user_col, F.explode("recommendations").alias("r")).select(
+                self.user_col, F.col(f"r.{self.item_col}").alias(self.item_col),
+                F.col("r.rating").cast("double").alias("score"))
+        subset = users.select(self.user_col).join(self.users, self.user_col).select("_u")
+        recs = self.model.recommendForUserSubset(subset, n)
+        flat = recs.select("_u", F.explode("recommendations").alias("r")).select(
+            "_u", F.col("r._i").alias("_i"), F.col("r.rating").cast("double").alias("score"))
+        return (flat.join(self.users, "_u").join(self.items, "_i")
+                .select(self.user_col, self.item_col, "score"))
+
+
+def _fits_int(ratings: DataFrame, cols: list[str]) -> bool:
+    stats = ratings.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+                        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    return all(stats[f"lo{i}"] is None or (stats[f"lo{i}"] >= -INT_MAX - 1 and stats[f"hi{i}"] <= INT_MAX)
+               for i in range(len(cols)))
+
+
+def dense_ids(ids: DataFrame, col: str, out: str, stage_path: str) -> DataFrame:
+    """(col, out): the distinct values of ``col`` numbered 0.. in order, across partitions."""
+    distinct = ids.select(col).distinct().withColumn("_all", F.lit(0))
+    numbered = number_within(distinct, "_all", [col], stage_path, out)
+    return numbered.select(col, (F.col(out) - 1).cast("int").alias(out))
 
-def score(model: ALSModel, pairs: DataFrame) -> DataFrame:
+
+def fit_als(ratings: DataFrame, rank: int, max_iter: int, reg: float, seed: int = SEED,
+            user_col: str = "user_id", item_col: str = "item_id") -> Factorisation:
+    """Explicit-feedback ALS; unknown users or items predict NaN (made NULL by ``score``).
+
+    Ids beyond 32 bits are renumbered first (see ``Factorisation``), with the
+    id maps stored under the shared folder.
+    """
+    def als(u: str, i: str) -> ALS:
+        return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=u, itemCol=i,
+                   ratingCol="rating", coldStartStrategy="nan", nonnegative=False)
+
+    if _fits_int(ratings, [user_col, item_col]):
+        return Factorisation(als(user_col, item_col).fit(ratings), user_col, item_col)
+    spark = ratings.sparkSession
+    stage = f"{shared_root(spark)}/chorus/id_maps/{uuid.uuid4().hex}"
+    users = dense_ids(ratings, user_col, "_u", f"{stage}/users_sorted")
+    items = dense_ids(ratings, item_col, "_i", f"{stage}/items_sorted")
+    users.write.parquet(f"{stage}/users")
+    items.write.parquet(f"{stage}/items")
+    users, items = spark.read.parquet(f"{stage}/users"), spark.read.parquet(f"{stage}/items")
+    indexed = ratings.join(users, user_col).join(items, item_col).select("_u", "_i", "rating")
+    return Factorisation(als("_u", "_i").fit(indexed), user_col, item_col, users, items)
+
+
+def score(model: Factorisation, pairs: DataFrame) -> DataFrame:
     """Adds ``prediction`` (double); NULL where the model has no factor."""
     scored = model.transform(pairs)
     return scored.withColumn("prediction", F.when(~F.isnan("prediction"), F.col("prediction").cast("double")))
@@ -89,7 +164,7 @@ def rank_within(df: DataFrame, group: str, score_col: str, tie_col: str, out: st
     return df.withColumn(out, F.row_number().over(order).cast("int"))
 
 
-def top_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: DataFrame, k: int,
+def top_unrated(model: Factorisation, users: DataFrame, rated: DataFrame, catalog: DataFrame, k: int,
                 tier: int = 64) -> DataFrame:
     """The k best-scored catalogue items each user has not rated: user_id, rank, item_id, score.
 
@@ -109,10 +184,7 @@ def top_unrated(model: ALSModel, users: DataFrame, rated: DataFrame, catalog: Da
     parts = []
     for tier_id, fetch in _tier_sizes(users, tier, k):
         subset = users.filter(F.col("_tier") == tier_id).select("user_id")
-        recs = model.recommendForUserSubset(subset, fetch)
-        parts.append(recs.select("user_id", F.explode("recommendations").alias("r"))
-                     .select("user_id", F.col("r.item_id").alias("item_id"),
-                             F.col("r.rating").cast("double").alias("score")))
+        parts.append(model.recommend(subset, fetch))
     if not parts:
         return users.sparkSession.createDataFrame([], "user_id long, rank int, item_id long, score double")
     candidates = parts[0]
@@ -148,7 +220,7 @@ GRID_SCHEMA = T.StructType([
 
 
 def tune_als(spark: SparkSession, train: DataFrame, validation: DataFrame,
-             ranks=(8, 12), regs=(0.1, 10.0), iters=(10, 20)) -> tuple[DataFrame, ALSModel]:
+             ranks=(8, 12), regs=(0.1, 10.0), iters=(10, 20)) -> tuple[DataFrame, Factorisation]:
     """Fit every grid point on ``train``, score ``validation``; the lowest RMSE is best.
 
     Ties go to the first grid point in (rank, reg, max_iter) order.  Returns

@@ -120,3 +120,24 @@ def test_top_unrated_with_a_heavy_rater_against_brute_force(spark):
     scored = rc.score(model, pairs).filter(F.col("prediction").isNotNull()).withColumn("score", F.col("prediction"))
     want = rc.rank_within(scored, "user_id", "score", "item_id").filter("rank <= 5")
     assert_same_rows(got, want.select("user_id", "rank", "item_id", "score").toPandas(), tol=1e-5)
+
+
+def test_ids_beyond_32_bits(spark):
+    import random
+    rng = random.Random(9)
+    big_u, big_i = 2**40, 2**35
+    rows = [(big_u + u, big_i + i, float(rng.randint(1, 5))) for u in range(20) for i in rng.sample(range(30), 8)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    catalog = spark.createDataFrame([(big_i + i,) for i in range(30)], "item_id long")
+    model = rc.fit_als(ratings, 5, 10, 0.1)
+    assert model.users is not None
+    err = rc.rating_error(rc.score(model, ratings)).first()
+    assert err.n_scored == err.n_total == len(rows) and err.rmse < 1.5
+    unknown = spark.createDataFrame([(big_u + 999, big_i)], "user_id long, item_id long")
+    assert rc.score(model, unknown).first().prediction is None
+    got = rc.top_unrated(model, ratings.select("user_id"), ratings, catalog, 3, tier=4)
+    pairs = ratings.select("user_id").distinct().crossJoin(catalog)
+    pairs = pairs.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    scored = rc.score(model, pairs).filter(F.col("prediction").isNotNull()).withColumn("score", F.col("prediction"))
+    want = rc.rank_within(scored, "user_id", "score", "item_id").filter("rank <= 3")
+    assert_same_rows(got, want.select("user_id", "rank", "item_id", "score").toPandas(), tol=1e-5)
