@@ -64,12 +64,13 @@ def decode_png(data: bytes | None) -> np.ndarray | None:
                 cur = line
             elif kind == 2:
                 cur = (line + prev) & 0xFF
-            elif kind in (1, 3, 4):
+            elif kind == 1:
+                # Sub: each byte adds the one bpp to its left, a running sum per channel.
+                cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1).astype(np.int32)
+            elif kind in (3, 4):
                 for x in range(stride):
                     left = cur[x - bpp] if x >= bpp else 0
-                    if kind == 1:
-                        cur[x] = (line[x] + left) & 0xFF
-                    elif kind == 3:
+                    if kind == 3:
                         cur[x] = (line[x] + ((left + prev[x]) >> 1)) & 0xFF
                     else:
                         up, corner = prev[x], (prev[x - bpp] if x >= bpp else 0)
