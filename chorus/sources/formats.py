@@ -72,10 +72,11 @@ def read_adjacency(spark: SparkSession, path: str, id_type: str = "long") -> Dat
                                 lambda x: x.try_cast(id_type)).alias("friends")))
 
 
-def write_adjacency(df: DataFrame, path: str) -> None:
+def write_adjacency(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Adjacency lines 'user friend friend ...'; an existing ``path`` is an error unless ``mode`` says otherwise."""
     df.select(F.concat_ws(" ", F.col("user_id").cast("string"),
                           F.array_join(F.col("friends").cast("array<string>"), " ")).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.mode(mode).text(path)
 
 
 def read_feature_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -116,12 +117,12 @@ def read_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_vectors(df: DataFrame, path: str, labeled: bool = False, vec: str = "features",
-                  label: str = "label") -> None:
+                  label: str = "label", mode: str = "errorifexists") -> None:
     """One line per vector: values separated by single spaces, optionally prefixed 'label,'."""
     line = F.array_join(F.transform(vec, lambda x: x.cast("string")), " ")
     if labeled:
         line = F.concat_ws(",", F.col(label).cast("string"), line)
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode(mode).text(path)
 
 
 def read_vectors(spark: SparkSession, path: str, labeled: bool = False) -> DataFrame:
@@ -134,11 +135,12 @@ def read_vectors(spark: SparkSession, path: str, labeled: bool = False) -> DataF
     return lines.select(*(["label"] if labeled else []), vec)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = True) -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = True,
+                    mode: str = "errorifexists") -> None:
     """Delimited text with the CSV writer's quoting; arrays are joined by spaces."""
     cols = [F.array_join(F.col(f.name).cast("array<string>"), " ").alias(f.name)
             if isinstance(f.dataType, T.ArrayType) else F.col(f.name) for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+    df.select(*cols).write.mode(mode).option("sep", sep).option("header", header).csv(path)
 
 
 def read_line_stream(spark: SparkSession, folder: str) -> DataFrame:
