@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.functions import text as tx
 from chorus.operators import posts as po
 from chorus.operators import trends as tr
 from chorus.session import work_dir
@@ -129,3 +130,20 @@ def genre_tags(spark: SparkSession, root: str) -> DataFrame:
     entities = posts.select("post_id", F.explode("hashtags").alias("tag"))
     genres = po.genre_words(read_table(spark, root, "track_catalog"))
     return po.filter_tags(entities, genres).select("post_id", "tag")
+
+
+def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean lexicon sentiment class of the English posts carrying each hashtag.
+
+    Posts are the current delivery of each English post; a post counts once
+    per distinct tag of its text and only when it has a sentiment class
+    (neutral included).  One aggregation per tag, combined before the shuffle.
+    """
+    from chorus.operators import sentiment as se
+
+    posts = po.filter_language(_posts(spark, root, ["post_id", "lang", "text"]))
+    scored = se.document_sentiment(posts.select("post_id", "text"), read_table(spark, root, "word_lists"))
+    tagged = (scored.filter(F.col("sentiment").isNotNull())
+              .select("post_id", "sentiment", F.explode(F.array_distinct(tx.text_hashtags("text"))).alias("tag")))
+    return tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n_posts"),
+                                     F.avg("sentiment").alias("mean_sentiment"))

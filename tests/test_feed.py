@@ -20,6 +20,7 @@ JOBS = [
     ("catalog_genres", feed.catalog_genres),
     ("genre_tags", feed.genre_tags),
     ("ranking_messages", feed.ranking_messages),
+    ("hashtag_sentiment", feed.hashtag_sentiment),
 ]
 
 
