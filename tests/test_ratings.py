@@ -15,6 +15,7 @@ JOBS = [
     ("rating_time_split", ratings.rating_time_split),
     ("split_sizes", ratings.split_sizes),
     ("unrated_candidates", ratings.unrated_candidates),
+    ("genre_top_tracks", ratings.genre_top_tracks),
 ]
 
 
