@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from chorus.operators.guards import bounded
 from chorus.operators.ordering import number_within
-from chorus.session import shared_root
+from chorus.session import ensure_checkpoint_dir, shared_root
 
 MAX_CATALOG = 5_000_000
 SEED = 42
@@ -125,15 +125,22 @@ def fit_als(ratings: DataFrame, rank: int, max_iter: int, reg: float, seed: int
     """Explicit-feedback ALS; unknown users or items predict NaN (made NULL by ``score``).
 
     Ids beyond 32 bits are renumbered first (see ``Factorisation``), with the
-    id maps stored under the shared folder.
+    id maps stored under the shared folder.  User and item factors are split
+    into at least one block per core of the cluster (Spark's ten on small
+    ones), and the fit checkpoints to the shared folder every ten iterations
+    so that a long lineage is cut.
     """
+    spark = ratings.sparkSession
+    ensure_checkpoint_dir(spark)
+    blocks = max(10, spark.sparkContext.defaultParallelism)
+
     def als(u: str, i: str) -> ALS:
         return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=u, itemCol=i,
-                   ratingCol="rating", coldStartStrategy="nan", nonnegative=False)
+                   ratingCol="rating", coldStartStrategy="nan", nonnegative=False,
+                   numUserBlocks=blocks, numItemBlocks=blocks)
 
     if _fits_int(ratings, [user_col, item_col]):
         return Factorisation(als(user_col, item_col).fit(ratings), user_col, item_col)
-    spark = ratings.sparkSession
     stage = f"{shared_root(spark)}/chorus/id_maps/{uuid.uuid4().hex}"
     users = dense_ids(ratings, user_col, "_u", f"{stage}/users_sorted")
     items = dense_ids(ratings, item_col, "_i", f"{stage}/items_sorted")
