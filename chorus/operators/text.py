@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions import text as tx
 from chorus.operators.guards import bounded
+from chorus.operators.ordering import number_within
 
 MAX_WORD_LIST = 100_000
 MAX_LABELS = 10_000
@@ -67,11 +68,18 @@ def l2_normalize(weights: DataFrame, doc_col: str = "doc_id", weight_col: str =
             .drop("_norm"))
 
 
-def index_labels(docs: DataFrame, label_col: str = "label") -> DataFrame:
-    """Dense ids 0.. for the distinct labels in code-point order, with document counts."""
+def index_labels(docs: DataFrame, label_col: str = "label", stage_path: str | None = None) -> DataFrame:
+    """Dense ids 0.. for the distinct labels in code-point order, with document counts.
+
+    With ``stage_path`` the labels are numbered across partitions; without it
+    the label set must be small (checked) and one ordered pass numbers it.
+    """
     counts = docs.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_docs"))
+    if stage_path is not None:
+        numbered = number_within(counts.withColumn("_all", F.lit(0)), "_all", [label_col], stage_path, "_pos")
+        return numbered.select(label_col, (F.col("_pos") - 1).cast("int").alias("label_id"), "n_docs")
+    bounded(counts, MAX_LABELS, "label set")
     order = Window.orderBy(F.col(label_col).asc())
-    # The label set is small; numbering it needs one ordered pass over it.
     return counts.withColumn("label_id", (F.row_number().over(order) - 1).cast("int")).select(
         label_col, "label_id", "n_docs")
 

@@ -40,7 +40,8 @@ def l2_normalized_tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 def label_index(spark: SparkSession, root: str) -> DataFrame:
     """Dense numeric ids for the training labels, alphabetical from zero."""
-    return tx.index_labels(read_table(spark, root, "topic_corpus"))
+    return tx.index_labels(read_table(spark, root, "topic_corpus"),
+                           stage_path=f"{work_dir(spark, 'label_index', root)}/sorted")
 
 
 @dataclass
