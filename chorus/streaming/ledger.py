@@ -93,5 +93,6 @@ def merge_batch(spark: SparkSession, ledger_dir: str, batch: DataFrame, batch_id
                .join(old, "post_id", "left")
                .filter(F.col("_old_key").isNull() | (F.col("_new_key") > F.col("_old_key")))
                .select(*POST_COLUMNS, "old", post_bucket().alias("bucket")))
-    write_batch(changed.repartition("bucket"), ledger_dir, batch_id, partition_by=["bucket"])
+    # Clustered by bucket for few files; AQE still splits a skewed bucket.
+    write_batch(changed.hint("rebalance", "bucket"), ledger_dir, batch_id, partition_by=["bucket"])
     return read_ledger(spark, ledger_dir).filter(F.col("batch_id") == batch_id).drop("batch_id", "bucket")

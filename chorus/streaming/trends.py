@@ -93,7 +93,8 @@ def run_trending(
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = merge_batch(spark, ledger_dir, batch, batch_id)
         deltas = tag_deltas(changed, length, slide).withColumn("hour_slot", hour_slot())
-        write_batch(deltas.repartition("hour_slot"), deltas_dir, batch_id, partition_by=["hour_slot"])
+        # Clustered by hour for few files; AQE still splits a burst hour over several tasks.
+        write_batch(deltas.hint("rebalance", "hour_slot"), deltas_dir, batch_id, partition_by=["hour_slot"])
         touched = (read_batches(spark, deltas_dir, DELTA_SCHEMA)
                    .filter(F.col("batch_id") == batch_id)
                    .select("hour_slot", "window_start", "window_end").distinct())
