@@ -104,3 +104,29 @@ def test_publish_to_console_prints_every_row(spark, capsys):
     from chorus.streaming.runner import publish
     publish(spark.range(5).selectExpr("id", "concat('m', id) AS message"), "console")
     assert len(capsys.readouterr().out.strip().splitlines()) == 5
+
+
+def test_line_stream_round_trip(spark, scratch):
+    from chorus.streaming.runner import read_batches, run_stream, write_batch
+    os.makedirs(f"{scratch}/lines")
+    _write(f"{scratch}/lines", "a.txt", "first\nsecond\n")
+    _write(f"{scratch}/lines", "b.txt", "third\n")
+
+    def keep(batch, batch_id):
+        write_batch(batch, f"{scratch}/out", batch_id)
+
+    run_stream(fm.read_line_stream(spark, f"{scratch}/lines"), f"{scratch}/ck", keep)
+    assert sorted(r.value for r in read_batches(spark, f"{scratch}/out").collect()) == ["first", "second", "third"]
+
+
+def test_materialize_reuses_a_finished_stage(spark, scratch):
+    from chorus.sources.files import materialize
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.range(3)
+
+    first = materialize(spark, f"{scratch}/stage", build).count()
+    second = materialize(spark, f"{scratch}/stage", build).count()
+    assert first == second == 3 and len(calls) == 1
