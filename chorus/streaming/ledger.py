@@ -20,17 +20,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chorus.operators.posts import latest_posts
 from chorus.sources.tables import FEED_POSTS
-from chorus.streaming.runner import write_batch
-
-from pyspark.sql import types as T
+from chorus.streaming.runner import snapshot_before, write_batch
 
 POST_COLUMNS = FEED_POSTS.fieldNames()
 # A ledger row is a delivery plus the delivery of the same post it replaced.
 LEDGER_SCHEMA = T.StructType([*FEED_POSTS.fields, T.StructField("old", FEED_POSTS),
                               T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+SNAPSHOT_SCHEMA = T.StructType([*FEED_POSTS.fields, T.StructField("bucket", T.IntegerType())])
 BUCKETS = 16  # part of the ledger layout: a ledger keeps its bucket count for life
 
 
@@ -60,14 +60,54 @@ def read_ledger(spark: SparkSession, ledger_dir: str, before_batch: int | None =
     return ledger
 
 
+def _snapshots_dir(ledger_dir: str) -> str:
+    return f"{ledger_dir.rstrip('/')}_snapshots"
+
+
+def read_history(spark: SparkSession, ledger_dir: str, before_batch: int | None = None) -> DataFrame:
+    """Deliveries of batches before ``before_batch`` (all, when None): POST_COLUMNS and bucket.
+
+    Starts from the newest finished snapshot before that batch, which holds
+    the current delivery of every post as of its batch, and adds only the
+    ledger folders written after it; older folders are pruned unread.
+    """
+    snap = snapshot_before(spark, _snapshots_dir(ledger_dir), before_batch)
+    ledger = read_ledger(spark, ledger_dir, before_batch)
+    if snap is None:
+        return ledger.select(*POST_COLUMNS, "bucket")
+    base = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{_snapshots_dir(ledger_dir)}/upto={snap}")
+    newer = ledger.filter(F.col("batch_id") > snap).select(*POST_COLUMNS, "bucket")
+    return base.select(*POST_COLUMNS, "bucket").unionByName(newer)
+
+
 def current_posts(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The target table: one row per post, its latest-ingested delivery."""
-    return latest_posts(read_ledger(spark, ledger_dir).select(*POST_COLUMNS))
+    return latest_posts(read_history(spark, ledger_dir).select(*POST_COLUMNS))
+
+
+def snapshot_ledger(spark: SparkSession, ledger_dir: str, every: int = 10) -> None:
+    """Write the current posts as of the last batch once ``every`` batches have landed since the last snapshot.
+
+    A snapshot is a function of the ledger up to its batch, so rebuilding one
+    that a failure left without its _SUCCESS marker gives the same rows.
+    """
+    last = read_ledger(spark, ledger_dir).agg(F.max("batch_id")).first()[0]
+    if last is None or last < 0:
+        return
+    prev = snapshot_before(spark, _snapshots_dir(ledger_dir), None)
+    if prev is not None and last - prev < every:
+        return
+    if prev is None and last + 1 < every:
+        return
+    history = read_history(spark, ledger_dir, last + 1)
+    current = latest_posts(history.select(*POST_COLUMNS)).withColumn("bucket", post_bucket())
+    (current.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
+     .parquet(f"{_snapshots_dir(ledger_dir)}/upto={last}"))
 
 
 def _prior(spark: SparkSession, ledger_dir: str, keys: DataFrame, batch_id: int,
            touched: list[int] | None = None) -> DataFrame:
-    history = read_ledger(spark, ledger_dir, batch_id).select(*POST_COLUMNS, "bucket")
+    history = read_history(spark, ledger_dir, batch_id)
     if touched is None:
         touched = [r.bucket for r in keys.select("bucket").distinct().collect()]
     if len(touched) < BUCKETS:

@@ -18,7 +18,7 @@ from chorus.functions import text as tx
 from chorus.operators import posts as po
 from chorus.operators import sentiment as se
 from chorus.sources.files import path_exists
-from chorus.streaming.ledger import current_posts, init_ledger, merge_batch
+from chorus.streaming.ledger import current_posts, init_ledger, merge_batch, snapshot_ledger
 from chorus.streaming.runner import latest_batch_rows, read_batches, run_stream, write_batch
 
 MARKER = "_marker"
@@ -35,7 +35,8 @@ def _with_markers(rows: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def run_post_job(spark: SparkSession, posts: DataFrame, out_dir: str,
-                 derive: Callable[[DataFrame], DataFrame], trigger_interval: str | None = None) -> DataFrame:
+                 derive: Callable[[DataFrame], DataFrame], trigger_interval: str | None = None,
+                 snapshot_every: int = 10) -> DataFrame:
     """Run ``derive`` (changed posts -> output rows with post_id) over a post stream.
 
     Returns the current output: for each post, the rows of the last batch
@@ -50,6 +51,7 @@ def run_post_job(spark: SparkSession, posts: DataFrame, out_dir: str,
         write_batch(_with_markers(derive(changed), changed), output_dir, batch_id)
 
     run_stream(posts, f"{out_dir}/_checkpoint", handle, trigger_interval=trigger_interval)
+    snapshot_ledger(spark, ledger_dir, snapshot_every)
     if not _has_batches(spark, output_dir):
         empty = derive(spark.createDataFrame([], posts.schema))
         return empty
@@ -90,7 +92,7 @@ def topic_rows(model, word_lists: DataFrame) -> Callable[[DataFrame], DataFrame]
 
 
 def land_posts(spark: SparkSession, posts: DataFrame, out_dir: str,
-               trigger_interval: str | None = None) -> DataFrame:
+               trigger_interval: str | None = None, snapshot_every: int = 10) -> DataFrame:
     """Upsert a post stream into a target with one current row per post.
 
     Each micro-batch lands in its own ledger folder, merged against earlier
@@ -105,5 +107,6 @@ def land_posts(spark: SparkSession, posts: DataFrame, out_dir: str,
         merge_batch(spark, ledger_dir, batch, batch_id)
 
     run_stream(posts, f"{out_dir}/_checkpoint", handle, trigger_interval=trigger_interval)
+    snapshot_ledger(spark, ledger_dir, snapshot_every)
     current_posts(spark, ledger_dir).write.mode("overwrite").parquet(f"{out_dir}/target")
     return spark.read.parquet(f"{out_dir}/target")

@@ -96,3 +96,24 @@ def publish(df: DataFrame, sink: str, batch_id: int | None = None) -> None:
         write_batch(df, sink, batch_id)
     else:
         df.write.mode("append").parquet(sink)
+
+
+def complete_snapshots(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids N of the finished ``upto=N`` snapshot folders under ``folder``, ascending."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[len("upto="):]))
+    return sorted(found)
+
+
+def snapshot_before(spark: SparkSession, folder: str, batch_id: int | None) -> int | None:
+    """The newest finished snapshot strictly before ``batch_id`` (any, when it is None)."""
+    ids = [s for s in complete_snapshots(spark, folder) if batch_id is None or s < batch_id]
+    return ids[-1] if ids else None

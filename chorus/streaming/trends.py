@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from chorus.operators import posts as po
 from chorus.operators import trends as tr
-from chorus.streaming.ledger import init_ledger, merge_batch
-from chorus.streaming.runner import latest_batch_rows, read_batches, run_stream, write_batch
+from chorus.streaming.ledger import init_ledger, merge_batch, snapshot_ledger
+from chorus.streaming.runner import latest_batch_rows, read_batches, run_stream, snapshot_before, write_batch
 
 DELTA_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -61,6 +61,46 @@ def tag_deltas(changed: DataFrame, length: str, slide: str) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "dn"))
 
 
+def _snapshots_dir(deltas_dir: str) -> str:
+    return f"{deltas_dir.rstrip('/')}_snapshots"
+
+
+DELTA_COLUMNS = ["window_start", "window_end", "tag", "dn", "hour_slot"]
+DELTA_SNAPSHOT_SCHEMA = T.StructType([f for f in DELTA_SCHEMA.fields if f.name != "batch_id"])
+
+
+def delta_history(spark: SparkSession, deltas_dir: str, upto_batch: int | None = None) -> DataFrame:
+    """Count changes of batches up to ``upto_batch`` (all, when None).
+
+    Starts from the newest finished snapshot before that batch (the summed
+    changes per window and tag as of its batch) and adds only the folders
+    written after it.
+    """
+    snap = snapshot_before(spark, _snapshots_dir(deltas_dir), None if upto_batch is None else upto_batch)
+    deltas = read_batches(spark, deltas_dir, DELTA_SCHEMA)
+    if upto_batch is not None:
+        deltas = deltas.filter(F.col("batch_id") <= upto_batch)
+    if snap is None:
+        return deltas.select(*DELTA_COLUMNS)
+    base = spark.read.schema(DELTA_SNAPSHOT_SCHEMA).parquet(f"{_snapshots_dir(deltas_dir)}/upto={snap}")
+    return base.select(*DELTA_COLUMNS).unionByName(deltas.filter(F.col("batch_id") > snap).select(*DELTA_COLUMNS))
+
+
+def snapshot_deltas(spark: SparkSession, deltas_dir: str, every: int = 10) -> None:
+    """Sum the count changes up to the last batch once ``every`` batches have landed since the last snapshot."""
+    last = read_batches(spark, deltas_dir, DELTA_SCHEMA).agg(F.max("batch_id")).first()[0]
+    if last is None or last < 0:
+        return
+    prev = snapshot_before(spark, _snapshots_dir(deltas_dir), None)
+    if (prev is not None and last - prev < every) or (prev is None and last + 1 < every):
+        return
+    summed = (delta_history(spark, deltas_dir, last)
+              .groupBy("hour_slot", "window_start", "window_end", "tag").agg(F.sum("dn").alias("dn"))
+              .filter(F.col("dn") != 0))
+    (summed.hint("rebalance", "hour_slot").write.mode("overwrite").partitionBy("hour_slot")
+     .parquet(f"{_snapshots_dir(deltas_dir)}/upto={last}"))
+
+
 def run_trending(
     spark: SparkSession,
     posts: DataFrame,
@@ -69,6 +109,7 @@ def run_trending(
     length: str = "30 seconds",
     slide: str = "5 seconds",
     trigger_interval: str | None = None,
+    snapshot_every: int = 10,
 ) -> DataFrame:
     """Maintain per-window tag counts and publish every touched window's top k.
 
@@ -101,7 +142,7 @@ def run_trending(
         # The touched windows are bounded by the batch's time span: their hours
         # become a partition filter, so only those hours of history are read.
         hours = [r.hour_slot for r in touched.select("hour_slot").distinct().limit(MAX_HOURS + 1).collect()]
-        history = read_batches(spark, deltas_dir, DELTA_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        history = delta_history(spark, deltas_dir, batch_id)
         windows = touched.select("hour_slot", "window_start")
         if len(hours) <= MAX_HOURS:
             history = history.filter(F.col("hour_slot").isin(hours))
@@ -124,6 +165,8 @@ def run_trending(
         write_batch(messages.unionByName(withdrawn), outbox_dir, batch_id)
 
     run_stream(posts, f"{out_dir}/_checkpoint", publish, trigger_interval=trigger_interval)
+    snapshot_ledger(spark, ledger_dir, snapshot_every)
+    snapshot_deltas(spark, deltas_dir, snapshot_every)
     return current_rankings(spark, rankings_dir)
 
 
@@ -136,8 +179,8 @@ def current_messages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current count of every (window, tag) the stream has seen: the sum of its deltas, zeros left out."""
-    deltas = read_batches(spark, f"{out_dir}/deltas", DELTA_SCHEMA)
-    return (deltas.groupBy("window_start", "window_end", "tag").agg(F.sum("dn").alias("n"))
+    return (delta_history(spark, f"{out_dir}/deltas")
+            .groupBy("window_start", "window_end", "tag").agg(F.sum("dn").alias("n"))
             .filter(F.col("n") > 0))
 
 

@@ -52,7 +52,7 @@ def test_landing_restart_is_idempotent(spark, odd, scratch):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     for upto in (2, 5, 5):
         _arrive(staged, landing, upto)
-        got = sp.land_posts(spark, read_table_stream(spark, landing, "feed_posts", 1), out)
+        got = sp.land_posts(spark, read_table_stream(spark, landing, "feed_posts", 1), out, snapshot_every=2)
     assert got.count() == got.select("post_id").distinct().count()
     assert_same_rows(got, duck(odd, result_sql("land_post_stream")))
 
@@ -62,7 +62,8 @@ def test_entity_pairs_retract_replaced_deliveries(spark, odd, scratch):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     for upto in (1, 4):
         _arrive(staged, landing, upto)
-        got = sp.run_post_job(spark, read_table_stream(spark, landing, "feed_posts", 1), out, sp.entity_pairs)
+        got = sp.run_post_job(spark, read_table_stream(spark, landing, "feed_posts", 1), out, sp.entity_pairs,
+                              snapshot_every=1)
     assert_same_rows(got, duck(odd, result_sql("entity_tag_stream")))
 
 
