@@ -34,7 +34,7 @@ def sentiment_ratings(spark: SparkSession, root: str) -> DataFrame:
     scored = se.document_sentiment(_categorized(spark, root), read_table(spark, root, "word_lists"))
     return (scored.filter(F.col("category_id").between(1, 5) & F.col("sentiment").isNotNull())
             .select("post_id", "user_id", F.col("category_id").alias("item_id"),
-                    (F.col("sentiment") + F.lit(1.0)).alias("rating")))
+                    tx.sentiment_rating("sentiment").alias("rating")))
 
 
 def _rank_seen(ratings: DataFrame, user: str, item: str, out: str) -> DataFrame:
@@ -88,6 +88,6 @@ def topic_sentiment_recommender(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/categorized_posts")
     ratings = (stored.filter(F.col("sentiment").isNotNull() & F.col("category_id").isNotNull())
                .select("user_id", F.col("category_id").alias("item_id"),
-                       (F.col("sentiment") + F.lit(1.0)).alias("rating")))
+                       tx.sentiment_rating("sentiment").alias("rating")))
     ranked = _rank_seen(ratings, "user_id", "item_id", f"{out}/ranked")
     return ranked.select("user_id", "rank", F.col("item_id").cast("int").alias("category_id"), "score")

@@ -18,3 +18,11 @@ def test_align_and_intersect(spark):
     assert rl.align_predictions(actual, pred).count() == 1
     arr = spark.createDataFrame([([3, 1, 2, 2], [2, 3, 3, 5])], "x array<int>, y array<int>")
     assert list(arr.select(rl.sorted_intersection("x", "y").alias("z")).first().z) == [2, 3]
+
+
+def test_append_and_distinct_keys(spark):
+    train = spark.createDataFrame([(1, 10, 4.0)], "user_id long, item_id long, rating double")
+    personal = spark.createDataFrame([(0, 10, 5.0), (0, 11, 3.0)], "user_id long, item_id long, rating double")
+    both = rl.append_rows(train, personal)
+    assert both.count() == 3
+    assert sorted(r.item_id for r in rl.distinct_keys(both, ["item_id"]).collect()) == [10, 11]
