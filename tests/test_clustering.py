@@ -94,3 +94,23 @@ def test_single_gaussian_is_exact(spark):
     inv = np.linalg.inv(cov)
     want = sum(-0.5 * (3 * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1] + (r - mu) @ inv @ (r - mu)) for r in x)
     assert ll == pytest.approx(want)
+
+
+def test_approximate_kmedians_assigns_every_point(spark, odd):
+    pts = clustering.feature_vectors(spark, odd)
+    got = clustering.kmedians_clusters_approx(spark, odd).toPandas()
+    assert len(got) == pts.count() == got.row_id.nunique()
+    assert set(got.cluster) <= {0, 1, 2, 3} and (got.distance >= 0).all()
+
+
+def test_compressed_linkage_is_a_tree(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(0, 1, (40, 2)), rng.normal(20, 1, (40, 2))])
+    pts = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(x)],
+                                "row_id long, features array<double>")
+    merges, leaves = cl.average_linkage(pts, max_leaves=6)
+    rows = merges.orderBy("step").toPandas()
+    n_leaves = leaves.select("leaf_key").distinct().count()
+    assert len(rows) == n_leaves - 1
+    assert (np.diff(rows.height.to_numpy()) >= -1e-9).all()
+    assert rows["size"].iloc[-1] == 80 and leaves.count() == 80
