@@ -147,3 +147,21 @@ def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
               .select("post_id", "sentiment", F.explode(F.array_distinct(tx.text_hashtags("text"))).alias("tag")))
     return tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n_posts"),
                                      F.avg("sentiment").alias("mean_sentiment"))
+
+
+def late_post_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of creation, how many posts landed late, and how late.
+
+    Uses the current delivery of each post; lateness is ingested_at minus
+    created_at.  The counts show how far back a stream must reach to keep
+    every post in its windows.  One aggregation keyed by hour.
+    """
+    posts = _posts(spark, root, ["post_id", "created_at", "ingested_at"])
+    lag = F.unix_micros("ingested_at") - F.unix_micros("created_at")
+    hour = F.date_trunc("hour", "created_at")
+    return (posts.groupBy(hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_posts"),
+                 F.count(F.when(lag > 5_000_000, 1)).alias("later_than_5s"),
+                 F.count(F.when(lag > 60_000_000, 1)).alias("later_than_1min"),
+                 F.count(F.when(lag > 3_600_000_000, 1)).alias("later_than_1h"),
+                 (F.max(lag) / 1e6).alias("max_lag_seconds")))

@@ -21,6 +21,7 @@ JOBS = [
     ("genre_tags", feed.genre_tags),
     ("ranking_messages", feed.ranking_messages),
     ("hashtag_sentiment", feed.hashtag_sentiment),
+    ("late_post_report", feed.late_post_report),
 ]
 
 
