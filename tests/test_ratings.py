@@ -142,3 +142,12 @@ def test_ids_beyond_32_bits(spark):
     scored = rc.score(model, pairs).filter(F.col("prediction").isNotNull()).withColumn("score", F.col("prediction"))
     want = rc.rank_within(scored, "user_id", "score", "item_id").filter("rank <= 3")
     assert_same_rows(got, want.select("user_id", "rank", "item_id", "score").toPandas(), tol=1e-5)
+
+
+def test_recommendation_coverage_agrees_with_the_recommendations(spark, sf_small):
+    cov = ratings.recommendation_coverage(spark, sf_small).first()
+    recs = ratings.recommend_all_users(spark, sf_small).toPandas()
+    counts = recs.item_id.value_counts()
+    assert cov.n_recommended == recs.item_id.nunique()
+    assert cov.coverage == pytest.approx(cov.n_recommended / cov.n_catalog)
+    assert cov.top_share == pytest.approx(counts.sort_values(ascending=False).iloc[:10].sum() / len(recs))
