@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chorus.llm.contamination import contained_items
+from chorus.llm.mixing import mixed_sources
 from chorus.llm.near_duplicates import near_duplicates
 
 
@@ -14,3 +16,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of at least 80 % of shared two-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=2, percent=80)
+
+
+def documents_with_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain at least 80 % of the five-word shingles of a benchmark item."""
+    return contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document at least once, with small sources repeated up to four times."""
+    return mixed_sources(_table(spark, folder, "documents"))
