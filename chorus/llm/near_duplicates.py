@@ -113,7 +113,7 @@ def _untested(shared: DataFrame, groups: DataFrame, tested: DataFrame, percent:
         "bucket", "id", "n", F.coalesce("root", "id").alias("root"))
     sizes = member.groupBy("bucket", "root").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("root", "size").alias("main"), F.count("*").alias("groups"))
-    member = stored(member.join(mixed.where("groups > 1").drop("groups"), "bucket"), "mixed_buckets")
+    member = stored(member.join(mixed.where("groups > 1").drop("groups"), "bucket"), "mixed_buckets", narrow=True)
     outside = member.where("root <> main").select(
         "bucket", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("root").alias("root2"))
     pairs = outside.join(member, "bucket").where(
@@ -157,7 +157,7 @@ def near_duplicates(
             "id long, n_shingles long, low long, high long, bands array<long>"),
         "sketches")
     texts = sketches.where("n_shingles > 0 and id is not null")
-    classes = stored(texts.groupBy("low", "high", "n_shingles").agg(F.min("id").alias("first_id")), "classes")
+    classes = stored(texts.groupBy("low", "high", "n_shingles").agg(F.min("id").alias("first_id")), "classes", narrow=True)
     banded = texts.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").select(
         "id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("other")).where("centre < other")
@@ -167,10 +167,10 @@ def near_duplicates(
             _sets(shingle_words), "id long, shingles array<long>"),
         "shingle_sets")
 
-    first = stored(shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    first = stored(shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "pairs", narrow=True)
     groups = components(_confirmed(first, sets, percent))
     rest = _untested(shared, groups, first, percent)
-    more = stored(_confirmed(rest, sets, percent), "more_links")
+    more = stored(_confirmed(rest, sets, percent), "more_links", narrow=True)
     if not more.isEmpty():
         groups = components(more.unionByName(groups.select(F.col("root").alias("a"), F.col("node").alias("b"))))
 

@@ -79,7 +79,54 @@ def _hash_run(data: np.ndarray, first: np.ndarray, values: np.ndarray) -> tuple[
     return mix(np.add.reduceat(weights, starts) * _inverse_table(len(data))[starts]), starts
 
 
-def _text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_and_stems(run: np.ndarray, first: np.ndarray, values: np.ndarray, stems: tuple[int, ...]) -> np.ndarray:
+    weights = values[run]
+    inside = weights != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    first = first[first < len(run)]
+    begins[first] = inside[first]
+    starts = np.flatnonzero(begins)
+    ends = inside
+    ends[:-1] &= ~inside[1:] | begins[1:]
+    ends = np.flatnonzero(ends) + 1
+    weights *= _power_table(len(run))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weights, dtype=np.uint64)])
+    scale = _inverse_table(len(run))[starts]
+    found = [mix((sums[ends] - sums[starts]) * scale)]
+    for size in stems:
+        stem = mix((sums[np.minimum(starts + size, ends)] - sums[starts]) * scale)
+        found.append(np.where(starts + size < ends, stem, np.uint64(0)))
+    return np.vstack([*found, starts.astype(np.uint64)])
+
+
+def hashed_stems(column: pa.Array, values: np.ndarray, stems: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray]]:
+    """(row number, table) for every row: a column per word with its hash and those of its first bytes.
+
+    The first line has whole words, the next ones the beginnings of the lengths
+    ``stems``, or 0 where the word is no longer than that.  A long text comes in
+    several tables, each ending where a word does.
+    """
+    if not len(column):
+        return
+    offsets, data = text_buffers(column)
+    row, rows = 0, len(column)
+    while row < rows:
+        end = min(rows, max(row + 1, int(np.searchsorted(offsets, offsets[row] + RUN_BYTES, side="right")) - 1))
+        run = data[offsets[row] : offsets[end]]
+        bounds = offsets[row : end + 1] - offsets[row]
+        if len(run) > RUN_BYTES:
+            for piece in _pieces(run, values):
+                yield row, _word_and_stems(piece, np.zeros(1, np.int64), values, stems)[:-1]
+        elif len(run):
+            found = _word_and_stems(run, bounds[:-1], values, stems)
+            cuts = np.searchsorted(found[-1].astype(np.int64), bounds)
+            for k in range(end - row):
+                yield row + k, found[:-1, cuts[k] : cuts[k + 1]]
+        row = end
+
+
+def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     column = column.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
@@ -90,7 +137,7 @@ def hashed_words(column: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np
     """(row number, hashes of its words in order) for every row; null counts as empty."""
     if not len(column):
         return
-    offsets, data = _text_buffers(column)
+    offsets, data = text_buffers(column)
     row, rows = 0, len(column)
     while row < rows:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + RUN_BYTES, side="right")) - 1)
@@ -107,9 +154,9 @@ def hashed_words(column: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np
         row = end
 
 
-def _hash_long(run: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """One long text, in pieces that end at a separator."""
-    parts, at = [], 0
+def _pieces(run: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+    """A long text in pieces that end at a separator."""
+    at = 0
     while at < len(run):
         end = at + RUN_BYTES
         while end < len(run):
@@ -118,9 +165,12 @@ def _hash_long(run: np.ndarray, values: np.ndarray) -> np.ndarray:
                 end += int(gaps[0])
                 break
             end += RUN_BYTES
-        parts.append(_hash_run(run[at:end], np.zeros(1, np.int64), values)[0])
+        yield run[at:end]
         at = end
-    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+
+
+def _hash_long(run: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.concatenate([_hash_run(piece, np.zeros(1, np.int64), values)[0] for piece in _pieces(run, values)])
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
