@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chorus.llm.contamination import contained_items
 from chorus.llm.mixing import mixed_sources
 from chorus.llm.near_duplicates import near_duplicates
+from chorus.llm.quality import scored_quality
+from chorus.llm.toxicity import scored_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +28,13 @@ def documents_with_test_items(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document at least once, with small sources repeated up to four times."""
     return mixed_sources(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones."""
+    return scored_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and toxic passages of every document, learnt from the labelled ones."""
+    return scored_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -103,22 +103,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(alike).select("a", "b").distinct()
 
 
-def _untested(shared: DataFrame, groups: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, lie in different groups and have not been compared.
+def _untested(shared: DataFrame, groups: DataFrame, tested: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket, lie in different groups, have not been compared and can be similar enough.
 
-    In a bucket, the members of its largest group are not paired with each
-    other, so the pairs follow the number of members outside that group.
+    A shingle that no other document of these buckets has is shared in no pair.
+    What is left of both sets bounds their similarity from above, so most
+    heavily edited copies need no comparison.  In a bucket, the members of its
+    largest group are not paired with each other.
     """
     member = shared.join(groups, shared.id == groups.node, "left").select(
         "bucket", "id", "n", F.coalesce("root", "id").alias("root"))
     sizes = member.groupBy("bucket", "root").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("root", "size").alias("main"), F.count("*").alias("groups"))
     member = stored(member.join(mixed.where("groups > 1").drop("groups"), "bucket"), "mixed_buckets", narrow=True)
+
+    spelled = sets.join(member.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    alone = spelled.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("uses")).where("uses = 1")
+    alone = alone.groupBy("id").agg(F.count("*").alias("alone"))
+    member = member.join(alone, "id", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
+
     outside = member.where("root <> main").select(
-        "bucket", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("root").alias("root2"))
+        "bucket", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "common")])
+    most = F.least("common", "common2")
     pairs = outside.join(member, "bucket").where(
-        (F.col("root") != F.col("root2"))
-        & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")))
+        (F.col("root") != F.col("root2")) & (100 * most >= percent * (F.col("n") + F.col("n2") - most)))
     pairs = pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
     return pairs.join(tested, ["a", "b"], "left_anti")
 
@@ -169,7 +177,7 @@ def near_duplicates(
 
     first = stored(shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "pairs", narrow=True)
     groups = components(_confirmed(first, sets, percent))
-    rest = _untested(shared, groups, first, percent)
+    rest = _untested(shared, groups, first, sets, percent)
     more = stored(_confirmed(rest, sets, percent), "more_links", narrow=True)
     if not more.isEmpty():
         groups = components(more.unionByName(groups.select(F.col("root").alias("a"), F.col("node").alias("b"))))
