@@ -8,6 +8,8 @@ from chorus.llm.contamination import contained_items
 from chorus.llm.mixing import mixed_sources
 from chorus.llm.near_duplicates import near_duplicates
 from chorus.llm.quality import scored_quality
+from chorus.llm.rules import checked_documents
+from chorus.llm.shared_passages import without_shared_passages
 from chorus.llm.toxicity import scored_toxicity
 
 
@@ -38,3 +40,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and toxic passages of every document, learnt from the labelled ones."""
     return scored_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def rule_checked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Basic text figures of every document and the verdict of the quality rules."""
+    return checked_documents(_table(spark, folder, "documents"))
+
+
+def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, without passages of 50 words or more that an earlier one has."""
+    return without_shared_passages(_table(spark, folder, "documents"))

@@ -25,4 +25,4 @@ def training_texts(
     )
     # At most max_rows pairs of numbers, whatever the size of the tables.
     return docs.join(F.broadcast(drawn), docs[id_col] == drawn["_labelled"]).select(
-        F.col(text_col).cast("string").alias("text"), "label")
+        docs[text_col].cast("string").alias("text"), drawn["label"])
