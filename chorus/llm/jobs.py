@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chorus.llm.contamination import contained_items
+from chorus.llm.main_text import page_texts
 from chorus.llm.mixing import mixed_sources
 from chorus.llm.near_duplicates import near_duplicates
 from chorus.llm.quality import scored_quality
 from chorus.llm.rules import checked_documents
+from chorus.llm.secrets import found_secrets
 from chorus.llm.shared_passages import without_shared_passages
 from chorus.llm.toxicity import scored_toxicity
+from chorus.llm.warc import archived_pages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +53,18 @@ def rule_checked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, without passages of 50 words or more that an earlier one has."""
     return without_shared_passages(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, tokens and keys in every document, also inside encoded parts."""
+    return found_secrets(_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(_table(spark, folder, "pages"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page, written to a seekable archive and read back."""
+    return archived_pages(_table(spark, folder, "pages"))
