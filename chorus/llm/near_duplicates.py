@@ -10,10 +10,11 @@ signature varies less than one with independent hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.llm.components import components
@@ -21,7 +22,7 @@ from chorus.llm.stage import stored
 from chorus.llm.words import WHITE_SPACE, byte_values, hashed_words, mix, shingle_set
 
 #: Slots of a signature, a power of two.
-SLOTS = 256
+SLOTS = 512
 #: Chance of missing a pair that is exactly as similar as asked for.
 MISS = 5e-4
 
@@ -50,9 +51,36 @@ def band_rows(similarity: float, slots: int = SLOTS, miss: float = MISS) -> int:
     return max(fits, default=1)
 
 
-def _bands(shingles: np.ndarray, rows: int) -> np.ndarray:
+def _digits(slots: np.ndarray) -> np.ndarray:
+    """The last four bits of every slot: first all last bits, 64 to a number, then all last but one, and so on."""
+    bits = (slots[None, :] >> np.arange(4, dtype=np.uint64)[:, None]).astype(np.uint8) & 1
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
+
+
+def _equal_digits(a: str, b: str) -> Column:
+    """In how many slots the columns ``a`` and ``b`` of digits agree."""
+    words = SLOTS // 64
+
+    def differ(word: int) -> Column:
+        return reduce(Column.bitwiseOR, [F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k))) for k in range(word, 4 * words, words)])
+
+    return SLOTS - sum((F.bit_count(differ(word)) for word in range(words)), F.lit(0))
+
+
+def least_equal(similarity: float, crowded: bool) -> int:
+    """Slots that agree in their digits, at least, for a pair of this similarity: 3.5 deviations under the mean.
+
+    With fewer shingles than slots, shingles rarely meet in a slot, and the
+    deviation is at most four fifths of that of independent hashes.
+    """
+    chance = similarity + (1 - similarity) / 16
+    deviation = (SLOTS * chance * (1 - chance)) ** 0.5 * (1.0 if crowded else 0.8)
+    return int(SLOTS * chance - 3.5 * deviation)
+
+
+def _bands(slots: np.ndarray, rows: int) -> np.ndarray:
     count = SLOTS // rows
-    table = signature(shingles)[: count * rows].reshape(count, rows)
+    table = slots[: count * rows].reshape(count, rows)
     total = np.arange(count, dtype=np.uint64)
     for k in range(rows):
         total = mix(total * _STEP + table[:, k])
@@ -63,17 +91,19 @@ def _sketch(size: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = byte_values(WHITE_SPACE)
         for batch in batches:
-            counts, low, high, bands = [], [], [], []
+            counts, low, high, bands, digits = [], [], [], [], []
             for _, words in hashed_words(batch.column(1), values):
                 found = shingle_set(words, size)
                 counts.append(len(found))
                 low.append(int(found.sum(dtype=np.uint64).view(np.int64)))
                 high.append(int(mix(found ^ _STEP).sum(dtype=np.uint64).view(np.int64)))
-                bands.append(_bands(found, rows) if len(found) else None)
+                slots = signature(found) if len(found) else None
+                bands.append(None if slots is None else _bands(slots, rows))
+                digits.append(None if slots is None else _digits(slots))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(low, pa.int64()),
-                 pa.array(high, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "low", "high", "bands"])
+                 pa.array(high, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(digits, pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "low", "high", "bands", "digits"])
 
     return run
 
@@ -103,30 +133,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(alike).select("a", "b").distinct()
 
 
-def _untested(shared: DataFrame, groups: DataFrame, tested: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, lie in different groups, have not been compared and can be similar enough.
+def _untested(shared: DataFrame, groups: DataFrame, tested: DataFrame, digits: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket, lie in different groups, have not been compared and look similar enough.
 
-    A shingle that no other document of these buckets has is shared in no pair.
-    What is left of both sets bounds their similarity from above, so most
-    heavily edited copies need no comparison.  In a bucket, the members of its
-    largest group are not paired with each other.
+    Signatures are compared first, by a few bits of each slot, so that most
+    copies that were edited too much need no exact comparison.  In a bucket, the
+    members of its largest group are not paired with each other.
     """
     member = shared.join(groups, shared.id == groups.node, "left").select(
         "bucket", "id", "n", F.coalesce("root", "id").alias("root"))
     sizes = member.groupBy("bucket", "root").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("root", "size").alias("main"), F.count("*").alias("groups"))
-    member = stored(member.join(mixed.where("groups > 1").drop("groups"), "bucket"), "mixed_buckets", narrow=True)
-
-    spelled = sets.join(member.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    alone = spelled.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("uses")).where("uses = 1")
-    alone = alone.groupBy("id").agg(F.count("*").alias("alone"))
-    member = member.join(alone, "id", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
+    member = member.join(mixed.where("groups > 1").drop("groups"), "bucket").join(digits, "id")
+    member = stored(member, "mixed_buckets", narrow=True)
 
-    outside = member.where("root <> main").select(
-        "bucket", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "common")])
-    most = F.least("common", "common2")
+    crowded = F.greatest("n", "n2") > SLOTS
+    enough = F.when(crowded, least_equal(percent / 100, True)).otherwise(least_equal(percent / 100, False))
+    outside = member.where("root <> main").select("bucket", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "digits")])
     pairs = outside.join(member, "bucket").where(
-        (F.col("root") != F.col("root2")) & (100 * most >= percent * (F.col("n") + F.col("n2") - most)))
+        (F.col("root") != F.col("root2"))
+        & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))
+        & (_equal_digits("digits", "digits2") >= enough))
     pairs = pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
     return pairs.join(tested, ["a", "b"], "left_anti")
 
@@ -162,7 +189,7 @@ def near_duplicates(
     sketches = stored(
         source.mapInArrow(
             _sketch(shingle_words, band_rows(percent / 100)),
-            "id long, n_shingles long, low long, high long, bands array<long>"),
+            "id long, n_shingles long, low long, high long, bands array<long>, digits array<long>"),
         "sketches")
     texts = sketches.where("n_shingles > 0 and id is not null")
     classes = stored(texts.groupBy("low", "high", "n_shingles").agg(F.min("id").alias("first_id")), "classes", narrow=True)
@@ -177,7 +204,7 @@ def near_duplicates(
 
     first = stored(shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "pairs", narrow=True)
     groups = components(_confirmed(first, sets, percent))
-    rest = _untested(shared, groups, first, sets, percent)
+    rest = _untested(shared, groups, first, texts.select("id", "digits").dropDuplicates(["id"]), percent)
     more = stored(_confirmed(rest, sets, percent), "more_links", narrow=True)
     if not more.isEmpty():
         groups = components(more.unionByName(groups.select(F.col("root").alias("a"), F.col("node").alias("b"))))
