@@ -164,14 +164,14 @@ def main_text(page: str, weights: Weights) -> str:
     for k, b in enumerate(found):
         words = b.text.count(" ") + 1
         if b.apart:
-            score = -1.0
-        elif labelled:
-            score = 3.0 if b.labelled else -3.0
+            # It is left out anyway, so it hardly parts the text around it.
+            value = -0.5
         else:
             score = weights.words.get(b.place, 1.0)
-        # What is marked as apart weighs little, so that it does not part the text around it.
-        value = score * (min(words, 3) if b.apart else words)
-        value += max(sum(weights.tags.get(tag, -0.1) for tag in b.tags), -0.9 * max(value, 1.0))
+            if labelled:
+                score = 3.0 if b.labelled else -3.0
+            value = score * words
+            value += max(sum(weights.tags.get(tag, -0.1) for tag in b.tags), -0.9 * max(value, 1.0))
         if total <= 0:
             total, first = 0.0, k
         total += value
