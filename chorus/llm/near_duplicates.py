@@ -149,11 +149,13 @@ def _untested(shared: DataFrame, groups: DataFrame, tested: DataFrame, digits: D
 
     crowded = F.greatest("n", "n2") > SLOTS
     enough = F.when(crowded, least_equal(percent / 100, True)).otherwise(least_equal(percent / 100, False))
-    outside = member.where("root <> main").select("bucket", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "digits")])
+    outside = member.where("root <> main").select("bucket", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "digits", "bands")])
     pairs = outside.join(member, "bucket").where(
         (F.col("root") != F.col("root2"))
         & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))
-        & (_equal_digits("digits", "digits2") >= enough))
+        & (_equal_digits("digits", "digits2") >= enough)
+        # A pair that shares several buckets comes from the first of them only.
+        & (F.array_min(F.array_intersect("bands", "bands2")) == F.col("bucket")))
     pairs = pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
     return pairs.join(tested, ["a", "b"], "left_anti")
 
@@ -204,7 +206,7 @@ def near_duplicates(
 
     first = stored(shared.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "pairs", narrow=True)
     groups = components(_confirmed(first, sets, percent))
-    rest = _untested(shared, groups, first, texts.select("id", "digits").dropDuplicates(["id"]), percent)
+    rest = _untested(shared, groups, first, texts.select("id", "digits", "bands").dropDuplicates(["id"]), percent)
     more = stored(_confirmed(rest, sets, percent), "more_links", narrow=True)
     if not more.isEmpty():
         groups = components(more.unionByName(groups.select(F.col("root").alias("a"), F.col("node").alias("b"))))
