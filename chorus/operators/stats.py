@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.session import ensure_checkpoint_dir
@@ -10,78 +10,47 @@ from chorus.session import ensure_checkpoint_dir
 BUCKETS = 1024
 
 
-def exact_medians(df: DataFrame, keys: list[str], value: str, max_bracket: int = 20_000,
-                  max_passes: int = 12) -> DataFrame:
+def exact_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """(keys..., median) with the mean of the two middle values for an even count.
 
-    Each group's two middle ranks are bracketed by repeated equal-width
-    histograms: one aggregation per pass, combined map-side, narrows every
-    group's bracket about a thousand-fold.  Only when a bracket holds at most
-    ``max_bracket`` values are they gathered and sorted, so no task ever holds
-    a whole large group.  The brackets themselves (a few numbers per group)
-    are the only state carried between passes.
+    Each of a group's two middle ranks has a bracket of its own, which repeated
+    equal-width histograms narrow about a thousand-fold per pass until it is a
+    single value.  A pass is one aggregation, combined before the shuffle, so
+    no task ever holds a group's values; equal values only count up.
     """
-    spark: SparkSession = df.sparkSession
     data = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranks = F.array(F.floor((F.count(F.lit(1)) - 1) / 2), F.floor(F.count(F.lit(1)) / 2))
     state = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    state = state.select(*keys, "_n", "_lo", "_hi", F.lit(0).cast("long").alias("_below"),
-                         F.col("_n").alias("_inside"),
-                         F.floor((F.col("_n") - 1) / 2).cast("long").alias("_r1"),
-                         F.floor(F.col("_n") / 2).cast("long").alias("_r2"))
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.array_distinct(ranks).alias("_ranks"))
+    state = state.select(*keys, F.explode("_ranks").alias("_rank"), "_lo", "_hi", F.lit(0).cast("long").alias("_below"))
     # Each pass's brackets are checkpointed to the shared folder: the loop's
     # lineage stays short and a lost executor does not replay earlier passes.
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     state = state.checkpoint()
-    results = []
-    for _ in range(max_passes):
-        done = state.filter((F.col("_inside") <= max_bracket) | (F.col("_lo") == F.col("_hi")))
-        results.append(_finish(data, done, keys, max_bracket))
-        open_ = state.join(done.select(*keys), keys, "left_anti")
-        if open_.isEmpty():
-            break
-        state = _narrow(data, open_, keys).checkpoint()
-    else:
-        raise RuntimeError("median brackets did not close")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _finish(data: DataFrame, done: DataFrame, keys: list[str], max_bracket: int) -> DataFrame:
-    inside = (data.join(done, keys)
-              .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
-    gathered = inside.groupBy(*keys, "_below", "_r1", "_r2", "_lo", "_hi").agg(
-        F.array_sort(F.collect_list("_v")).alias("_vals"))
-    def pick(rank: str):
-        return F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
-            F.get(F.col("_vals"), (F.col(rank) - F.col("_below")).cast("int")))
-
-    return gathered.select(*keys, ((pick("_r1") + pick("_r2")) / 2).alias("median"))
-
-
-def _narrow(data: DataFrame, open_: DataFrame, keys: list[str]) -> DataFrame:
-    width = (F.col("_hi") - F.col("_lo")) / BUCKETS
-    bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(BUCKETS - 1)).cast("int")
-    inside = (data.join(open_, keys)
-              .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
-    hist = inside.groupBy(*keys, bucket.alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-    per_group = hist.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_b", "_c", "_bmin", "_bmax")))
-                                        .alias("_h"))
-    st = open_.join(per_group, keys)
-    # Running counts before each bucket, then the buckets holding ranks r1 and r2.
-    cum = F.transform("_h", lambda h, i: F.struct(
-        h["_b"].alias("b"), h["_c"].alias("c"), h["_bmin"].alias("mn"), h["_bmax"].alias("mx"),
-        (F.col("_below") + F.aggregate(F.slice("_h", 1, i), F.lit(0).cast("long"),
-                                       lambda a, x: a + x["_c"])).alias("before")))
-    st = st.withColumn("_cum", cum)
-    def holding(rank: str):
-        return F.filter("_cum", lambda x: (x["before"] <= F.col(rank)) & (F.col(rank) < x["before"] + x["c"]))[0]
-
-    b1, b2 = holding("_r1"), holding("_r2")
-    inside_n = F.aggregate(F.filter("_cum", lambda x: (x["b"] >= b1["b"]) & (x["b"] <= b2["b"])),
-                           F.lit(0).cast("long"), lambda a, x: a + x["c"])
-    return st.select(*keys, "_n", b1["mn"].alias("_lo"), b2["mx"].alias("_hi"),
-                     b1["before"].alias("_below"), inside_n.alias("_inside"), "_r1", "_r2")
+    closed = state.filter("_lo = _hi")
+    while not (state := state.filter("_lo < _hi")).isEmpty():
+        state = _narrow(data, state, keys).checkpoint()
+        closed = closed.unionByName(state.filter("_lo = _hi"))
+    return closed.groupBy(*keys).agg(F.avg("_lo").alias("median"))
+
+
+def _narrow(data: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """Each bracket cut down to the values of the bucket that holds its rank."""
+    width = F.greatest(F.col("_hi") / BUCKETS - F.col("_lo") / BUCKETS, F.lit(5e-324))
+    bucket = F.least((F.col("_v") - F.col("_lo")) / width, F.lit(BUCKETS - 1.0)).cast("int")
+    inside = data.join(brackets, keys).filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    counts = inside.groupBy(*keys, "_rank", "_below", bucket.alias("_b")).agg(
+        F.count(F.lit(1)).alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    buckets = counts.groupBy(*keys, "_rank", "_below").agg(
+        F.array_sort(F.collect_list(F.struct("_b", "c", "lo", "hi"))).alias("_h"))
+    # Walk the buckets, at most BUCKETS of them, to the one that holds the rank.
+    start = F.struct(F.col("_below").alias("below"), F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"))
+
+    def step(at, b):
+        here = at["lo"].isNull() & (F.col("_rank") < at["below"] + b["c"])
+        return F.struct(F.when(at["lo"].isNull() & ~here, at["below"] + b["c"]).otherwise(at["below"]).alias("below"),
+                        F.when(here, b["lo"]).otherwise(at["lo"]).alias("lo"),
+                        F.when(here, b["hi"]).otherwise(at["hi"]).alias("hi"))
+
+    found = buckets.withColumn("_at", F.aggregate("_h", start, step))
+    return found.select(*keys, "_rank", F.col("_at.lo").alias("_lo"), F.col("_at.hi").alias("_hi"), F.col("_at.below").alias("_below"))

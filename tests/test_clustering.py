@@ -65,10 +65,25 @@ def test_exact_medians_with_narrowing(spark):
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.normal(size=999), np.full(300, 0.25)])
     df = spark.createDataFrame([(1, float(v)) for v in vals], "g int, v double")
-    got = exact_medians(df, ["g"], "v", max_bracket=40).first().median
+    got = exact_medians(df, ["g"], "v").first().median
     assert got == float(np.median(vals))
 
 
+def test_exact_medians_with_many_equal_values(spark):
+    values = {0: [float(k % 2) for k in range(30_000)], 1: [0.0] * 50_001 + [1.0, 2.0], 2: [1.0], 3: [1e308, -1e308, 3.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g int, v double")
+    assert {r.g: r.median for r in exact_medians(df, ["g"], "v").collect()} == {0: 0.5, 1: 0.0, 2: 1.0, 3: 3.0}
+
+
+def test_last_round_assigns_and_moves(spark):
+    pts = spark.createDataFrame([(i, [float(v)]) for i, v in enumerate([0, 1, 10, 11])], "row_id long, features array<double>")
+    # One round: 0 | 1 10 11, with the second centre moved to 22 / 3.
+    found, centres = cl.lloyd(pts, 2, "euclidean", "mean", max_iter=1)
+    assert centres == [[0.0], [22 / 3]]
+    assert [(r.cluster, round(r.distance, 6)) for r in found.orderBy("row_id").collect()] == [
+        (0, 0.0), (1, 6.333333), (1, 2.666667), (1, 3.666667)]
+
+
 def test_wssse_and_mixture(spark, sf_small):
     w = clustering.kmeans_wssse(spark, sf_small).first()
     assert w.n_points == clustering.feature_vectors(spark, sf_small).count() and w.wssse > 0
