@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions import text as tx
-from chorus.operators.guards import bounded
-
-MAX_GENRES = 100_000
-
 
 def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per post_id: the latest-ingested delivery.
@@ -100,14 +96,17 @@ def catalog_genres(catalog: DataFrame) -> DataFrame:
 def filter_tags(tags: DataFrame, genres: DataFrame) -> DataFrame:
     """Tags whose lowercased text contains any genre word.
 
-    The genre list is small and fixed by the catalogue, so it travels as one
-    array on a one-row broadcast side, and each tag is tested in place.
+    Every part of each distinct tag is looked up among the genres, so the work
+    follows the tags' lengths, however many genres there are.
     """
-    bounded(genres, MAX_GENRES, "genre word list")
-    genre_array = genres.agg(F.collect_set("genre").alias("_genres"))
-    return (tags.crossJoin(F.broadcast(genre_array))
-            .filter(F.exists("_genres", lambda g: F.lower(F.col("tag")).contains(g)))
-            .drop("_genres"))
+    size = F.length("_low")
+    starts = F.sequence(F.lit(1), size)
+    parts = F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(1), size - i + 1), lambda n: F.substring(F.col("_low"), i, n))))
+    distinct = tags.filter(F.length("tag") > 0).select("tag").distinct().withColumn("_low", F.lower("tag"))
+    named = (distinct.select("tag", F.explode(F.array_distinct(parts)).alias("genre"))
+             .join(genres, "genre", "left_semi").select("tag").distinct())
+    return tags.join(named, "tag", "left_semi").select(tags.columns)
 
 
 def cleaned_text(posts: DataFrame) -> DataFrame:

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chorus.operators.guards import bounded
 from chorus.operators.ordering import number_within
-from chorus.session import ensure_checkpoint_dir, shared_root
+from chorus.session import ensure_checkpoint_dir, run_dir, shared_root
 
-MAX_CATALOG = 5_000_000
 SEED = 42
 
 
@@ -181,29 +180,39 @@ def top_unrated(model: Factorisation, users: DataFrame, rated: DataFrame, catalo
     tier, ...), each tier fetching k + its bound with the model's blocked
     top-n search, so no user fetches more than four times what it needs and a
     heavy rater never inflates everyone else's fetch; rated items are then
-    removed.
+    removed.  Where the last fetched item scores as high as a user's k-th
+    choice, more items could tie with it, so four times as many are fetched for
+    that user until the tie is complete.
     """
-    bounded(catalog.select("item_id"), MAX_CATALOG, "catalogue")
+    spark = users.sparkSession
+    stage = run_dir(spark, "top_unrated")
     n_rated = rated.groupBy("user_id").agg(F.count_distinct("item_id").alias("_r"))
     users = users.select("user_id").distinct().join(n_rated, "user_id", "left").fillna(0, ["_r"])
     level = F.ceil(F.log(4.0, F.col("_r") / F.lit(float(tier))))
     users = users.withColumn("_tier", F.when(F.col("_r") <= tier, F.lit(0)).otherwise(level).cast("int"))
-    parts = []
-    for tier_id, fetch in _tier_sizes(users, tier, k):
-        subset = users.filter(F.col("_tier") == tier_id).select("user_id")
-        parts.append(model.recommend(subset, fetch))
-    if not parts:
-        return users.sparkSession.createDataFrame([], "user_id long, rank int, item_id long, score double")
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    candidates = (candidates.join(catalog.select("item_id"), "item_id", "left_semi")
-                  .join(rated.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"))
-    ranked = rank_within(candidates, "user_id", "score", "item_id").filter(F.col("rank") <= k)
-    return ranked.select(F.col("user_id").cast("long"), "rank", F.col("item_id").cast("long"), "score")
-
-
-def _tier_sizes(users: DataFrame, tier: int, k: int) -> Iterable[tuple[int, int]]:
+    chosen = spark.createDataFrame([], "user_id long, rank int, item_id long, score double")
+    more = 1
+    while sizes := list(_tier_sizes(users, k)):
+        parts = [model.recommend(users.filter(F.col("_tier") == tier_id).select("user_id"), more * fetch)
+                 .withColumn("_fetch", F.lit(more * fetch)) for tier_id, fetch in sizes]
+        reduce(DataFrame.unionByName, parts).write.parquet(f"{stage}/fetched_{more}")
+        fetched = spark.read.parquet(f"{stage}/fetched_{more}")
+        unrated = (fetched.join(catalog.select("item_id"), "item_id", "left_semi")
+                   .join(rated.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti"))
+        ranked = rank_within(unrated, "user_id", "score", "item_id").filter(F.col("rank") <= k)
+        kth = ranked.filter(F.col("rank") == k).select("user_id", F.col("score").alias("_kth"))
+        last = fetched.groupBy("user_id", "_fetch").agg(F.count(F.lit(1)).alias("_n"), F.min("score").alias("_last"))
+        cut = last.join(kth, "user_id", "left").filter(
+            (F.col("_n") >= F.col("_fetch")) & F.coalesce(F.col("_last") >= F.col("_kth"), F.lit(True)))
+        users.join(cut.select("user_id"), "user_id", "left_semi").write.parquet(f"{stage}/cut_{more}")
+        users = spark.read.parquet(f"{stage}/cut_{more}")
+        chosen = chosen.unionByName(ranked.join(users, "user_id", "left_anti").select(
+            F.col("user_id").cast("long"), "rank", F.col("item_id").cast("long"), "score"))
+        more *= 4
+    return chosen
+
+
+def _tier_sizes(users: DataFrame, k: int) -> Iterable[tuple[int, int]]:
     # One row per non-empty tier (logarithmically many); within a tier the
     # largest rated count is at most four times the smallest one above ``tier``.
     stats = users.groupBy("_tier").agg(F.max("_r").alias("m")).collect()

@@ -7,21 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chorus.operators.guards import bounded
 
-MAX_LOOKUP = 1_000_000
+def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str], value: str, default=None) -> DataFrame:
+    """Adds ``value`` from a dimension table (ids to names, names to ids); keys it lacks get ``default``.
 
-
-def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str], value: str, default=None,
-           max_rows: int = MAX_LOOKUP) -> DataFrame:
-    """Adds ``value`` from a small dimension table (ids to names, names to ids).
-
-    The dimension is broadcast after a size check; keys it lacks get
-    ``default``.
+    Spark broadcasts the dimension if it is small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    small = bounded(dim.select(*keys, value).dropDuplicates(keys), max_rows, "lookup table")
-    joined = df.join(small, keys, "left")
+    joined = df.join(dim.select(*keys, value).dropDuplicates(keys), keys, "left")
     if default is not None:
         joined = joined.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
     return joined

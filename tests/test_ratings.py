@@ -151,3 +151,18 @@ def test_recommendation_coverage_agrees_with_the_recommendations(spark, sf_small
     assert cov.n_recommended == recs.item_id.nunique()
     assert cov.coverage == pytest.approx(cov.n_recommended / cov.n_catalog)
     assert cov.top_share == pytest.approx(counts.sort_values(ascending=False).iloc[:10].sum() / len(recs))
+
+
+def test_ties_beyond_the_fetched_items_go_to_the_smallest_ids(spark):
+    """Forty tracks with one equal rating by one user score alike for everybody."""
+    from chorus.operators import recommend as rc
+
+    ratings = [(u, i, 3.0 + (u + i) % 3) for u in range(1, 12) for i in range(1, 9)] + [(99, i, 5.0) for i in range(100, 140)]
+    rated = spark.createDataFrame(ratings, "user_id long, item_id long, rating double")
+    catalog = rated.select("item_id").distinct()
+    model = rc.fit_als(rated, 4, 5, 0.1)
+    users = spark.createDataFrame([(k,) for k in range(1, 12)], "user_id long")
+    found = rc.top_unrated(model, users, rated, catalog, 5, tier=1).toPandas()
+    assert len(found) == 55
+    for _, rows in found.groupby("user_id"):
+        assert rows.sort_values("rank").item_id.tolist() == [100, 101, 102, 103, 104]
