@@ -140,32 +140,38 @@ def fit_naive_bayes(features: DataFrame, labels: DataFrame, doc_col: str = "doc_
 
 def class_scores(features: DataFrame, model: NaiveBayesModel, docs: DataFrame,
                  doc_col: str = "doc_id") -> DataFrame:
-    """(doc, label, score) for every document and label: prior + sum weight * loglik."""
-    sums = (features.join(model.likelihoods, "term")
-            .groupBy(doc_col, "label").agg(F.sum(F.col("weight") * F.col("loglik")).alias("_s")))
-    label_set = bounded(model.priors, MAX_LABELS, "label set")
-    grid = docs.select(doc_col).crossJoin(label_set)
-    return (grid.join(sums, [doc_col, "label"], "left")
-            .select(doc_col, "label", (F.col("prior") + F.coalesce("_s", F.lit(0.0))).alias("score")))
+    """(doc, scores): for every document an array of (label, score) in label order.
+
+    A score is the prior plus the sum of weight * loglik.  The model is one row
+    per term with a likelihood for each label, so the features are joined once
+    and summed once per document.  Sums are of decimals, whose order doesn't
+    matter: equal documents score alike however their rows were dealt out.
+    """
+    bounded(model.priors, MAX_LABELS, "label set")
+    priors = sorted((r["label"], r["prior"]) for r in model.priors.collect())
+    per_term = model.likelihoods.groupBy("term").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "loglik"))).alias("_logs"))
+    sums = features.join(per_term, "term").groupBy(doc_col).agg(*[
+        F.sum((F.col("weight") * F.col("_logs")[label]).cast("decimal(28,18)")).alias(f"_s{i}")
+        for i, (label, _) in enumerate(priors)])
+    scores = [F.struct(F.lit(label).alias("label"), (F.lit(prior) + F.coalesce(F.col(f"_s{i}").cast("double"), F.lit(0.0))).alias("score"))
+              for i, (label, prior) in enumerate(priors)]
+    return docs.select(doc_col).join(sums, doc_col, "left").select(doc_col, F.array(*scores).alias("scores"))
 
 
 def predict(features: DataFrame, model: NaiveBayesModel, docs: DataFrame,
             doc_col: str = "doc_id") -> DataFrame:
     """(doc, prediction): the label with the highest score, the alphabetically first on a tie."""
-    scores = class_scores(features, model, docs, doc_col)
-    best = F.min(F.struct((-F.col("score")).alias("s"), F.col("label").alias("l")))
-    return scores.groupBy(doc_col).agg(best.alias("_b")).select(doc_col, F.col("_b.l").alias("prediction"))
+    ranked = F.transform("scores", lambda s: F.struct((-s["score"]).alias("s"), s["label"].alias("l")))
+    return class_scores(features, model, docs, doc_col).select(doc_col, F.array_min(ranked)["l"].alias("prediction"))
 
 
 def posterior(scores: DataFrame, label: str, doc_col: str = "doc_id") -> DataFrame:
     """(doc, probability) of ``label``: exp(s_label) / sum_c exp(s_c), computed stably."""
-    top = scores.groupBy(doc_col).agg(
-        F.max("score").alias("_m"),
-        F.max(F.when(F.col("label") == label, F.col("score"))).alias("_s"))
-    norm = (scores.join(top, doc_col)
-            .groupBy(doc_col).agg(F.first("_s").alias("_s"), F.first("_m").alias("_m"),
-                                  F.sum(F.exp(F.col("score") - F.col("_m"))).alias("_z")))
-    return norm.select(doc_col, (F.exp(F.col("_s") - F.col("_m")) / F.col("_z")).alias("probability"))
+    own = F.filter("scores", lambda s: s["label"] == label)[0]["score"]
+    # Relative to the label's own score, so that a probability near 1 keeps its digits apart from 1.
+    others = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s["score"] - own))
+    return scores.select(doc_col, (1 / others).alias("probability"))
 
 
 def seeded_split(df: DataFrame, key: str, train_share: float = 0.6, seed: int = 11) -> DataFrame:

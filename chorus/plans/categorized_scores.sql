@@ -13,7 +13,7 @@ cat_tf AS (
   GROUP BY 1, 2
 ),
 cat_sums AS (
-  SELECT t.post_id, l.label, sum(t.tf * i.idf * l.loglik) AS s
+  SELECT t.post_id, l.label, CAST(sum(CAST(t.tf * i.idf * l.loglik AS DECIMAL(28, 18))) AS DOUBLE) AS s
   FROM cat_tf t JOIN corpus_idf i USING (term) JOIN loglik l USING (term) GROUP BY 1, 2
 ),
 cat_scores AS (

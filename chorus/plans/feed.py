@@ -78,7 +78,7 @@ def trending_hashtags(spark: SparkSession, root: str, k: int = 5,
     ranking; the result is the current published ranking of every window.
     """
     posts = read_table_stream(spark, root, "feed_posts")
-    out_dir = work_dir(spark, "trending_hashtags", root)
+    out_dir = work_dir(spark, "trending_hashtags", root, k)
     return st.run_trending(spark, posts, out_dir, k=k, trigger_interval=trigger_interval)
 
 
@@ -89,7 +89,7 @@ def windowed_tag_counts_stream(spark: SparkSession, root: str, trigger_interval:
     both up to date.
     """
     posts = read_table_stream(spark, root, "feed_posts")
-    out_dir = work_dir(spark, "trending_hashtags", root)
+    out_dir = work_dir(spark, "trending_hashtags", root, 5)
     st.run_trending(spark, posts, out_dir, trigger_interval=trigger_interval)
     return st.current_counts(spark, out_dir)
 
@@ -102,7 +102,7 @@ def ranking_messages(spark: SparkSession, root: str, trigger_interval: str | Non
     Shares its state with ``trending_hashtags``.
     """
     posts = read_table_stream(spark, root, "feed_posts")
-    out_dir = work_dir(spark, "trending_hashtags", root)
+    out_dir = work_dir(spark, "trending_hashtags", root, 5)
     st.run_trending(spark, posts, out_dir, trigger_interval=trigger_interval)
     return st.current_messages(spark, out_dir)
 

@@ -2,7 +2,7 @@
 , mx AS (
   SELECT post_id, max(score) AS m, max(score) FILTER (WHERE label = '#music') AS sm FROM cat_scores GROUP BY 1
 ), prob AS (
-  SELECT s.post_id, round(exp(mx.sm - mx.m) / sum(exp(s.score - mx.m)), 10) AS p
+  SELECT s.post_id, 1 / sum(exp(s.score - mx.sm) ORDER BY s.label) AS p
   FROM cat_scores s JOIN mx USING (post_id) GROUP BY s.post_id, mx.sm, mx.m
 ), lab AS (
   SELECT p, CASE WHEN category = '#music' THEN 1 ELSE 0 END AS y FROM prob JOIN cat_posts USING (post_id)

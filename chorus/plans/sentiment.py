@@ -9,7 +9,7 @@ from chorus.functions import text as tx
 from chorus.operators import posts as po
 from chorus.operators import recommend as rc
 from chorus.operators import sentiment as se
-from chorus.session import work_dir
+from chorus.session import run_dir
 from chorus.sources.tables import read_table
 
 
@@ -57,7 +57,7 @@ def _rank_seen(ratings: DataFrame, user: str, item: str, out: str) -> DataFrame:
 def sentiment_category_recommender(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the categories they posted in, ranked by ALS affinity from sentiment ratings."""
     ratings = sentiment_ratings(spark, root).select("user_id", "item_id", "rating")
-    out = work_dir(spark, "sentiment_category_recommender", root)
+    out = run_dir(spark, "sentiment_category_recommender")
     ranked = _rank_seen(ratings, "user_id", "item_id", f"{out}/scored")
     result = ranked.select("user_id", "rank", F.col("item_id").cast("int").alias("category_id"),
                            tx.category_name("item_id").alias("category"), "score")
@@ -83,7 +83,7 @@ def topic_sentiment_recommender(spark: SparkSession, root: str) -> DataFrame:
     scored = se.document_sentiment(posts.join(topics, "post_id"), words)
     handover = scored.select("post_id", "user_id", "text", F.col("prediction").alias("category"),
                              tx.category_id("prediction").alias("category_id"), "sentiment")
-    out = work_dir(spark, "topic_sentiment_recommender", root)
+    out = run_dir(spark, "topic_sentiment_recommender")
     handover.write.mode("overwrite").parquet(f"{out}/categorized_posts")
     stored = spark.read.parquet(f"{out}/categorized_posts")
     ratings = (stored.filter(F.col("sentiment").isNotNull() & F.col("category_id").isNotNull())

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chorus.operators import text as tx
 from chorus.operators import vision as vi
 from chorus.plans import images as image_jobs
 from chorus.plans.topics import trained_topic_model
 from chorus.session import work_dir
-from chorus.sources.files import stage_done
 from chorus.sources.tables import read_table, read_table_stream
 from chorus.streaming import posts as sp
 from chorus.streaming.images import run_image_classes
@@ -46,11 +44,8 @@ def live_topic_classification(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_image_classes(spark: SparkSession, root: str) -> DataFrame:
     """Each arriving image classified with the saved codebook and image classifier."""
-    model_folder = work_dir(spark, "image_class_model", root)
-    if not stage_done(spark, f"{model_folder}/classifier"):
-        image_jobs.image_class_model(spark, root)
     centres = vi.codebook_array(image_jobs.visual_codebook(spark, root))
-    model = tx.NaiveBayesModel.from_weights(spark.read.parquet(f"{model_folder}/classifier"))
+    model = image_jobs.image_classifier(spark, root)
     images = read_table_stream(spark, root, "image_files")
     return run_image_classes(spark, images, read_table(spark, root, "image_descriptors"), centres, model,
                              work_dir(spark, "stream_image_classes", root))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from chorus.operators import metrics as mt
 from chorus.operators import posts as po
 from chorus.operators import text as tx
-from chorus.session import work_dir
-from chorus.sources.files import materialize
+from chorus.session import run_dir, work_dir
+from chorus.sources.files import input_version, materialize
 from chorus.sources.tables import read_table
 
 
@@ -41,7 +41,7 @@ def l2_normalized_tfidf(spark: SparkSession, root: str) -> DataFrame:
 def label_index(spark: SparkSession, root: str) -> DataFrame:
     """Dense numeric ids for the training labels, alphabetical from zero."""
     return tx.index_labels(read_table(spark, root, "topic_corpus"),
-                           stage_path=f"{work_dir(spark, 'label_index', root)}/sorted")
+                           stage_path=f"{run_dir(spark, 'label_index')}/sorted")
 
 
 @dataclass
@@ -77,9 +77,9 @@ def trained_topic_model(spark: SparkSession, root: str) -> TopicModel:
     Three stage tables live in the model folder: term frequencies, document
     frequencies and the model weights.  Each stage is built from the stored
     one before it, so the corpus is tokenized once, and a later job (or a
-    rerun) reads the stored model instead of refitting.
+    rerun) reads the stored model instead of refitting until the input changes.
     """
-    folder = f"{work_dir(spark, 'topic_model', root)}"
+    folder = work_dir(spark, "topic_model", root, input_version(spark, root, "topic_corpus", "word_lists"))
     docs = read_table(spark, root, "topic_corpus")
     words = read_table(spark, root, "word_lists")
     tf = materialize(spark, f"{folder}/term_frequencies",
@@ -153,7 +153,6 @@ def music_vs_rest_auc(spark: SparkSession, root: str, positive: str = "#music")
     scores = model.scores(posts, read_table(spark, root, "word_lists"), "post_id")
     prob = tx.posterior(scores, positive, "post_id")
     scored = (prob.join(posts.select("post_id", "category"), "post_id")
-              # Scores are rounded so that equal posts tie however their sums were ordered.
-              .select(F.round("probability", 10).alias("score"),
+              .select(F.col("probability").alias("score"),
                       (F.col("category") == positive).alias("positive")))
     return mt.binary_auc(scored)

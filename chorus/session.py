@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,15 +51,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input.
+def work_dir(spark: SparkSession, job: str, source: str, *parameters: object) -> str:
+    """A stable folder for one job over one input with these parameters.
 
-    The folder depends only on the job name and the input location, so a rerun
-    or a restart after a failure finds its own checkpoints and stage outputs.
+    A rerun or a restart after a failure finds its own checkpoints and stage
+    outputs there.
     """
     location = source if "://" in source else os.path.abspath(source)
-    digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/chorus/{job}/{digest}"
+    key = "\n".join([location.rstrip("/"), *map(str, parameters)])
+    return f"{shared_root(spark)}/chorus/{job}/{hashlib.sha1(key.encode()).hexdigest()[:12]}"
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job: what it returns stays readable whatever runs later."""
+    return f"{shared_root(spark)}/chorus/{job}/run-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

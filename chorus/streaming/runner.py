@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -28,6 +31,13 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root)
 
 
+def _drain(query: StreamingQuery) -> None:
+    try:
+        query.processAllAvailable()
+    except StreamingQueryException:
+        pass  # run_stream raises it from the query itself
+
+
 def run_stream(
     df: DataFrame,
     checkpoint: str,
@@ -64,7 +74,10 @@ def run_stream(
     query = writer.start()
     try:
         if trigger_interval:
-            query.processAllAvailable()
+            # On a live feed the input may never be drained, so the wait has its own end.
+            drained = Thread(target=_drain, args=(query,), daemon=True)
+            drained.start()
+            drained.join(timeout_sec)
         else:
             query.awaitTermination(timeout_sec)
     finally:

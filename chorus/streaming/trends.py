@@ -21,10 +21,6 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 
-# Beyond this many touched hours (720 windows each) a batch reads all of its
-# history and joins the touched windows without broadcasting them.
-MAX_HOURS = 240
-
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("message", T.StringType()),
@@ -139,14 +135,9 @@ def run_trending(
         touched = (read_batches(spark, deltas_dir, DELTA_SCHEMA)
                    .filter(F.col("batch_id") == batch_id)
                    .select("hour_slot", "window_start", "window_end").distinct())
-        # The touched windows are bounded by the batch's time span: their hours
-        # become a partition filter, so only those hours of history are read.
-        hours = [r.hour_slot for r in touched.select("hour_slot").distinct().limit(MAX_HOURS + 1).collect()]
+        # The history is split by hour, so Spark prunes it to the touched hours at run time.
         history = delta_history(spark, deltas_dir, batch_id)
         windows = touched.select("hour_slot", "window_start")
-        if len(hours) <= MAX_HOURS:
-            history = history.filter(F.col("hour_slot").isin(hours))
-            windows = F.broadcast(windows)
         history = history.join(windows, ["hour_slot", "window_start"], "left_semi")
         current = (history.groupBy("window_start", "window_end", "tag")
                    .agg(F.sum("dn").alias("n")).filter(F.col("n") > 0))
