@@ -9,30 +9,31 @@ from pyspark.sql import functions as F
 
 from chorus.functions import text as tx
 
+#: What decides between deliveries that landed together with equal counts, in every batch and stream job.
+TIE_COLUMNS = ("text", "lang", "user_id")
+
+
 def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per post_id: the latest-ingested delivery.
 
     Among deliveries with the same ``ingested_at`` the larger ``retweet_count``
-    wins and NULL counts lowest; any remaining tie goes to the largest kept
-    row (columns compared in order, NULL lowest), so the result never depends
-    on arrival order and the scan reads only the kept columns.  This is one aggregation keyed by post_id with
-    a partial (map-side) step, so a post redelivered many times is combined
-    before the shuffle; ``columns`` limits what travels through it.
+    wins and NULL counts lowest; a tie goes to the larger ``TIE_COLUMNS``, and
+    deliveries equal in those too to the larger kept row.  So the result never
+    depends on arrival order, and jobs that keep different columns take the same
+    text.  This is one aggregation keyed by post_id with a partial (map-side)
+    step, so a post redelivered many times is combined before the shuffle;
+    ``columns`` limits what travels through it.
     """
-    keep = list(columns) if columns else posts.columns
-    if "post_id" not in keep:
-        keep = ["post_id", *keep]
-    # Remaining ties are decided by the kept columns alone, so a job reads only
-    # them, and the kept row itself is the last sort key: nothing travels twice.
-    rest = [c for c in keep if c != "post_id"]
+    keep = [c for c in (columns or posts.columns) if c != "post_id"]
     order = F.struct(
         F.col("ingested_at").alias("o1"),
         F.col("retweet_count").isNotNull().alias("o2"),
         F.col("retweet_count").alias("o3"),
-        F.struct(*[F.col(c) for c in rest] or [F.lit(0).alias("_none")]).alias("row"),
+        F.struct(*TIE_COLUMNS).alias("tie"),
+        F.struct(*[F.col(c) for c in keep if c not in TIE_COLUMNS] or [F.lit(0).alias("_none")]).alias("row"),
     )
     rows = posts.groupBy("post_id").agg(F.max(order).alias("_m"))
-    return rows.select("post_id", *[F.col(f"_m.row.{c}").alias(c) for c in rest])
+    return rows.select("post_id", *[F.col(f"_m.{'tie' if c in TIE_COLUMNS else 'row'}.{c}").alias(c) for c in keep])
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chorus.operators.posts import latest_posts
+from chorus.operators.posts import TIE_COLUMNS, latest_posts
 from chorus.sources.tables import FEED_POSTS
-from chorus.streaming.runner import snapshot_before, write_batch
+from chorus.streaming.runner import snapshot_before, start_batches, write_batch
 
 POST_COLUMNS = FEED_POSTS.fieldNames()
 # A ledger row is a delivery plus the delivery of the same post it replaced.
@@ -43,14 +43,14 @@ def _order_key(prefix: str = "") -> F.Column:
         F.col(f"{prefix}ingested_at"),
         F.col(f"{prefix}retweet_count").isNotNull(),
         F.col(f"{prefix}retweet_count"),
-        F.struct(*[F.col(f"{prefix}{c}") for c in POST_COLUMNS]),
+        F.struct(*[F.col(f"{prefix}{c}") for c in (*TIE_COLUMNS, *POST_COLUMNS)]),
     )
 
 
 def init_ledger(spark: SparkSession, ledger_dir: str) -> None:
     """Create the ledger with an empty first folder so that it can always be read."""
     empty = spark.createDataFrame([], LEDGER_SCHEMA).drop("batch_id")
-    write_batch(empty, ledger_dir, -1, partition_by=["bucket"])
+    start_batches(empty, ledger_dir, partition_by=["bucket"])
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str, before_batch: int | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chorus.functions import text as tx
 from chorus.operators import posts as po
 from chorus.operators import sentiment as se
+from chorus.session import run_dir
 from chorus.sources.files import path_exists
 from chorus.streaming.ledger import current_posts, init_ledger, merge_batch, snapshot_ledger
 from chorus.streaming.runner import latest_batch_rows, read_batches, run_stream, write_batch
@@ -49,9 +50,9 @@ def run_post_job(spark: SparkSession, posts: DataFrame, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = merge_batch(spark, ledger_dir, batch, batch_id)
         write_batch(_with_markers(derive(changed), changed), output_dir, batch_id)
+        snapshot_ledger(spark, ledger_dir, snapshot_every)
 
     run_stream(posts, f"{out_dir}/_checkpoint", handle, trigger_interval=trigger_interval)
-    snapshot_ledger(spark, ledger_dir, snapshot_every)
     if not _has_batches(spark, output_dir):
         empty = derive(spark.createDataFrame([], posts.schema))
         return empty
@@ -97,7 +98,7 @@ def land_posts(spark: SparkSession, posts: DataFrame, out_dir: str,
 
     Each micro-batch lands in its own ledger folder, merged against earlier
     deliveries by post_id; when the available input is drained the target
-    table is rewritten from the ledger.  Rerunning over the same input, or
+    table is written anew from the ledger.  Rerunning over the same input, or
     restarting after a stop, gives the same target.
     """
     ledger_dir = f"{out_dir}/ledger"
@@ -105,8 +106,9 @@ def land_posts(spark: SparkSession, posts: DataFrame, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, ledger_dir, batch, batch_id)
+        snapshot_ledger(spark, ledger_dir, snapshot_every)
 
     run_stream(posts, f"{out_dir}/_checkpoint", handle, trigger_interval=trigger_interval)
-    snapshot_ledger(spark, ledger_dir, snapshot_every)
-    current_posts(spark, ledger_dir).write.mode("overwrite").parquet(f"{out_dir}/target")
-    return spark.read.parquet(f"{out_dir}/target")
+    target = f"{run_dir(spark, 'land_posts')}/target"
+    current_posts(spark, ledger_dir).write.parquet(target)
+    return spark.read.parquet(target)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chorus.sources.files import stage_done
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -23,6 +25,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.parquet(batch_folder(root, batch_id))
 
 
+def start_batches(empty: DataFrame, root: str, partition_by: list[str] | None = None) -> None:
+    """Create the table of micro-batches with an empty first folder, unless it is there from an earlier run."""
+    if not stage_done(empty.sparkSession, batch_folder(root, -1)):
+        write_batch(empty, root, -1, partition_by)
+
+
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """All micro-batch folders under ``root`` as one table with a batch_id column."""
     reader = spark.read

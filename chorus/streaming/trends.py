@@ -9,7 +9,14 @@ from pyspark.sql import types as T
 from chorus.operators import posts as po
 from chorus.operators import trends as tr
 from chorus.streaming.ledger import init_ledger, merge_batch, snapshot_ledger
-from chorus.streaming.runner import latest_batch_rows, read_batches, run_stream, snapshot_before, write_batch
+from chorus.streaming.runner import (
+    latest_batch_rows,
+    read_batches,
+    run_stream,
+    snapshot_before,
+    start_batches,
+    write_batch,
+)
 
 DELTA_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -122,10 +129,9 @@ def run_trending(
     rankings_dir = f"{out_dir}/rankings"
     outbox_dir = f"{out_dir}/outbox"
     init_ledger(spark, ledger_dir)
-    write_batch(spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id"), deltas_dir, -1,
-                partition_by=["hour_slot"])
-    write_batch(spark.createDataFrame([], RANKING_SCHEMA).drop("batch_id"), rankings_dir, -1)
-    write_batch(spark.createDataFrame([], MESSAGE_SCHEMA).drop("batch_id"), outbox_dir, -1)
+    start_batches(spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id"), deltas_dir, partition_by=["hour_slot"])
+    start_batches(spark.createDataFrame([], RANKING_SCHEMA).drop("batch_id"), rankings_dir)
+    start_batches(spark.createDataFrame([], MESSAGE_SCHEMA).drop("batch_id"), outbox_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = merge_batch(spark, ledger_dir, batch, batch_id)
@@ -154,10 +160,10 @@ def run_trending(
         withdrawn = (published.filter(F.col("rank").isNull())
                      .select("window_start", F.lit(None).cast("string").alias("message")))
         write_batch(messages.unionByName(withdrawn), outbox_dir, batch_id)
+        snapshot_ledger(spark, ledger_dir, snapshot_every)
+        snapshot_deltas(spark, deltas_dir, snapshot_every)
 
     run_stream(posts, f"{out_dir}/_checkpoint", publish, trigger_interval=trigger_interval)
-    snapshot_ledger(spark, ledger_dir, snapshot_every)
-    snapshot_deltas(spark, deltas_dir, snapshot_every)
     return current_rankings(spark, rankings_dir)
 
 
