@@ -117,6 +117,17 @@ def classify_feed_posts(spark: SparkSession, root: str) -> DataFrame:
         "prediction", "label")
 
 
+def author_topic_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per author, the number and share of their English posts in each topic."""
+    posts = po.filter_language(po.latest_posts(read_table(spark, root, "feed_posts"), ["post_id", "user_id", "lang", "text"]))
+    model = trained_topic_model(spark, root)
+    topics = model.predict(posts.select("post_id", "text"), read_table(spark, root, "word_lists"), "post_id")
+    counts = (posts.select("post_id", "user_id").join(topics, "post_id")
+              .groupBy("user_id", F.col("prediction").alias("topic")).agg(F.count(F.lit(1)).alias("n_posts")))
+    totals = counts.groupBy("user_id").agg(F.sum("n_posts").alias("_all"))
+    return counts.join(totals, "user_id").select("user_id", "topic", "n_posts", (F.col("n_posts") / F.col("_all")).alias("share"))
+
+
 def _scored_categorized(spark: SparkSession, root: str) -> tuple[DataFrame, TopicModel]:
     model = trained_topic_model(spark, root)
     posts = (read_table(spark, root, "categorized_posts").dropDuplicates(["post_id"])

@@ -102,6 +102,13 @@ FEATURE_ROWS = T.StructType([
     T.StructField("outcome", T.StringType()),
 ])
 
+EXPORT_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
 SCHEMAS = {
     "feed_posts": FEED_POSTS,
     "track_catalog": TRACK_CATALOG,
@@ -115,6 +122,7 @@ SCHEMAS = {
     "image_descriptors": IMAGE_DESCRIPTORS,
     "matrix_entries": MATRIX_ENTRIES,
     "feature_rows": FEATURE_ROWS,
+    "export_lines": EXPORT_LINES,
 }
 
 

@@ -16,6 +16,7 @@ JOBS = [
     ("split_sizes", ratings.split_sizes),
     ("unrated_candidates", ratings.unrated_candidates),
     ("genre_top_tracks", ratings.genre_top_tracks),
+    ("tracks_liked_together", ratings.tracks_liked_together),
 ]
 
 

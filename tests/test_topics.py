@@ -17,6 +17,7 @@ JOBS = [
     ("label_index", topics.label_index),
     ("train_topic_classifier", topics.train_topic_classifier),
     ("classify_feed_posts", topics.classify_feed_posts),
+    ("author_topic_profile", topics.author_topic_profile),
     ("topic_confusion_matrix", topics.topic_confusion_matrix),
     ("topic_accuracy", topics.topic_accuracy),
     ("topic_class_rates", topics.topic_class_rates),
