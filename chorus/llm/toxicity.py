@@ -154,7 +154,8 @@ def fit_toxic_words(
     log_odds = np.log(in_toxic / in_other)
     sure = log_odds > SURE * np.sqrt(1 / (toxic + prior) + 1 / (other + prior))
     # Chance per word of clean text: documents with the word, over the words of a document.
-    chances = (other[sure] + PRIOR_EACH) / (other_docs + 1) / (words / texts)
+    # Three more documents are the usual upper bound for a word that was not seen at all.
+    chances = (other[sure] + 3) / (other_docs + 3) / (words / texts)
     chances /= max(1.0, 2 * chances.sum())
     return ToxicWords(hashes[sure], log_odds[sure], _decay(chances, log_odds[sure], GAP))
 
@@ -170,17 +171,20 @@ def toxic_passages(model: ToxicWords, text: Column) -> Column:
     @F.arrow_udf(_PASSAGES)
     def scan(texts: pa.Array) -> pa.Array:
         lengths = np.zeros(len(texts), np.int64)
-        places: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        places: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for row, table in hashed_stems(texts, _LETTERS, STEMS):
             if table.shape[1]:
                 weights = model.of(table)
                 at = np.flatnonzero(weights)
                 if len(at):
-                    places.setdefault(row, []).append((at + lengths[row], weights[at]))
+                    places.setdefault(row, []).append((at + lengths[row], weights[at], table[0][at]))
                 lengths[row] += table.shape[1]
         found = [{"score": 0.0, "passages": []} for _ in range(len(texts))]
         for row, parts in places.items():
-            runs = maximal_runs(np.concatenate([p for p, _ in parts]), np.concatenate([w for _, w in parts]))
+            at, weights, words = (np.concatenate(column) for column in zip(*parts))
+            # As in the counts that the weights come from, a word tells something once per text.
+            once = np.sort(np.unique(words, return_index=True)[1])
+            runs = maximal_runs(at[once], weights[once])
             # How far each run exceeds the highest score that chance is expected to reach in this length.
             beyond = [model.decay * score - np.log(lengths[row]) for _, _, score in runs]
             standing_out = [r for r, b in zip(runs, beyond) if b > 0]
