@@ -2,13 +2,15 @@
 
 Words and their beginnings get log-odds between toxic and other labelled
 documents, with a Dirichlet prior from counts over all documents.  A linear
-scan finds every maximal run of positive score.  Extreme-value theory says how
+scan finds every maximal run of positive score, in which close repeats of a word
+count less and less.  Extreme-value theory says how
 often clean text of the same length reaches such a score by chance, and that
 gives the document's score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,6 +75,38 @@ def maximal_runs(places: np.ndarray, scores: np.ndarray, gap: float = GAP) -> li
     return [(first, last, high - low) for first, last, low, high in runs]
 
 
+def damped(places: np.ndarray, words: np.ndarray, weights: np.ndarray, gap: float = GAP) -> tuple[np.ndarray, np.ndarray]:
+    """The weights with close repeats counting less, and how many unspent earlier uses each word has.
+
+    A use is spent once the words after it have cost as much as it scored.  Every
+    unspent use of the same word halves the weight, so close repeats at most double
+    it, and a passage further on scores in full, whatever came before it.
+    """
+    order = np.lexsort((places, words))
+    spans = weights[order] / gap
+    groups = np.cumsum(np.append(False, np.diff(words[order]) != 0))
+    keys = groups * float(places.max() + spans.max() + 2) + places[order]
+    unspent = np.empty(len(words), np.int64)
+    unspent[order] = np.arange(len(words)) - np.searchsorted(keys, keys - spans, side="right")
+    return weights * 0.5**unspent, unspent
+
+
+def _scored_words(model: ToxicWords, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, words of the text, places, damped weights, unspent earlier uses) of every text with evidence."""
+    lengths = np.zeros(len(texts), np.int64)
+    places: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+    for row, table in hashed_stems(texts, _LETTERS, STEMS):
+        if table.shape[1]:
+            weights = model.of(table)
+            at = np.flatnonzero(weights)
+            if len(at):
+                places.setdefault(row, []).append((at + lengths[row], table[0][at], weights[at]))
+            lengths[row] += table.shape[1]
+    for row, parts in places.items():
+        at, words, weights = (np.concatenate(column) for column in zip(*parts))
+        yield row, int(lengths[row]), at, *damped(at, words, weights)
+
+
 def _document_counts(batches):
     """(hash, toxic, documents): in how many texts of a batch a word or beginning occurs."""
     for batch in batches:
@@ -111,12 +145,28 @@ def _corpus_counts(wanted: np.ndarray):
     return run
 
 
-def _decay(chances: np.ndarray, weights: np.ndarray, gap: float) -> float:
-    """The rate at which chance scores thin out: where the mean of exp(rate * score) is 1."""
+def _repeats(model: ToxicWords):
+    """How many uses of telling words have no unspent earlier use, and how many have one."""
+
+    def run(batches):
+        for batch in batches:
+            for *_, unspent in _scored_words(model, batch.column(0)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int((unspent == k).sum())], pa.int64()) for k in (0, 1)], names=["once", "again"])
+
+    return run
+
+
+def _decay(chances: np.ndarray, weights: np.ndarray, gap: float, repeated: float) -> float:
+    """The rate at which chance scores thin out: where the mean of exp(rate * score) is 1.
+
+    A share ``repeated`` of the words is used again close by, which at most doubles their score.
+    """
     low, high = 1e-3, 50.0
     for _ in range(60):
         middle = (low + high) / 2
-        mean = (chances * np.exp(np.minimum(middle * weights, 700))).sum() + (1 - chances.sum()) * np.exp(-middle * gap)
+        once, again = (np.exp(np.minimum(middle * n * weights, 700)) for n in (1, 2))
+        mean = (chances * ((1 - repeated) * once + repeated * again)).sum() + (1 - chances.sum()) * np.exp(-middle * gap)
         low, high = (middle, high) if mean < 1 else (low, middle)
     return low
 
@@ -157,7 +207,11 @@ def fit_toxic_words(
     # Three more documents are the usual upper bound for a word that was not seen at all.
     chances = (other[sure] + 3) / (other_docs + 3) / (words / texts)
     chances /= max(1.0, 2 * chances.sum())
-    return ToxicWords(hashes[sure], log_odds[sure], _decay(chances, log_odds[sure], GAP))
+    model = ToxicWords(hashes[sure], log_odds[sure], 1.0)
+    uses = rows.where("label = 0").select("text").mapInArrow(_repeats(model), "once long, again long").agg(
+        F.coalesce(F.sum("once"), F.lit(0)).alias("once"), F.coalesce(F.sum("again"), F.lit(0)).alias("again")).first()
+    model.decay = _decay(chances, model.weights, GAP, min(1.0, (uses.again + 0.5) / (uses.once + 1)))
+    return model
 
 
 _PASSAGES = "struct<score:double,passages:array<struct<first_word:long,last_word:long,score:double>>>"
@@ -170,23 +224,11 @@ def toxic_passages(model: ToxicWords, text: Column) -> Column:
 
     @F.arrow_udf(_PASSAGES)
     def scan(texts: pa.Array) -> pa.Array:
-        lengths = np.zeros(len(texts), np.int64)
-        places: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
-        for row, table in hashed_stems(texts, _LETTERS, STEMS):
-            if table.shape[1]:
-                weights = model.of(table)
-                at = np.flatnonzero(weights)
-                if len(at):
-                    places.setdefault(row, []).append((at + lengths[row], weights[at], table[0][at]))
-                lengths[row] += table.shape[1]
         found = [{"score": 0.0, "passages": []} for _ in range(len(texts))]
-        for row, parts in places.items():
-            at, weights, words = (np.concatenate(column) for column in zip(*parts))
-            # As in the counts that the weights come from, a word tells something once per text.
-            once = np.sort(np.unique(words, return_index=True)[1])
-            runs = maximal_runs(at[once], weights[once])
+        for row, length, places, weights, _ in _scored_words(model, texts):
+            runs = maximal_runs(places, weights)
             # How far each run exceeds the highest score that chance is expected to reach in this length.
-            beyond = [model.decay * score - np.log(lengths[row]) for _, _, score in runs]
+            beyond = [model.decay * score - np.log(length) for _, _, score in runs]
             standing_out = [r for r, b in zip(runs, beyond) if b > 0]
             evidence = sum(b for b in beyond if b > 0) or max(beyond)
             found[row] = {"score": float(np.exp(-np.exp(-max(evidence, -6.0)))),
