@@ -160,17 +160,21 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
 def wrapped_secrets(text: str) -> set[tuple[int, int, int]]:
     """(start, kind, end) in ``text`` of the secrets inside its encoded parts, however deeply nested."""
     found: set[tuple[int, int, int]] = set()
-    seen = {hashlib.sha256(text.encode("utf-8", "replace")).digest()}
+    seen: set[tuple[bytes, int, int]] = set()
     open_layers = [_unwrapped(Layer(text, range(len(text)), range(1, len(text) + 1)))]
     while open_layers:
         layer = next(open_layers[-1], None)
         if layer is None:
             open_layers.pop()
             continue
-        digest = hashlib.sha256(layer.text.encode("utf-8", "replace")).digest()
-        if digest in seen:
+        if not layer.text:
             continue
-        seen.add(digest)
+        # The same text from another place has secrets of its own.  Padding, which may itself
+        # be encoded, moves the end of the last character but not where it starts.
+        key = hashlib.sha256(layer.text.encode("utf-8", "replace")).digest(), layer.starts[0], layer.starts[-1]
+        if key in seen:
+            continue
+        seen.add(key)
         found.update((layer.starts[start], kind, layer.ends[end - 1]) for start, kind, end in plain_secrets(layer.text))
         open_layers.append(_unwrapped(layer))
     return found
