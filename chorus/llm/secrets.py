@@ -34,6 +34,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x([0-9A-Fa-f]{2})|&#([0-9]{1,7});|&#[xX]([0-9A-Fa-f]{1,6});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t>]*([A-Za-z0-9+/_-]+={0,2})")
 _BINARY = re.compile(r"[\x00-\x08\x0e-\x1f\x7f�]")
 
 #: Compressed data is unpacked in pieces of about this many bytes.
@@ -42,11 +43,15 @@ PIECE = 1 << 20
 
 @dataclass
 class Layer:
-    """A text and, for each of its characters, where its origin begins and ends in the original text."""
+    """A text and, for each of its characters, where its origin begins and ends in the original text.
+
+    ``line``: it comes from lines of an encoded part that may go on in the next one.
+    """
 
     text: str
     starts: Sequence[int]
     ends: Sequence[int]
+    line: bool = False
 
 
 def plain_secrets(text: str) -> Iterator[tuple[int, int, int]]:
@@ -123,30 +128,57 @@ def _unpacked(data: bytes) -> Iterator[str]:
         return
 
 
+def _lines(text: str, first: re.Match) -> list[tuple[int, int]]:
+    """Where the lines of a base64 part are that begins with ``first``: equally long, but for a shorter last one."""
+    spans, width = [first.span()], len(first[0])
+    while not text.endswith("=", *spans[-1]) and (m := _NEXT_LINE.match(text, spans[-1][1])) and len(m[1]) <= width:
+        spans.append(m.span(1))
+        if len(m[1]) < width:
+            break
+    return spans
+
+
+def _decoded(part: Layer) -> Iterator[Layer]:
+    """What the base64 characters of ``part`` hold: a text, or pieces of a compressed one."""
+    token = part.text.rstrip("=").translate({45: 43, 95: 47})
+    try:
+        data = base64.b64decode(token + "=" * (-len(token) % 4))
+    except (binascii.Error, ValueError):
+        return
+    first, end = part.starts[0], part.ends[-1]
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        text = ""
+    if text and not _BINARY.search(text):
+        starts, ends, at = [], [], 0
+        for char in text:
+            # Three bytes come from four characters.
+            size = len(char.encode())
+            starts.append(part.starts[at * 4 // 3])
+            ends.append(part.ends[-(-(at + size) * 4 // 3) - 1])
+            at += size
+        yield Layer(text, starts, [*ends[:-1], end], part.line)
+    else:
+        for piece in _unpacked(data):
+            yield Layer(piece, [first] * len(piece), [end] * len(piece), part.line)
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
+    lines_end = 0
     for m in _BASE64.finditer(layer.text):
-        token = m[0].rstrip("=").translate({45: 43, 95: 47})
-        try:
-            data = base64.b64decode(token + "=" * (-len(token) % 4))
-        except (binascii.Error, ValueError):
-            continue
-        first, end = layer.starts[m.start()], layer.ends[m.end() - 1]
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            text = ""
-        if text and not _BINARY.search(text):
-            starts, ends, at = [], [], 0
-            for char in text:
-                # Three bytes come from four characters.
-                size = len(char.encode())
-                starts.append(layer.starts[m.start() + at * 4 // 3])
-                ends.append(layer.ends[m.start() + -(-(at + size) * 4 // 3) - 1])
-                at += size
-            yield Layer(text, starts, [*ends[:-1], end])
-        else:
-            for piece in _unpacked(data):
-                yield Layer(piece, [first] * len(piece), [end] * len(piece))
+        if m.start() >= lines_end:
+            lines = _lines(layer.text, m)
+            lines_end = lines[-1][1] if len(lines) > 1 else 0
+            # A shorter last line may also be the first word after the encoded part.
+            shorter = lines[-1][1] - lines[-1][0] < len(m[0])
+            for spans in (lines, lines[:-1]) if shorter else (lines,):
+                if len(spans) > 1:
+                    yield from _decoded(Layer(
+                        "".join(layer.text[a:b] for a, b in spans), [x for a, b in spans for x in layer.starts[a:b]],
+                        [x for a, b in spans for x in layer.ends[a:b]], len(spans) < len(lines)))
+        # Lines can also be encoded each by itself.
+        yield from _decoded(Layer(m[0], layer.starts[m.start() : m.end()], layer.ends[m.start() : m.end()], m.start() < lines_end))
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -160,10 +192,12 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
 def wrapped_secrets(text: str) -> set[tuple[int, int, int]]:
     """(start, kind, end) in ``text`` of the secrets inside its encoded parts, however deeply nested."""
     found: set[tuple[int, int, int]] = set()
+    in_lines: set[tuple[int, int, int]] = set()
     seen: set[tuple[bytes, int, int]] = set()
-    open_layers = [_unwrapped(Layer(text, range(len(text)), range(1, len(text) + 1)))]
+    open_layers = [(_unwrapped(Layer(text, range(len(text)), range(1, len(text) + 1))), False)]
     while open_layers:
-        layer = next(open_layers[-1], None)
+        layers, in_line = open_layers[-1]
+        layer = next(layers, None)
         if layer is None:
             open_layers.pop()
             continue
@@ -175,9 +209,15 @@ def wrapped_secrets(text: str) -> set[tuple[int, int, int]]:
         if key in seen:
             continue
         seen.add(key)
-        found.update((layer.starts[start], kind, layer.ends[end - 1]) for start, kind, end in plain_secrets(layer.text))
-        open_layers.append(_unwrapped(layer))
-    return found
+        in_line = in_line or layer.line
+        (in_lines if in_line else found).update(
+            (layer.starts[start], kind, layer.ends[end - 1]) for start, kind, end in plain_secrets(layer.text))
+        open_layers.append((_unwrapped(layer), in_line))
+    # A secret that a line break cuts short is listed once, in full.
+    longest: dict[tuple[int, int], int] = {}
+    for start, kind, end in found | in_lines:
+        longest[start, kind] = max(end, longest.get((start, kind), 0))
+    return found | {(start, kind, end) for start, kind, end in in_lines if end == longest[start, kind]}
 
 
 def _listed(spans) -> str:
