@@ -46,6 +46,8 @@ _MARKUP = re.compile(
     |<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |</?[a-zA-Z!?][^>]*>?""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE)
+#: Class names that tell what an element contains or lacks, not what it is.
+_CONTAINS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
@@ -60,6 +62,27 @@ class Block:
     apart: bool
 
 
+@dataclass
+class Mark:
+    """An element that its name or class sets apart, the one around it, and what it holds."""
+
+    around: int
+    form: bool = False
+    words: int = 0
+    headings: int = 0
+    articles: int = 0
+
+    def wraps_content(self, page: Mark) -> bool:
+        """Whether it stands around the content of the page, as layouts and forms can.
+
+        It then has an article and every main heading, or most words and one of the two.
+        Lists of comments or teasers can hold as many words, but in several articles and without a main heading.
+        """
+        if self.articles and self.headings and self.headings == page.headings:
+            return True
+        return 2 * self.words > page.words and (self.form or self.headings > 0 or self.articles == 1)
+
+
 @dataclass
 class Weights:
     """What a word scores by place, and what a tag costs; unknown ones have fixed values."""
@@ -71,24 +94,44 @@ class Weights:
 def _is_apart(name: str, marks: str, labelled: bool) -> bool:
     if name in APART or name == "header" and not labelled:
         return True
-    # The page as a whole may carry any mark.
+    # The page as a whole may carry any mark, and content has headers of its own.
     return name not in ("html", "body", *CONTENT) and any(
-        word in APART_WORDS for word in re.split(r"[^a-z]+", marks.lower()))
+        word in APART_WORDS and not (labelled and word == "header")
+        for word in re.split(r"[^a-z]+", _CONTAINS.sub(" ", marks.lower())))
 
 
-def blocks(page: str) -> Iterator[Block]:
+def blocks(page: str) -> list[Block]:
     """The blocks of text of a page in order, with character references decoded and white space made single."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, place, labelled, apart
+    marked = [Mark(0)]
+    found = list(_marked_blocks(page, marked))
+    for block, mark in found:
+        marked[mark].words += block.text.count(" ") + 1
+    for mark in reversed(marked[1:]):
+        around = marked[mark.around]
+        around.words += mark.words
+        around.headings += mark.headings
+        around.articles += mark.articles
+    apart = [False]
+    for mark in marked[1:]:
+        apart.append(apart[mark.around] or not mark.wraps_content(marked[0]))
+    for block, mark in found:
+        block.apart = apart[mark]
+    return [block for block, _ in found]
+
+
+def _marked_blocks(page: str, marked: list[Mark]) -> Iterator[tuple[Block, int]]:
+    """Every block with the number of the innermost mark that it stands under, 0 for none; adds to ``marked``."""
+    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # name, place, labelled, mark
     parts: list[str] = []
     tags: list[str] = []
     at = 0
 
-    def block() -> Iterator[Block]:
+    def block() -> Iterator[tuple[Block, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, place, labelled, apart = stack[-1]
-            yield Block(text, place, tags[:], labelled, apart)
+            _, place, labelled, mark = stack[-1]
+            yield Block(text, place, tags[:], labelled, False), mark
             tags.clear()
 
     for m in _MARKUP.finditer(page):
@@ -111,9 +154,17 @@ def blocks(page: str) -> Iterator[Block]:
                 del stack[opened:]
         elif name in UNREAD or name in BLOCKS and name not in ("p", "li", "tr", "td", "th", "dd", "dt", "option"):
             marks = " ".join(a or b or c for a, b, c in _MARKS.findall(m["rest"])) if "=" in m["rest"] else ""
-            _, _, labelled, apart = stack[-1]
+            _, _, labelled, mark = stack[-1]
             labelled = labelled or name in CONTENT
-            stack.append((name, f"{name} {marks}".strip(), labelled, apart or _is_apart(name, marks, labelled)))
+            marked[mark].headings += name == "h1"
+            marked[mark].articles += name == "article"
+            if name == "main":
+                # A page has one main element, whatever stands around it.
+                mark = 0
+            elif _is_apart(name, marks, labelled):
+                marked.append(Mark(mark, name == "form"))
+                mark = len(marked) - 1
+            stack.append((name, f"{name} {marks}".strip(), labelled, mark))
     if not any(x[0] in UNREAD for x in stack[1:]):
         parts.append(page[at:])
     yield from block()
