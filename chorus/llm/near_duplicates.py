@@ -28,6 +28,9 @@ MISS = 5e-4
 
 _RANK = np.uint64(52)
 _STEP = np.uint64(0xD1B54A32D192ED03)
+#: Slots go into bands in this order.  A shingle visits the slots in equal steps, so those it
+#: wins in a short text are evenly spread and could otherwise touch every band.
+_SHUFFLED = np.argsort(mix(np.arange(1, SLOTS + 1, dtype=np.uint64)))
 
 
 def signature(shingles: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -80,7 +83,7 @@ def least_equal(similarity: float, crowded: bool) -> int:
 
 def _bands(slots: np.ndarray, rows: int) -> np.ndarray:
     count = SLOTS // rows
-    table = slots[: count * rows].reshape(count, rows)
+    table = slots[_SHUFFLED[: count * rows]].reshape(count, rows)
     total = np.arange(count, dtype=np.uint64)
     for k in range(rows):
         total = mix(total * _STEP + table[:, k])

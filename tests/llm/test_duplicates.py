@@ -7,7 +7,7 @@ import pytest
 
 from chorus.llm import components as graph
 from chorus.llm.contamination import contained_items
-from chorus.llm.near_duplicates import near_duplicates, signature
+from chorus.llm.near_duplicates import _bands, band_rows, near_duplicates, signature
 from chorus.llm.shared_passages import shared_blocks, without_shared_passages
 
 
@@ -101,3 +101,13 @@ def test_leaks_equal_brute_force(spark):
     to_df = lambda rows, key: spark.createDataFrame([(k, ", ".join(r).title()) for k, r in enumerate(rows)], f"{key} long, text string")
     found = contained_items(to_df(docs, "doc_id"), to_df(items, "item_id")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected and expected
+
+
+def test_short_texts_at_the_threshold_share_a_band():
+    rng = np.random.default_rng(1)
+    rows, missed = band_rows(0.8), 0
+    for _ in range(4000):
+        shingles = rng.integers(0, 2**64, 5, dtype=np.uint64)
+        missed += not (_bands(signature(shingles), rows) == _bands(signature(shingles[:4]), rows)).any()
+    # With a chance of 5e-4 each, 2 are expected.
+    assert missed <= 8
