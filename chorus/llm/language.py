@@ -35,8 +35,7 @@ def _lower_letters() -> np.ndarray:
         for code in range(0x110000):
             letter = chr(code)
             if letter.isalpha():
-                low = letter.lower()
-                found[code] = ord(low) if len(low) == 1 else code
+                found[code] = ord(letter.lower()[0])
         _letters = found
     return _letters
 
