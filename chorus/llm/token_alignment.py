@@ -7,7 +7,7 @@ starts.  Both directions together are all overlaps, and places where tokens of
 both sides end cut the text into groups that mean the same bytes.
 
 How many documents link two token ids is counted over the whole corpus.  Texts
-are handled in slices of a few megabytes: a slice asks for the count of each of
+are handled in slices of about a megabyte: a slice asks for the count of each of
 its id pairs once, so pairs that stand in every document cost one row a slice.
 """
 
@@ -32,10 +32,10 @@ from pyspark.sql import types as T
 from chorus.llm.stage import stored
 
 #: Texts are aligned in slices of about this many bytes; only a longer single text makes a longer slice.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
-#: A task remembers the tokens of about this many words.
-KNOWN_WORDS = 1 << 19
+#: A Python worker remembers the tokens of so many words.
+KNOWN_WORDS = 1 << 17
 
 #: An id pair is one number: the first id times this, plus the second.
 IDS = 1 << 20
@@ -64,7 +64,11 @@ class ByteTokenizer:
             self.bytes[number] = token.encode() if token in added else bytes(letters[letter] for letter in token)
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.model.encode_batch(words, add_special_tokens=False)]
+        ids = []
+        # What the library returns for a word is many times as large as the word.
+        for row in range(0, len(words), 4096):
+            ids += [found.ids for found in self.model.encode_batch_fast(words[row : row + 4096], add_special_tokens=False)]
+        return ids
 
 
 class PieceTokenizer:
@@ -85,8 +89,8 @@ class PieceTokenizer:
 
 
 def _joins_words(tokens: list[bytes]) -> bool:
-    """Whether a token has a space after another character, so that words can't be encoded one by one."""
-    return any(re.search(rb"\S ", token) for token in tokens)
+    """Whether a token has a space after a visible character, so that words can't be encoded one by one."""
+    return any(re.search(r"\S ", token.decode(errors="replace")) for token in tokens)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray, whole: bool) -> np.ndarray:
@@ -104,38 +108,58 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray, whole: bool) -> np.ndarr
 
 
 class Words:
-    """Encodes words with both tokenizers, each new word once, and keeps what it found until it knows ``KNOWN_WORDS``."""
+    """Encodes words with both tokenizers and remembers the tokens of the first ``KNOWN_WORDS``."""
 
     def __init__(self, first: ByteTokenizer, second: PieceTokenizer):
         self.sides = (first, second)
         if max(len(side.bytes) for side in self.sides) > IDS:
             raise ValueError(f"a vocabulary has more than {IDS} tokens")
-        self.sizes = [np.fromiter(map(len, side.bytes), np.int64, len(side.bytes)) for side in self.sides]
-        self._forget()
-
-    def _forget(self) -> None:
+        self.whole = any(_joins_words(side.bytes) for side in self.sides)
+        self.written = [pa.array(side.bytes, pa.large_binary()) for side in self.sides]
+        self.sizes = [pc.binary_length(written).to_numpy() for written in self.written]
         self.places: dict[str, int] = {}
         self.exact = np.empty(0, bool)
         self.ids = [np.empty(0, np.int32) for _ in self.sides]
         self.lengths = [np.empty(0, np.int32) for _ in self.sides]
 
+    def _gives_back(self, k: int, ids: np.ndarray, lengths: np.ndarray, words: list[str]) -> np.ndarray:
+        """Whether the bytes of one side's tokens are those of each word."""
+        text = "".join(words).encode()
+        if len(ids) and self.written[k].take(pa.array(ids)).buffers()[2].to_pybytes() == text:
+            ends = np.append(0, np.cumsum(self.sizes[k][ids]))[np.cumsum(lengths)]
+            if (np.diff(ends, prepend=0) == [len(word.encode()) for word in words]).all():
+                return np.ones(len(words), bool)
+        tokens, ends = self.sides[k].bytes, np.cumsum(lengths).tolist()
+        ids = ids.tolist()
+        return np.array([
+            b"".join([tokens[i] for i in ids[begin:end]]) == word.encode()
+            for begin, end, word in zip([0, *ends], ends, words, strict=False)], bool)
+
     def look_up(self, words: list[str]) -> np.ndarray:
-        """The place of each word, at which ``exact`` says whether both sides' tokens give back its bytes."""
-        if len(self.places) > KNOWN_WORDS:
-            self._forget()
-        new = [word for word in words if word not in self.places]
-        if new:
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+        """The place of each word, at which ``exact`` says whether both sides' tokens give back its bytes.
+
+        Places of words that aren't remembered hold until the next call.
+        """
+        known = len(self.places)
+        self.exact = self.exact[:known]
+        for k, lengths in enumerate(self.lengths):
+            self.lengths[k] = lengths[:known]
+            self.ids[k] = self.ids[k][: int(self.lengths[k].sum())]
+        places = np.fromiter((self.places.get(word, -1) for word in words), np.int64, len(words))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = [words[row] for row in unknown.tolist()]
+            places[unknown] = np.arange(known, known + len(new))
             exact = np.ones(len(new), bool)
             for k, side in enumerate(self.sides):
-                found, tokens = side.encode(new), side.bytes
-                exact &= [b"".join([tokens[i] for i in ids]) == word.encode() for ids, word in zip(found, new, strict=True)]
+                found = side.encode(new)
                 lengths = np.fromiter(map(len, found), np.int32, len(new))
                 ids = np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
-                self.ids[k] = np.append(self.ids[k], ids)
-                self.lengths[k] = np.append(self.lengths[k], lengths)
+                exact &= self._gives_back(k, ids, lengths, new)
+                self.ids[k], self.lengths[k] = np.append(self.ids[k], ids), np.append(self.lengths[k], lengths)
             self.exact = np.append(self.exact, exact)
-        return np.fromiter((self.places[word] for word in words), np.int64, len(words))
+            self.places.update(zip(new[: max(KNOWN_WORDS - known, 0)], range(known, KNOWN_WORDS), strict=False))
+        return places
 
     def tokens(self, side: int, places: np.ndarray, docs: np.ndarray) -> pd.DataFrame:
         """(start, doc, id) of one side's tokens of words that follow each other; ``docs``: the document of each."""
@@ -143,34 +167,45 @@ class Words:
         begins = np.cumsum(lengths, dtype=np.int64) - lengths
         counts = lengths[places]
         shift = begins[places] - (np.cumsum(counts, dtype=np.int64) - counts)
-        ids = self.ids[side][np.arange(int(counts.sum())) + np.repeat(shift, counts)].astype(np.int64)
-        ends = np.cumsum(sizes[ids])
-        return pd.DataFrame({"start": ends - sizes[ids], "doc": np.repeat(docs, counts), "id": ids})
+        ids = self.ids[side][np.arange(int(counts.sum())) + np.repeat(shift, counts)]
+        size = sizes[ids]
+        return pd.DataFrame({"start": np.cumsum(size, dtype=np.int64) - size, "doc": np.repeat(docs, counts), "id": ids}, copy=False)
+
+
+_words: dict[bytes, Words] = {}
+
 
+def _known_words(first: bytes, second: bytes) -> Words:
+    """The words that earlier tasks of this process met, too, as long as the tokenizers stay the same."""
+    key = hashlib.sha256(first + second).digest()
+    if key not in _words:
+        _words.clear()
+        _words[key] = Words(ByteTokenizer(first), PieceTokenizer(second))
+    return _words[key]
 
-def _overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``a`` and ``b`` of all pairs of tokens that share bytes."""
-    a = a[["start", "doc"]].assign(a=np.arange(len(a)))
-    b = b[["start", "doc"]].assign(b=np.arange(len(b)))
-    from_a = pd.merge_asof(a, b, on="start", by="doc")
-    from_b = pd.merge_asof(b, a, on="start", by="doc")
-    # Tokens that start together are found from either side and count once.
-    later = from_b["start"].to_numpy() != a["start"].to_numpy()[from_b["a"].to_numpy()]
-    return (np.concatenate([from_a["a"], from_b["a"][later]]), np.concatenate([from_a["b"], from_b["b"][later]]))
 
+def _covering(tokens: pd.DataFrame, others: pd.DataFrame) -> np.ndarray:
+    """For each token the row of the other side's token in which it starts."""
+    others = others[["start", "doc"]].assign(row=np.arange(len(others)))
+    return pd.merge_asof(tokens[["start", "doc"]], others, on="start", by="doc")["row"].to_numpy()
 
-def _group_hashes(a: pd.DataFrame, b: pd.DataFrame, a_group: np.ndarray, b_group: np.ndarray, n_docs: int) -> list[str]:
-    """SHA-256 per document of its groups written as ``a1,a2|b1;a3|b2,b3``, and '' without tokens."""
-    size = int(max(a["id"].max(), b["id"].max())) + 1
+
+def _group_hashes(ids: list[np.ndarray], groups: list[np.ndarray], firsts: list[np.ndarray], n_tokens: np.ndarray) -> list[str]:
+    """SHA-256 per document of its groups written as ``a1,a2|b1;a3|b2,b3``, and '' without tokens.
+
+    ``ids`` and ``groups`` are those of both sides' tokens, ``firsts`` the rows
+    at which groups begin, ``n_tokens`` the tokens of both sides per document.
+    """
+    size = int(max(side.max() for side in ids)) + 1
     written = pa.array([f"{number}{mark}" for mark in ",|;" for number in range(size)], pa.large_string())
-    order = np.empty(len(a) + len(b), np.int64)
-    last = np.append(a_group[1:] != a_group[:-1], True)
-    order[np.arange(len(a)) + np.searchsorted(b_group, a_group, "left")] = a["id"].to_numpy() + size * last
-    last = np.append(b_group[1:] != b_group[:-1], True)
-    order[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = b["id"].to_numpy() + 2 * size * last
+    order = np.empty(len(ids[0]) + len(ids[1]), np.int32)
+    # A token is written after its own side's earlier ones and the other side's: of earlier groups for A, of its own too for B.
+    for side, before in ((0, firsts[1]), (1, np.append(firsts[0][1:], len(ids[0])))):
+        marked = ids[side].astype(np.int32)
+        marked[np.append(firsts[side][1:], len(marked)) - 1] += (side + 1) * size
+        order[np.arange(len(marked)) + before[groups[side]]] = marked
     joined = written.take(pa.array(order))
-    offsets = np.frombuffer(joined.buffers()[1], np.int64)
-    ends = offsets[np.cumsum(np.bincount(a["doc"], minlength=n_docs) + np.bincount(b["doc"], minlength=n_docs))]
+    ends = np.frombuffer(joined.buffers()[1], np.int64)[np.cumsum(n_tokens)]
     data, begin, hashes = memoryview(joined.buffers()[2]), 0, []
     for end in ends.tolist():
         hashes.append(hashlib.sha256(data[begin : end - 1]).hexdigest() if end > begin else "")
@@ -178,7 +213,7 @@ def _group_hashes(a: pd.DataFrame, b: pd.DataFrame, a_group: np.ndarray, b_group
     return hashes
 
 
-def _aligned_slice(texts: pa.Array, words: Words, whole: bool) -> dict[str, pa.Array]:
+def _aligned_slice(texts: pa.Array, words: Words) -> dict[str, pa.Array]:
     """Per text its figures and, in ``at`` and ``links``, which of the slice's ``pairs`` it links how often.
 
     ``docs`` says how many of the texts hold each pair.
@@ -188,35 +223,42 @@ def _aligned_slice(texts: pa.Array, words: Words, whole: bool) -> dict[str, pa.A
     spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), filled, pa.scalar("", pa.large_string()))
     offsets = np.frombuffer(spaced.buffers()[1], np.int64)[: n_docs + 1]
     data = spaced.buffers()[2]
-    starts = _word_starts(np.frombuffer(data, np.uint8)[: offsets[-1]], offsets, whole)
-    word_doc = np.searchsorted(offsets, starts, "right") - 1
+    starts = _word_starts(np.frombuffer(data, np.uint8)[: offsets[-1]], offsets, words.whole)
+    word_doc = np.repeat(np.arange(n_docs), np.diff(np.searchsorted(starts, offsets)))
     bounds = pa.py_buffer(np.append(starts, offsets[-1]))
     found = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, data]).dictionary_encode()
-    index, distinct = found.indices.to_numpy(), found.dictionary.to_pylist()
-    places = words.look_up(distinct)[index]
+    places = words.look_up(found.dictionary.to_pylist())[found.indices.to_numpy()]
     kept = pc.binary_length(filled).to_numpy() > 0
     kept[word_doc[~words.exact[places]]] = False
     places, word_doc = places[kept[word_doc]], word_doc[kept[word_doc]]
+
     a, b = (words.tokens(side, places, word_doc) for side in (0, 1))
     if not len(a):
         none = pa.array(np.zeros(n_docs, np.int64))
         empty = pa.ListArray.from_arrays(pa.array(np.zeros(n_docs + 1, np.int32)), pa.array([], pa.int32()))
-        return {"n_a": none, "n_b": none, "n_groups": none, "n_links": none, "groups_sha256": pa.array([""] * n_docs),
-                "at": empty, "links": empty, "pairs": np.empty(0, np.int64), "docs": np.empty(0, np.int64)}
-
-    a_start, b_start = a["start"].to_numpy(), b["start"].to_numpy()
-    # A group starts where tokens of both sides do; its number is that of such places up to it.
-    shared = np.intersect1d(a_start, b_start, assume_unique=True)
-    a_group, b_group = (np.searchsorted(shared, start, "right") for start in (a_start, b_start))
-    a_row, b_row = _overlaps(a, b)
-    doc = a["doc"].to_numpy()
-    keys = doc[a_row] * IDS * IDS + a["id"].to_numpy()[a_row] * IDS + b["id"].to_numpy()[b_row]
+        return {name: none for name in FIGURES} | {
+            "groups_sha256": pa.array([""] * n_docs), "at": empty, "links": empty, "pairs": np.empty(0, np.int64), "docs": np.empty(0, np.int64)}
+
+    b_of_a, a_of_b = _covering(a, b), _covering(b, a)
+    # Where tokens of both sides start, the ones before them ended together: a group begins.
+    begins = [a["start"].to_numpy() == b["start"].to_numpy()[b_of_a], b["start"].to_numpy() == a["start"].to_numpy()[a_of_b]]
+    firsts = [np.flatnonzero(begin) for begin in begins]
+    groups = [np.cumsum(begin) - 1 for begin in begins]
+    # All overlaps; tokens that start together are found from either side and count once.
+    ids, doc = [side["id"].to_numpy() for side in (a, b)], a["doc"].to_numpy()
+    later = ~begins[1]
+    keys = np.concatenate([
+        (doc * IDS + ids[0]) * IDS + ids[1][b_of_a],
+        (doc[a_of_b[later]] * IDS + ids[0][a_of_b[later]]) * IDS + ids[1][later]])
     keys, links = np.unique(keys, return_counts=True)
     pairs, at, docs = np.unique(keys % (IDS * IDS), return_inverse=True, return_counts=True)
-    bounds = pa.array(np.searchsorted(keys // (IDS * IDS), np.arange(n_docs + 1)).astype(np.int32))
-    rows = {"n_a": doc, "n_b": b["doc"], "n_groups": doc[np.searchsorted(a_start, shared)], "n_links": doc[a_row]}
-    return {name: pa.array(np.bincount(docs_of, minlength=n_docs).astype(np.int64)) for name, docs_of in rows.items()} | {
-        "groups_sha256": pa.array(_group_hashes(a, b, a_group, b_group, n_docs)),
+    bounds = np.searchsorted(keys, np.arange(n_docs + 1) * IDS * IDS)
+    n_a, n_b, n_groups = (np.bincount(rows, minlength=n_docs) for rows in (doc, b["doc"].to_numpy(), doc[begins[0]]))
+    bounds = pa.array(bounds.astype(np.int32))
+    return {
+        "n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups),
+        "n_links": pa.array(n_a + np.bincount(b["doc"].to_numpy()[later], minlength=n_docs)),
+        "groups_sha256": pa.array(_group_hashes(ids, groups, firsts, n_a + n_b)),
         "at": pa.ListArray.from_arrays(bounds, pa.array(at.astype(np.int32))),
         "links": pa.ListArray.from_arrays(bounds, pa.array(links.astype(np.int32))),
         "pairs": pairs, "docs": docs,
@@ -268,12 +310,11 @@ def aligned_tokens(
     key = docs.columns[0]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(ByteTokenizer(first), PieceTokenizer(second))
-        whole = any(_joins_words(side.bytes) for side in words.sides)
+        words = _known_words(first, second)
         for batch in batches:
             column = batch.column(1).cast(pa.large_string())
             for row, end in _slices(column):
-                found = _aligned_slice(column.slice(row, end - row), words, whole)
+                found = _aligned_slice(column.slice(row, end - row), words)
                 # The slice's own pairs travel with its first document.
                 per_slice = [pa.array([found[name].tolist()] + [None] * (end - row - 1), pa.list_(pa.int64())) for name in ("pairs", "docs")]
                 yield pa.RecordBatch.from_arrays(
