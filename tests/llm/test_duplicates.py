@@ -111,3 +111,11 @@ def test_short_texts_at_the_threshold_share_a_band():
         missed += not (_bands(signature(shingles), rows) == _bands(signature(shingles[:4]), rows)).any()
     # With a chance of 5e-4 each, 2 are expected.
     assert missed <= 8
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = [(1, "He said: Open sesame! And it did."), (2, "open the sesame"), (3, "他说今天天气很好我们去公园散步吧。"), (4, "今天天气不错"), (5, "yes"), (6, "yes" * 3)]
+    items = [(1, "Open sesame"), (2, "今天天气很好，我们去公园"), (3, "YES."), (4, "..."), (5, "a b c")]
+    frames = [spark.createDataFrame(rows, f"{key} long, text string") for rows, key in ((docs, "doc_id"), (items, "item_id"))]
+    found = contained_items(*frames).select("doc_id", "item_id", "containment").collect()
+    assert sorted(tuple(row) for row in found) == [(1, 1, 1.0), (3, 2, 1.0), (5, 3, 1.0)]
