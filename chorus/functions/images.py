@@ -1,99 +1,16 @@
-"""Per-image helpers used inside Arrow-batched UDFs: PNG decoding and patch descriptors.
-
-Images are decoded from their bytes, whatever the file name says.  PNG is
-decoded here with zlib; other formats are recognised by their signature and
-reported as not decodable by this build.
-"""
+"""Per-image helpers used inside Arrow-batched UDFs: brightness and patch descriptors."""
 
 from __future__ import annotations
 
-import struct
-import zlib
-
 import numpy as np
 
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
-
 
-def decode_png(data: bytes | None) -> np.ndarray | None:
-    """Grayscale pixels (height x width, float64 in 0..255) of a complete PNG, else None.
-
-    Every chunk's CRC is checked and IEND must be present, so a truncated file
-    is rejected rather than half-read.  Bit depth 8 and 16, gray, gray+alpha,
-    RGB and RGBA are read; palette images and interlacing are not.
-    """
-    if not data or not data.startswith(PNG_SIGNATURE):
-        return None
-    pos, idat, header, ended = 8, [], None, False
-    try:
-        while pos + 8 <= len(data):
-            length, kind = struct.unpack(">I4s", data[pos:pos + 8])
-            body = data[pos + 8:pos + 8 + length]
-            crc = data[pos + 8 + length:pos + 12 + length]
-            if len(body) != length or len(crc) != 4:
-                return None
-            if zlib.crc32(kind + body) & 0xFFFFFFFF != struct.unpack(">I", crc)[0]:
-                return None
-            if kind == b"IHDR":
-                header = struct.unpack(">IIBBBBB", body)
-            elif kind == b"IDAT":
-                idat.append(body)
-            elif kind == b"IEND":
-                ended = True
-                break
-            pos += 12 + length
-        if header is None or not ended or not idat:
-            return None
-        width, height, depth, color, _, _, interlace = header
-        if color not in _CHANNELS or depth not in (8, 16) or interlace != 0 or width == 0 or height == 0:
-            return None
-        channels = _CHANNELS[color]
-        bpp = channels * depth // 8
-        stride = width * bpp
-        raw = zlib.decompress(b"".join(idat))
-        if len(raw) != height * (stride + 1):
-            return None
-        rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-        out = np.zeros((height, stride), dtype=np.int32)
-        prev = np.zeros(stride, dtype=np.int32)
-        for y in range(height):
-            kind, line = rows[y, 0], rows[y, 1:].astype(np.int32)
-            cur = np.zeros(stride, dtype=np.int32)
-            if kind == 0:
-                cur = line
-            elif kind == 2:
-                cur = (line + prev) & 0xFF
-            elif kind == 1:
-                # Sub: each byte adds the one bpp to its left, a running sum per channel.
-                cur = (np.cumsum(line.reshape(-1, bpp), axis=0) & 0xFF).reshape(-1).astype(np.int32)
-            elif kind in (3, 4):
-                for x in range(stride):
-                    left = cur[x - bpp] if x >= bpp else 0
-                    if kind == 3:
-                        cur[x] = (line[x] + ((left + prev[x]) >> 1)) & 0xFF
-                    else:
-                        up, corner = prev[x], (prev[x - bpp] if x >= bpp else 0)
-                        p = left + up - corner
-                        pa, pb, pc = abs(p - left), abs(p - up), abs(p - corner)
-                        pred = left if pa <= pb and pa <= pc else (up if pb <= pc else corner)
-                        cur[x] = (line[x] + pred) & 0xFF
-            else:
-                return None
-            out[y] = cur
-            prev = cur
-        if depth == 16:
-            samples = (out[:, 0::2] * 256 + out[:, 1::2]) / 257.0
-        else:
-            samples = out.astype(np.float64)
-        pixels = samples.reshape(height, width, channels)
-        if channels in (3, 4):
-            gray = 0.299 * pixels[..., 0] + 0.587 * pixels[..., 1] + 0.114 * pixels[..., 2]
-        else:
-            gray = pixels[..., 0]
-        return gray
-    except (zlib.error, struct.error, ValueError):
-        return None
+def brightness(pixels: bytes, width: int, height: int, channels: int) -> np.ndarray:
+    """Grayscale values (height x width, 0..255) of pixels stored row by row, blue first where there is colour."""
+    values = np.frombuffer(pixels, np.uint8).reshape(height, width, channels).astype(np.float64)
+    if channels == 1:
+        return values[..., 0]
+    return 0.114 * values[..., 0] + 0.587 * values[..., 1] + 0.299 * values[..., 2]
 
 
 def patch_descriptors(gray: np.ndarray, patch: int = 8, stride: int = 4, cells: int = 2,

@@ -109,6 +109,22 @@ EXPORT_LINES = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
+
+PHOTO_FILES = T.StructType([
+    T.StructField("photo_id", T.LongType()),
+    T.StructField("link", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+FRIEND_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("friend_id", T.LongType()),
+    T.StructField("action", T.StringType()),
+])
+
 SCHEMAS = {
     "feed_posts": FEED_POSTS,
     "track_catalog": TRACK_CATALOG,
@@ -123,6 +139,8 @@ SCHEMAS = {
     "matrix_entries": MATRIX_ENTRIES,
     "feature_rows": FEATURE_ROWS,
     "export_lines": EXPORT_LINES,
+    "photo_files": PHOTO_FILES,
+    "friend_changes": FRIEND_CHANGES,
 }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chorus.operators import text as tx
 from chorus.operators import vision as vi
+from chorus.session import run_dir
 from chorus.streaming.runner import read_batches, run_stream, write_batch
 
 
@@ -24,7 +25,7 @@ def run_image_classes(spark: SparkSession, images: DataFrame, descriptors: DataF
     predictions_dir = f"{out_dir}/predictions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = vi.image_inventory(batch).select("image_id", "decodable")
+        checked = vi.image_inventory(batch, f"{run_dir(spark, 'arrived_pictures')}/pictures").select("image_id", "decodable")
         good = batch.join(checked.filter("decodable"), "image_id").drop("decodable")
         write_batch(good.select("image_id", "label", "path", "content"), received_dir, batch_id,
                     partition_by=["label"])

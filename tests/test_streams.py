@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chorus.plans import result_sql, streams
+from chorus.plans import images, result_sql, streams
 from chorus.sources.tables import read_table, read_table_stream
 from chorus.streaming import posts as sp
 from tests.conftest import assert_same_rows, duck
@@ -69,11 +69,9 @@ def test_entity_pairs_retract_replaced_deliveries(spark, odd, scratch):
 
 def test_image_stream_classifies_decodable_images(spark, odd):
     got = streams.stream_image_classes(spark, odd).toPandas()
-    files = spark.read.parquet(f"{odd}/image_files.parquet").toPandas()
-    from chorus.functions.images import decode_png
-    decodable = {i for i, c in zip(files.image_id, files.content) if decode_png(bytes(c)) is not None}
+    decodable = {row.image_id for row in images.image_inventory(spark, odd).where("decodable").collect()}
     assert set(got.image_id) == decodable and len(got) == len(decodable)
-    assert set(got.predicted) <= set(files.label)
+    assert set(got.predicted) <= {row.label for row in spark.read.parquet(f"{odd}/image_files.parquet").select("label").collect()}
 
 
 def test_posts_landed_as_json_lines(spark, scratch):
