@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chorus.operators import vision as vi
 from chorus.plans import images as image_jobs
 from chorus.plans.topics import trained_topic_model
-from chorus.session import work_dir
+from chorus.session import run_dir, work_dir
 from chorus.sources.tables import read_table, read_table_stream
 from chorus.streaming import posts as sp
 from chorus.streaming.images import run_image_classes
@@ -42,6 +42,20 @@ def live_topic_classification(spark: SparkSession, root: str) -> DataFrame:
     return sp.run_post_job(spark, posts, work_dir(spark, "live_topic_classification", root), derive)
 
 
+def topic_mood_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Number and mean sentiment of English posts per topic in every 30-second window, kept up by a stream.
+
+    The table of windows is written anew when the available input is drained.
+    """
+    model = trained_topic_model(spark, root)
+    posts = read_table_stream(spark, root, "feed_posts")
+    derive = sp.mood_rows(model, read_table(spark, root, "word_lists"))
+    current = sp.run_post_job(spark, posts, work_dir(spark, "topic_mood_stream", root), derive)
+    target = f"{run_dir(spark, 'topic_mood_stream')}/windows"
+    sp.topic_moods(current).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def stream_image_classes(spark: SparkSession, root: str) -> DataFrame:
     """Each arriving image classified with the saved codebook and image classifier."""
     centres = vi.codebook_array(image_jobs.visual_codebook(spark, root))

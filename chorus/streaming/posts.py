@@ -1,8 +1,8 @@
 """Stream jobs over the post feed, each a batch job applied to the posts a micro-batch changed.
 
-Every job merges the micro-batch into the post ledger (see ``ledger``), turns
-the changed posts into output rows, and writes them with one marker row per
-changed post to the batch's own folder.  The current output of a post is
+Every job takes the posts whose current delivery changed (see ``changes``), turns
+them into output rows, and writes these with one marker row per changed post to
+the batch's own folder.  The current output of a post is
 what the last batch that changed it wrote, so a post whose newer delivery no
 longer qualifies (another language, no tags, neutral) loses its old rows.
 """
@@ -19,8 +19,9 @@ from chorus.operators import posts as po
 from chorus.operators import sentiment as se
 from chorus.session import run_dir
 from chorus.sources.files import path_exists
-from chorus.streaming.ledger import current_posts, init_ledger, merge_batch, snapshot_ledger
-from chorus.streaming.runner import latest_batch_rows, read_batches, run_stream, write_batch
+from chorus.sources.tables import FEED_POSTS
+from chorus.streaming.changes import POST_COLUMNS, changed_posts
+from chorus.streaming.runner import batch_folder, latest_batch_rows, read_batches, run_stream, write_batch
 
 MARKER = "_marker"
 
@@ -36,23 +37,22 @@ def _with_markers(rows: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def run_post_job(spark: SparkSession, posts: DataFrame, out_dir: str,
-                 derive: Callable[[DataFrame], DataFrame], trigger_interval: str | None = None,
-                 snapshot_every: int = 10) -> DataFrame:
+                 derive: Callable[[DataFrame], DataFrame], trigger_interval: str | None = None) -> DataFrame:
     """Run ``derive`` (changed posts -> output rows with post_id) over a post stream.
 
     Returns the current output: for each post, the rows of the last batch
     that changed it.
     """
-    ledger_dir = f"{out_dir}/ledger"
+    changes_dir = f"{out_dir}/changes"
     output_dir = f"{out_dir}/output"
-    init_ledger(spark, ledger_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = merge_batch(spark, ledger_dir, batch, batch_id)
+        # Stored first: what is derived from it may read it several times.
+        write_batch(batch.select(*POST_COLUMNS), changes_dir, batch_id)
+        changed = read_batches(spark, batch_folder(changes_dir, batch_id), FEED_POSTS)
         write_batch(_with_markers(derive(changed), changed), output_dir, batch_id)
-        snapshot_ledger(spark, ledger_dir, snapshot_every)
 
-    run_stream(posts, f"{out_dir}/_checkpoint", handle, trigger_interval=trigger_interval)
+    run_stream(changed_posts(posts), f"{out_dir}/_checkpoint", handle, trigger_interval=trigger_interval, skip_empty=False)
     if not _has_batches(spark, output_dir):
         empty = derive(spark.createDataFrame([], posts.schema))
         return empty
@@ -81,6 +81,24 @@ def sentiment_rows(word_lists: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return derive
 
 
+def mood_rows(model, word_lists: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Topic and sentiment class of English, non-blank posts with a sentence, neutral ones too."""
+    def derive(changed: DataFrame) -> DataFrame:
+        english = po.filter_language(changed).filter(F.length(F.trim("text")) > 0).select("post_id", "created_at", "text")
+        scored = se.document_sentiment(english.select("post_id", "text"), word_lists).filter(F.col("sentiment").isNotNull())
+        topics = model.predict(english.select("post_id", "text"), word_lists, "post_id")
+        return (english.drop("text").join(scored.select("post_id", "sentiment"), "post_id")
+                .join(topics.select("post_id", F.col("prediction").alias("topic")), "post_id"))
+    return derive
+
+
+def topic_moods(current: DataFrame, length: str = "30 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Number of posts and their mean sentiment class per window and topic."""
+    return (current.groupBy(F.window("created_at", length, slide).alias("w"), "topic")
+            .agg(F.count(F.lit(1)).alias("n_posts"), F.avg("sentiment").alias("sentiment"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "topic", "n_posts", "sentiment"))
+
+
 def topic_rows(model, word_lists: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """English posts classified by a trained topic model: author, cleaned text, category."""
     def derive(changed: DataFrame) -> DataFrame:
@@ -92,23 +110,14 @@ def topic_rows(model, word_lists: DataFrame) -> Callable[[DataFrame], DataFrame]
     return derive
 
 
-def land_posts(spark: SparkSession, posts: DataFrame, out_dir: str,
-               trigger_interval: str | None = None, snapshot_every: int = 10) -> DataFrame:
+def land_posts(spark: SparkSession, posts: DataFrame, out_dir: str, trigger_interval: str | None = None) -> DataFrame:
     """Upsert a post stream into a target with one current row per post.
 
-    Each micro-batch lands in its own ledger folder, merged against earlier
-    deliveries by post_id; when the available input is drained the target
-    table is written anew from the ledger.  Rerunning over the same input, or
-    restarting after a stop, gives the same target.
+    When the available input is drained, the target table is written anew.
+    Rerunning over the same input, or restarting after a stop, gives the same
+    target.
     """
-    ledger_dir = f"{out_dir}/ledger"
-    init_ledger(spark, ledger_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, ledger_dir, batch, batch_id)
-        snapshot_ledger(spark, ledger_dir, snapshot_every)
-
-    run_stream(posts, f"{out_dir}/_checkpoint", handle, trigger_interval=trigger_interval)
+    current = run_post_job(spark, posts, out_dir, lambda changed: changed, trigger_interval)
     target = f"{run_dir(spark, 'land_posts')}/target"
-    current_posts(spark, ledger_dir).write.parquet(target)
+    current.select(*POST_COLUMNS).write.parquet(target)
     return spark.read.parquet(target)

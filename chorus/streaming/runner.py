@@ -55,6 +55,7 @@ def run_stream(
     timeout_sec: float | None = None,
     skip_empty: bool = True,
     sink_path: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run a stream to the end of the available input and stop.
 
@@ -63,6 +64,10 @@ def run_stream(
     interval it runs micro-batches on that cadence until the input is drained
     (or ``timeout_sec`` passes) and is then stopped.  Either way the
     checkpoint lets the next run resume where this one ended.
+
+    ``state_partitions`` is over how many partitions a stream that keeps state
+    spreads it; two per core of the cluster unless given.  The first run of a
+    checkpoint decides for all later ones.
     """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if on_batch is not None:
@@ -79,7 +84,13 @@ def run_stream(
         writer = writer.trigger(processingTime=trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    spark = df.sparkSession
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions or 2 * spark.sparkContext.defaultParallelism)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
     try:
         if trigger_interval:
             # On a live feed the input may never be drained, so the wait has its own end.
@@ -117,24 +128,3 @@ def publish(df: DataFrame, sink: str, batch_id: int | None = None) -> None:
         write_batch(df, sink, batch_id)
     else:
         df.write.mode("append").parquet(sink)
-
-
-def complete_snapshots(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids N of the finished ``upto=N`` snapshot folders under ``folder``, ascending."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[len("upto="):]))
-    return sorted(found)
-
-
-def snapshot_before(spark: SparkSession, folder: str, batch_id: int | None) -> int | None:
-    """The newest finished snapshot strictly before ``batch_id`` (any, when it is None)."""
-    ids = [s for s in complete_snapshots(spark, folder) if batch_id is None or s < batch_id]
-    return ids[-1] if ids else None

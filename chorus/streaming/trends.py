@@ -6,28 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chorus.operators import posts as po
+from chorus.functions import text as tx
 from chorus.operators import trends as tr
-from chorus.streaming.ledger import init_ledger, merge_batch, snapshot_ledger
+from chorus.streaming.changes import changed_posts
 from chorus.streaming.runner import (
     latest_batch_rows,
     read_batches,
     run_stream,
-    snapshot_before,
     start_batches,
     write_batch,
 )
 
-DELTA_SCHEMA = T.StructType([
+COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
     T.StructField("tag", T.StringType()),
-    T.StructField("dn", T.LongType()),
+    T.StructField("n", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("hour_slot", T.LongType()),
 ])
 
-
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("message", T.StringType()),
@@ -36,7 +34,7 @@ MESSAGE_SCHEMA = T.StructType([
 
 
 def hour_slot(col: str = "window_start") -> F.Column:
-    """Hours since the epoch of a window start: the deltas table is split by it."""
+    """Hours since the epoch of a window start: the table of counts is split by it."""
     return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("long")
 
 RANKING_SCHEMA = T.StructType([
@@ -49,59 +47,15 @@ RANKING_SCHEMA = T.StructType([
 ])
 
 
-def tag_deltas(changed: DataFrame, length: str, slide: str) -> DataFrame:
-    """Window count changes of a batch: +1 per tag of a new delivery, -1 per tag
-    of the delivery it replaced."""
-    new = po.hashtag_occurrences(changed.select("post_id", "created_at", "text")).withColumn("d", F.lit(1))
-    old = po.hashtag_occurrences(
-        changed.filter(F.col("old").isNotNull())
-        .select("post_id", F.col("old.created_at").alias("created_at"), F.col("old.text").alias("text"))
-    ).withColumn("d", F.lit(-1))
-    both = new.unionByName(old)
-    return (both.groupBy(F.window("created_at", length, slide).alias("w"), "tag")
-            .agg(F.sum("d").alias("dn"))
-            .filter(F.col("dn") != 0)
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "tag", "dn"))
-
-
-def _snapshots_dir(deltas_dir: str) -> str:
-    return f"{deltas_dir.rstrip('/')}_snapshots"
-
+SIGNED_SCHEMA = "post_id long, created_at timestamp, tag string, sign int"
 
-DELTA_COLUMNS = ["window_start", "window_end", "tag", "dn", "hour_slot"]
-DELTA_SNAPSHOT_SCHEMA = T.StructType([f for f in DELTA_SCHEMA.fields if f.name != "batch_id"])
 
-
-def delta_history(spark: SparkSession, deltas_dir: str, upto_batch: int | None = None) -> DataFrame:
-    """Count changes of batches up to ``upto_batch`` (all, when None).
-
-    Starts from the newest finished snapshot before that batch (the summed
-    changes per window and tag as of its batch) and adds only the folders
-    written after it.
-    """
-    snap = snapshot_before(spark, _snapshots_dir(deltas_dir), None if upto_batch is None else upto_batch)
-    deltas = read_batches(spark, deltas_dir, DELTA_SCHEMA)
-    if upto_batch is not None:
-        deltas = deltas.filter(F.col("batch_id") <= upto_batch)
-    if snap is None:
-        return deltas.select(*DELTA_COLUMNS)
-    base = spark.read.schema(DELTA_SNAPSHOT_SCHEMA).parquet(f"{_snapshots_dir(deltas_dir)}/upto={snap}")
-    return base.select(*DELTA_COLUMNS).unionByName(deltas.filter(F.col("batch_id") > snap).select(*DELTA_COLUMNS))
-
-
-def snapshot_deltas(spark: SparkSession, deltas_dir: str, every: int = 10) -> None:
-    """Sum the count changes up to the last batch once ``every`` batches have landed since the last snapshot."""
-    last = read_batches(spark, deltas_dir, DELTA_SCHEMA).agg(F.max("batch_id")).first()[0]
-    if last is None or last < 0:
-        return
-    prev = snapshot_before(spark, _snapshots_dir(deltas_dir), None)
-    if (prev is not None and last - prev < every) or (prev is None and last + 1 < every):
-        return
-    summed = (delta_history(spark, deltas_dir, last)
-              .groupBy("hour_slot", "window_start", "window_end", "tag").agg(F.sum("dn").alias("dn"))
-              .filter(F.col("dn") != 0))
-    (summed.hint("rebalance", "hour_slot").write.mode("overwrite").partitionBy("hour_slot")
-     .parquet(f"{_snapshots_dir(deltas_dir)}/upto={last}"))
+def signed_occurrences(changed: DataFrame) -> DataFrame:
+    """The hashtags of every new delivery with ``sign`` 1, and those of the one it replaced with -1."""
+    new = F.struct("created_at", "text", F.lit(1).alias("sign"))
+    old = F.struct("old.created_at", "old.text", F.lit(-1).alias("sign"))
+    both = changed.select("post_id", F.explode(F.array(new, old)).alias("d")).select("post_id", "d.*")
+    return both.select("post_id", "created_at", F.explode(tx.text_hashtags("text")).alias("tag"), "sign")
 
 
 def run_trending(
@@ -112,42 +66,35 @@ def run_trending(
     length: str = "30 seconds",
     slide: str = "5 seconds",
     trigger_interval: str | None = None,
-    snapshot_every: int = 10,
 ) -> DataFrame:
     """Maintain per-window tag counts and publish every touched window's top k.
 
-    Each micro-batch is merged into the post ledger; the tags of changed posts
-    become count changes per (window, tag), appended to a deltas table.  The
-    windows a batch touched are re-ranked from the summed deltas and their
-    rankings appended to the rankings table; a window left without tags gets
-    an empty marker.  The current ranking of a window is the one written by
-    the last batch that touched it.  Late rows need no watermark: they
-    change their windows whenever they arrive.
+    A first stream keeps the current delivery of every post and writes its tags,
+    and those of a replaced delivery to take them back.  A second one counts
+    them per window and tag.  Both keep their state in Spark's state store.  The
+    counts that a batch changed are appended to a table; the windows it touched
+    are ranked and their rankings appended to another, with an empty marker for
+    a window left without tags.  The current ranking of a window is the one
+    written by the last batch that touched it.  Late rows need no watermark:
+    they change their windows whenever they arrive.
     """
-    ledger_dir = f"{out_dir}/ledger"
-    deltas_dir = f"{out_dir}/deltas"
+    counts_dir = f"{out_dir}/counts"
     rankings_dir = f"{out_dir}/rankings"
     outbox_dir = f"{out_dir}/outbox"
-    init_ledger(spark, ledger_dir)
-    start_batches(spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id"), deltas_dir, partition_by=["hour_slot"])
+    start_batches(spark.createDataFrame([], COUNT_SCHEMA).drop("batch_id"), counts_dir, partition_by=["hour_slot"])
     start_batches(spark.createDataFrame([], RANKING_SCHEMA).drop("batch_id"), rankings_dir)
     start_batches(spark.createDataFrame([], MESSAGE_SCHEMA).drop("batch_id"), outbox_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = merge_batch(spark, ledger_dir, batch, batch_id)
-        deltas = tag_deltas(changed, length, slide).withColumn("hour_slot", hour_slot())
+        changed = batch.select("w.start", "w.end", "tag", "n").toDF("window_start", "window_end", "tag", "n")
         # Clustered by hour for few files; AQE still splits a burst hour over several tasks.
-        write_batch(deltas.hint("rebalance", "hour_slot"), deltas_dir, batch_id, partition_by=["hour_slot"])
-        touched = (read_batches(spark, deltas_dir, DELTA_SCHEMA)
-                   .filter(F.col("batch_id") == batch_id)
-                   .select("hour_slot", "window_start", "window_end").distinct())
-        # The history is split by hour, so Spark prunes it to the touched hours at run time.
-        history = delta_history(spark, deltas_dir, batch_id)
-        windows = touched.select("hour_slot", "window_start")
-        history = history.join(windows, ["hour_slot", "window_start"], "left_semi")
-        current = (history.groupBy("window_start", "window_end", "tag")
-                   .agg(F.sum("dn").alias("n")).filter(F.col("n") > 0))
-        ranked = tr.top_tags(current, k).persist()
+        write_batch(changed.withColumn("hour_slot", hour_slot()).hint("rebalance", "hour_slot"),
+                    counts_dir, batch_id, partition_by=["hour_slot"])
+        counts = read_batches(spark, counts_dir, COUNT_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        touched = counts.filter(F.col("batch_id") == batch_id).select("hour_slot", "window_start", "window_end").distinct()
+        # The counts are split by hour, so Spark prunes them to the touched hours at run time.
+        known = counts.join(touched.select("hour_slot", "window_start"), ["hour_slot", "window_start"], "left_semi")
+        ranked = tr.top_tags(_current(known), k).persist()
         emptied = (touched.drop("hour_slot").join(ranked.select("window_start"), "window_start", "left_anti")
                    .select("window_start", "window_end", F.lit(None).cast("int").alias("rank"),
                            F.lit(None).cast("string").alias("tag"), F.lit(None).cast("long").alias("n")))
@@ -160,13 +107,23 @@ def run_trending(
         withdrawn = (published.filter(F.col("rank").isNull())
                      .select("window_start", F.lit(None).cast("string").alias("message")))
         write_batch(messages.unionByName(withdrawn), outbox_dir, batch_id)
-        snapshot_ledger(spark, ledger_dir, snapshot_every)
-        snapshot_deltas(spark, deltas_dir, snapshot_every)
 
-    run_stream(posts, f"{out_dir}/_checkpoint", publish, trigger_interval=trigger_interval)
+    tags_dir = f"{out_dir}/tags"
+    run_stream(signed_occurrences(changed_posts(posts)), f"{out_dir}/_checkpoint_posts", sink_path=tags_dir,
+               trigger_interval=trigger_interval)
+    tags = spark.readStream.schema(SIGNED_SCHEMA).parquet(tags_dir)
+    counted = tags.groupBy(F.window("created_at", length, slide).alias("w"), "tag").agg(F.sum("sign").alias("n"))
+    run_stream(counted, f"{out_dir}/_checkpoint_counts", publish, output_mode="update", trigger_interval=trigger_interval,
+               skip_empty=False)
     return current_rankings(spark, rankings_dir)
 
 
+def _current(counts: DataFrame) -> DataFrame:
+    """The last written count of every window and tag, zeros left out."""
+    last = counts.groupBy("window_start", "window_end", "tag").agg(F.max_by("n", "batch_id").alias("n"))
+    return last.filter(F.col("n") > 0)
+
+
 def current_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest message of every window that still has tags."""
     sent = read_batches(spark, f"{out_dir}/outbox", MESSAGE_SCHEMA)
@@ -175,10 +132,8 @@ def current_messages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current count of every (window, tag) the stream has seen: the sum of its deltas, zeros left out."""
-    return (delta_history(spark, f"{out_dir}/deltas")
-            .groupBy("window_start", "window_end", "tag").agg(F.sum("dn").alias("n"))
-            .filter(F.col("n") > 0))
+    """The current count of every (window, tag) the stream has seen, zeros left out."""
+    return _current(read_batches(spark, f"{out_dir}/counts", COUNT_SCHEMA))
 
 
 def current_rankings(spark: SparkSession, rankings_dir: str) -> DataFrame:

@@ -89,16 +89,13 @@ def test_a_late_row_still_counts(spark, scratch):
     assert got.filter(F.col("tag") == "#x").count() == 6 + 6
 
 
-def test_snapshots_give_the_same_answer(spark, odd, scratch):
-    from chorus.streaming.ledger import current_posts
-    from chorus.streaming.runner import complete_snapshots
+def test_many_short_runs_give_the_same_answer(spark, odd, scratch):
     from chorus.streaming.trends import current_counts
     landing = os.path.join(scratch, "landing")
     staged = os.path.join(scratch, "staged")
     _land_in_slices(spark, odd, staged, 6)
     out = os.path.join(scratch, "out")
     os.makedirs(os.path.join(landing, "feed_posts.parquet"))
-    # Snapshots after every second batch: later batches start from them.
     for upto in (2, 4, 6):
         for s in range(1, upto + 1):
             src = os.path.join(staged, "feed_posts.parquet", f"slice={s:03d}")
@@ -107,9 +104,6 @@ def test_snapshots_give_the_same_answer(spark, odd, scratch):
                 if name.endswith(".parquet") and not os.path.exists(dst):
                     shutil.copyfile(os.path.join(src, name), dst)
         stream = read_table_stream(spark, landing, "feed_posts", max_files_per_trigger=1)
-        got = run_trending(spark, stream, out, snapshot_every=2)
-    assert len(complete_snapshots(spark, os.path.join(out, "ledger_snapshots"))) >= 2
-    assert len(complete_snapshots(spark, os.path.join(out, "deltas_snapshots"))) >= 2
+        got = run_trending(spark, stream, out)
     assert_same_rows(got, duck(odd, result_sql("trending_hashtags")))
     assert_same_rows(current_counts(spark, out), duck(odd, result_sql("windowed_tag_counts")))
-    assert_same_rows(current_posts(spark, os.path.join(out, "ledger")), duck(odd, result_sql("land_post_stream")))
