@@ -1,7 +1,7 @@
 """Stream jobs over the post feed, each a batch job applied to the posts a micro-batch changed.
 
-Every job takes the posts whose current delivery changed (see ``changes``), turns
-them into output rows, and writes these with one marker row per changed post to
+Every job takes the current delivery of the posts that a batch touched, turns
+them into output rows, and writes these with one marker row per touched post to
 the batch's own folder.  The current output of a post is
 what the last batch that changed it wrote, so a post whose newer delivery no
 longer qualifies (another language, no tags, neutral) loses its old rows.
@@ -20,7 +20,6 @@ from chorus.operators import sentiment as se
 from chorus.session import run_dir
 from chorus.sources.files import path_exists
 from chorus.sources.tables import FEED_POSTS
-from chorus.streaming.changes import POST_COLUMNS, changed_posts
 from chorus.streaming.runner import batch_folder, latest_batch_rows, read_batches, run_stream, write_batch
 
 MARKER = "_marker"
@@ -48,11 +47,13 @@ def run_post_job(spark: SparkSession, posts: DataFrame, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Stored first: what is derived from it may read it several times.
-        write_batch(batch.select(*POST_COLUMNS), changes_dir, batch_id)
+        write_batch(batch.select(*FEED_POSTS.fieldNames()), changes_dir, batch_id)
         changed = read_batches(spark, batch_folder(changes_dir, batch_id), FEED_POSTS)
         write_batch(_with_markers(derive(changed), changed), output_dir, batch_id)
 
-    run_stream(changed_posts(posts), f"{out_dir}/_checkpoint", handle, trigger_interval=trigger_interval, skip_empty=False)
+    # Spark's aggregation state holds the latest delivery of every post and gives those that a batch touched.
+    run_stream(po.latest_posts(posts), f"{out_dir}/_checkpoint_latest", handle, output_mode="update",
+               trigger_interval=trigger_interval, skip_empty=False)
     if not _has_batches(spark, output_dir):
         empty = derive(spark.createDataFrame([], posts.schema))
         return empty
@@ -119,5 +120,5 @@ def land_posts(spark: SparkSession, posts: DataFrame, out_dir: str, trigger_inte
     """
     current = run_post_job(spark, posts, out_dir, lambda changed: changed, trigger_interval)
     target = f"{run_dir(spark, 'land_posts')}/target"
-    current.select(*POST_COLUMNS).write.parquet(target)
+    current.select(*FEED_POSTS.fieldNames()).write.parquet(target)
     return spark.read.parquet(target)

@@ -19,6 +19,7 @@ JOBS = [
     ("entity_tag_stream", streams.entity_tag_stream),
     ("land_post_stream", streams.land_post_stream),
     ("live_topic_classification", streams.live_topic_classification),
+    ("topic_mood_stream", streams.topic_mood_stream),
 ]
 
 
