@@ -10,15 +10,16 @@ stands in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote_to_bytes
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +33,31 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x([0-9A-Fa-f]{2})|&#([0-9]{1,7});|&#[xX]([0-9A-Fa-f]{1,6});")
+_ESCAPE = re.compile(
+    r"(?:[\\%]u[0-9A-Fa-f]{4})+|\\x([0-9A-Fa-f]{2})|&#([0-9]{1,7});|&#[xX]([0-9A-Fa-f]{1,6});|\\u\{([0-9A-Fa-f]{1,6})\}")
+#: ASCII characters of UTF-16 text that was read as bytes.
+_WIDE = re.compile(r"([\x01-\x7f])\x00")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t>]*([A-Za-z0-9+/_-]+={0,2})")
-_BINARY = re.compile(r"[\x00-\x08\x0e-\x1f\x7f�]")
-
-#: Compressed data is unpacked in pieces of about this many bytes.
+#: How compressed data begins: gzip, zlib, bzip2 and xz.
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
+#: The same in percent escapes, and what follows it.
+_PERCENT_PACKED = re.compile(
+    r"(?:%1f%8b%08|x%(?:01|5e|9c|da)|BZh[1-9]1AY%26SY|%fd7zXZ%00)(?:%[0-9a-f]{2}|[a-z0-9_.~/!*'()+-])*", re.IGNORECASE | re.ASCII)
+#: What decoded bytes hold, in lower case, if a secret or a character escape may be in them.
+_HINTS = (b"passw", b"secret", b"token", b"api", b"akia", b"\\u", b"\\x", b"&#")
+#: Long numbers and encoded parts; percent escapes; UTF-16 text.
+_RUN = re.compile(rb"[A-Za-z0-9+/_-]{16}")
+_PERCENT_BYTES = re.compile(rb"%u?[0-9A-Fa-f]{2}")
+_WIDE_BYTES = re.compile(rb"(?:[\x20-\x7e]\x00){6}")
+
+#: Compressed data is unpacked in pieces of this many bytes, which grow up to
+#: ``LONGEST`` so that they end at a space; the next one repeats the last ``OVERLAP``.
 PIECE = 1 << 20
+LONGEST = 4 * PIECE
+OVERLAP = 1 << 12
+#: Bytes that a decompressor is given at a time.
+_FED = 1 << 16
 
 
 @dataclass
@@ -49,8 +68,8 @@ class Layer:
     """
 
     text: str
-    starts: Sequence[int]
-    ends: Sequence[int]
+    starts: np.ndarray
+    ends: np.ndarray
     line: bool = False
 
 
@@ -67,21 +86,28 @@ def plain_secrets(text: str) -> Iterator[tuple[int, int, int]]:
         yield m.start(), 2, m.end()
 
 
-def _percent(m: re.Match) -> str | None:
-    try:
-        return bytes.fromhex(m[0].replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _text(data: bytes) -> str:
+    """The data as text; a byte that isn't UTF-8 becomes a character of its own."""
+    return data.decode("utf-8", "surrogateescape")
+
+
+def _worth_reading(data: bytes) -> bool:
+    """Whether a secret or a further encoded part may be in the data."""
+    small = data.lower()
+    return (any(hint in small for hint in _HINTS) or _RUN.search(data) is not None
+            or b"%" in data and _PERCENT_BYTES.search(data) is not None
+            or b"\x00" in data and _WIDE_BYTES.search(data) is not None)
+
+
+def _percent(m: re.Match) -> str:
+    return _text(bytes.fromhex(m[0].replace("%", "")))
 
 
 def _escape(m: re.Match) -> str | None:
-    try:
-        if m[0].startswith("\\u"):
-            return bytes.fromhex(m[0].replace("\\u", "")).decode("utf-16-be")
-        code = int(m[1] or m[3] or "0", 16) or int(m[2] or 0)
-        return chr(code) if code and not 0xD800 <= code < 0xE000 else None
-    except (UnicodeDecodeError, ValueError):
-        return None
+    if m[0][1] == "u" and m[4] is None:
+        return bytes.fromhex(re.sub(r"[\\%]u", "", m[0])).decode("utf-16-be", "surrogatepass")
+    code = int(m[2]) if m[2] else int(m[1] or m[3] or m[4], 16)
+    return chr(code) if code < 0x110000 else None
 
 
 def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
@@ -93,41 +119,70 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
             continue
         first, end = m.span()
         parts += [layer.text[at:first], new]
-        starts += [*layer.starts[at:first], *[layer.starts[first]] * len(new)]
-        ends += [*layer.ends[at:first], *[layer.ends[end - 1]] * len(new)]
+        starts += [layer.starts[at:first], np.broadcast_to(layer.starts[first], len(new))]
+        ends += [layer.ends[at:first], np.broadcast_to(layer.ends[end - 1], len(new))]
         at = end
     if not parts:
         return None
-    return Layer("".join([*parts, layer.text[at:]]), [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
-
-
-def _unpacked(data: bytes) -> Iterator[str]:
-    """The text inside compressed data, in pieces that end at white space."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        unpack = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        unpack = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        unpack = lzma.LZMADecompressor()
-    else:
-        return
-    rest = b""
+    return Layer("".join([*parts, layer.text[at:]]), np.concatenate([*starts, layer.starts[at:]]),
+                 np.concatenate([*ends, layer.ends[at:]]), layer.line)
+
+
+def _inflated(unpack, data: memoryview) -> Iterator[bytes]:
+    """The unpacked data in pieces of ``PIECE`` bytes at most, up to its end or the first fault."""
     try:
-        while not unpack.eof:
-            piece = unpack.decompress(data, PIECE)
-            data = unpack.unconsumed_tail if hasattr(unpack, "unconsumed_tail") else b""
-            if not piece and (hasattr(unpack, "unconsumed_tail") and not data or getattr(unpack, "needs_input", False)):
-                break
-            rest += piece
-            cut = max(rest.rfind(b" "), rest.rfind(b"\n")) + 1
-            if len(rest) > PIECE and cut:
-                yield rest[:cut].decode()
-                rest = rest[cut:]
-        yield rest.decode()
-    except (zlib.error, OSError, lzma.LZMAError, UnicodeDecodeError, EOFError):
+        for at in range(0, len(data), _FED):
+            fed, piece = data[at : at + _FED], b""
+            while not unpack.eof and (fed or len(piece) == PIECE):
+                piece = unpack.decompress(fed, PIECE)
+                fed = getattr(unpack, "unconsumed_tail", b"")
+                yield piece
+            if unpack.eof:
+                return
+    except (zlib.error, OSError, lzma.LZMAError, EOFError):
         return
 
 
+def _unpacked(unpack, data: memoryview) -> Iterator[str]:
+    """The text inside compressed data, in pieces that overlap, so that no secret is cut.
+
+    Pieces end at a space, or else at a line break, as encoded parts have no spaces.
+    """
+    rest, new = b"", False
+    for piece in _inflated(unpack, data):
+        rest, new = rest + piece, new or bool(piece)
+        if len(rest) < PIECE + OVERLAP:
+            continue
+        cut = rest.rfind(b" ", OVERLAP) + 1
+        if not cut and len(rest) >= LONGEST:
+            cut = rest.rfind(b"\n", OVERLAP) + 1 or len(rest)
+        if cut:
+            if _worth_reading(rest[:cut]):
+                yield _text(rest[:cut])
+            rest, new = rest[max(cut - OVERLAP, 0) :], cut < len(rest)
+    if new and _worth_reading(rest):
+        yield _text(rest)
+
+
+def _unpackers(data: bytes) -> Iterator[tuple[int, object]]:
+    """Where compressed data may begin, each with what unpacks it."""
+    # Deflated data without a header can't be told by its first bytes.
+    yield 0, zlib.decompressobj(wbits=-15)
+    for m in _PACKED.finditer(data):
+        kind = m[0][:1]
+        yield m.start(), (bz2.BZ2Decompressor() if kind == b"B" else lzma.LZMADecompressor() if kind == b"\xfd"
+                          else zlib.decompressobj(wbits=47))
+
+
+def _packed_in_percent(layer: Layer) -> Iterator[Layer]:
+    for m in _PERCENT_PACKED.finditer(layer.text):
+        data = unquote_to_bytes(m[0].replace("+", " "))
+        for at, unpack in _unpackers(data):
+            for piece in _unpacked(unpack, memoryview(data)[at:]):
+                yield Layer(piece, np.broadcast_to(layer.starts[m.start()], len(piece)),
+                            np.broadcast_to(layer.ends[m.end() - 1], len(piece)), layer.line)
+
+
 def _lines(text: str, first: re.Match) -> list[tuple[int, int]]:
     """Where the lines of a base64 part are that begins with ``first``: equally long, but for a shorter last one."""
     spans, width = [first.span()], len(first[0])
@@ -138,30 +193,37 @@ def _lines(text: str, first: re.Match) -> list[tuple[int, int]]:
     return spans
 
 
+def _places(values: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """``values[index]``; where all are the same, as inside compressed data, it takes no memory."""
+    return np.broadcast_to(values[0], len(index)) if values[0] == values[-1] else values[index]
+
+
 def _decoded(part: Layer) -> Iterator[Layer]:
-    """What the base64 characters of ``part`` hold: a text, or pieces of a compressed one."""
-    token = part.text.rstrip("=").translate({45: 43, 95: 47})
-    try:
+    """What the base64 characters of ``part`` hold: a text, or pieces of a compressed one.
+
+    The encoded part may begin after other characters of its alphabet, as in an
+    address or a name, so it is read from each of the first four.
+    """
+    whole = part.text.rstrip("=").replace("-", "+").replace("_", "/")
+    for skipped in range(4):
+        token = whole[skipped:]
+        token = token[: len(token) - (len(token) % 4 == 1)]
         data = base64.b64decode(token + "=" * (-len(token) % 4))
-    except (binascii.Error, ValueError):
-        return
-    first, end = part.starts[0], part.ends[-1]
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        text = ""
-    if text and not _BINARY.search(text):
-        starts, ends, at = [], [], 0
-        for char in text:
-            # Three bytes come from four characters.
-            size = len(char.encode())
-            starts.append(part.starts[at * 4 // 3])
-            ends.append(part.ends[-(-(at + size) * 4 // 3) - 1])
-            at += size
-        yield Layer(text, starts, [*ends[:-1], end], part.line)
-    else:
-        for piece in _unpacked(data):
-            yield Layer(piece, [first] * len(piece), [end] * len(piece), part.line)
+        for at, unpack in _unpackers(data):
+            for piece in _unpacked(unpack, memoryview(data)[at:]):
+                yield Layer(piece, np.broadcast_to(part.starts[skipped + at * 4 // 3], len(piece)),
+                            np.broadcast_to(part.ends[-1], len(piece)), part.line)
+        if not _worth_reading(data):
+            continue
+        text = _text(data)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        size = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+        size[(codes >= 0xDC80) & (codes <= 0xDCFF)] = 1
+        # Three bytes come from four characters.
+        after = np.cumsum(size)
+        starts = _places(part.starts, skipped + (after - size) * 4 // 3)
+        ends = _places(part.ends, skipped - (-after * 4 // 3) - 1)
+        yield Layer(text, starts, np.append(ends[:-1], part.ends[-1]), part.line)
 
 
 def _from_base64(layer: Layer) -> Iterator[Layer]:
@@ -175,16 +237,20 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             for spans in (lines, lines[:-1]) if shorter else (lines,):
                 if len(spans) > 1:
                     yield from _decoded(Layer(
-                        "".join(layer.text[a:b] for a, b in spans), [x for a, b in spans for x in layer.starts[a:b]],
-                        [x for a, b in spans for x in layer.ends[a:b]], len(spans) < len(lines)))
+                        "".join(layer.text[a:b] for a, b in spans), np.concatenate([layer.starts[a:b] for a, b in spans]),
+                        np.concatenate([layer.ends[a:b] for a, b in spans]), len(spans) < len(lines)))
         # Lines can also be encoded each by itself.
         yield from _decoded(Layer(m[0], layer.starts[m.start() : m.end()], layer.ends[m.start() : m.end()], m.start() < lines_end))
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
-    if "%" in layer.text and (new := _rewritten(layer, _PERCENT, _percent)):
+    if "%" in layer.text:
+        yield from _packed_in_percent(layer)
+        if new := _rewritten(layer, _PERCENT, _percent):
+            yield new
+    if any(mark in layer.text for mark in ("\\", "&#", "%u")) and (new := _rewritten(layer, _ESCAPE, _escape)):
         yield new
-    if ("\\" in layer.text or "&#" in layer.text) and (new := _rewritten(layer, _ESCAPE, _escape)):
+    if "\x00" in layer.text and (new := _rewritten(layer, _WIDE, lambda m: m[1])):
         yield new
     yield from _from_base64(layer)
 
@@ -194,7 +260,8 @@ def wrapped_secrets(text: str) -> set[tuple[int, int, int]]:
     found: set[tuple[int, int, int]] = set()
     in_lines: set[tuple[int, int, int]] = set()
     seen: set[tuple[bytes, int, int]] = set()
-    open_layers = [(_unwrapped(Layer(text, range(len(text)), range(1, len(text) + 1))), False)]
+    places = np.arange(len(text) + 1)
+    open_layers = [(_unwrapped(Layer(text, places[:-1], places[1:])), False)]
     while open_layers:
         layers, in_line = open_layers[-1]
         layer = next(layers, None)
@@ -205,13 +272,13 @@ def wrapped_secrets(text: str) -> set[tuple[int, int, int]]:
             continue
         # The same text from another place has secrets of its own.  Padding, which may itself
         # be encoded, moves the end of the last character but not where it starts.
-        key = hashlib.sha256(layer.text.encode("utf-8", "replace")).digest(), layer.starts[0], layer.starts[-1]
+        key = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), int(layer.starts[0]), int(layer.starts[-1])
         if key in seen:
             continue
         seen.add(key)
         in_line = in_line or layer.line
         (in_lines if in_line else found).update(
-            (layer.starts[start], kind, layer.ends[end - 1]) for start, kind, end in plain_secrets(layer.text))
+            (int(layer.starts[start]), kind, int(layer.ends[end - 1])) for start, kind, end in plain_secrets(layer.text))
         open_layers.append((_unwrapped(layer), in_line))
     # A secret that a line break cuts short is listed once, in full.
     longest: dict[tuple[int, int], int] = {}
