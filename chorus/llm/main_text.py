@@ -31,6 +31,10 @@ APART_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "consent disqus footer header menu nav navbar navigation newsletter notice popup promo promotion related "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search".split())
+#: Words that say nothing of what an element holds, as in ``comment-list`` or ``site-footer``.
+PLAIN_WORDS = frozenset(
+    "area bar block body bottom box buttons col column container content entry first global icons id inner item items js last left "
+    "link links list main outer page post posts primary right row secondary section site slot text thread top unit wrap wrapper".split())
 #: Elements that label the content.
 CONTENT = frozenset(("article", "main"))
 #: Elements that begin and end a block of text.
@@ -38,6 +42,11 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody "
     "td tfoot th thead tr ul".split())
+#: Blocks whose end tag is often left out, each with the elements that its start tag ends.
+LIGHT = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
+         "dd": ("dd", "dt"), "dt": ("dd", "dt"), "option": ("option",)}
+#: Elements within a line of text.
+INLINE = frozenset("a abbr b cite code del em font i ins label mark q s small span strong sub sup time u".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
@@ -47,7 +56,9 @@ _MARKUP = re.compile(
     |</?[a-zA-Z!?][^>]*>?""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE)
 #: Class names that tell what an element contains or lacks, not what it is.
-_CONTAINS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
+_CONTAINS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+", re.IGNORECASE)
+#: The words of a name such as ``site-footer``, ``commentList`` or ``ADS``.
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
@@ -92,12 +103,18 @@ class Weights:
 
 
 def _is_apart(name: str, marks: str, labelled: bool) -> bool:
+    """Whether the element is no content by its name, or by a class, id or role as a whole."""
     if name in APART or name == "header" and not labelled:
         return True
     # The page as a whole may carry any mark, and content has headers of its own.
-    return name not in ("html", "body", *CONTENT) and any(
-        word in APART_WORDS and not (labelled and word == "header")
-        for word in re.split(r"[^a-z]+", _CONTAINS.sub(" ", marks.lower())))
+    if not marks or name in ("html", "body", *CONTENT):
+        return False
+    for mark in _CONTAINS.sub(" ", marks).split():
+        words = {word.lower() for word in _WORDS.findall(mark)}
+        kinds = words & APART_WORDS
+        if kinds and words <= APART_WORDS | PLAIN_WORDS and not (labelled and kinds == {"header"}):
+            return True
+    return False
 
 
 def blocks(page: str) -> list[Block]:
@@ -119,9 +136,33 @@ def blocks(page: str) -> list[Block]:
     return [block for block, _ in found]
 
 
+class Open:
+    """The open elements of a page, which are found by name without a search."""
+
+    def __init__(self) -> None:
+        # Name, place, labelled, mark, and whether text in it is left out.
+        self.stack: list[tuple[str, str, bool, int, bool]] = [("", "", False, 0, False)]
+        self.at: dict[str, list[int]] = {}
+
+    def push(self, name: str, *state) -> None:
+        self.at.setdefault(name, []).append(len(self.stack))
+        self.stack.append((name, *state))
+
+    def last(self, names) -> int:
+        """Where the innermost of these elements is, or 0."""
+        return max((self.at[name][-1] for name in names if self.at.get(name)), default=0)
+
+    def cut(self, k: int) -> None:
+        """End the k-th element and all in it."""
+        while len(self.stack) > k:
+            self.at[self.stack.pop()[0]].pop()
+
+
 def _marked_blocks(page: str, marked: list[Mark]) -> Iterator[tuple[Block, int]]:
-    """Every block with the number of the innermost mark that it stands under, 0 for none; adds to ``marked``."""
-    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # name, place, labelled, mark
+    """The page's blocks, each with the mark it stands in; ``marked`` gets every element that is set apart."""
+    opened = Open()
+    # Where the innermost container is: light and inline elements don't reach beyond it.
+    containers = [0]
     parts: list[str] = []
     tags: list[str] = []
     at = 0
@@ -130,12 +171,17 @@ def _marked_blocks(page: str, marked: list[Mark]) -> Iterator[tuple[Block, int]]
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, place, labelled, mark = stack[-1]
+            _, place, labelled, mark, _ = opened.stack[-1]
             yield Block(text, place, tags[:], labelled, False), mark
             tags.clear()
 
+    def cut(k: int) -> None:
+        opened.cut(k)
+        while containers[-1] >= k:
+            containers.pop()
+
     for m in _MARKUP.finditer(page):
-        if not any(x[0] in UNREAD for x in stack[1:]):
+        if not opened.stack[-1][4]:
             parts.append(page[at : m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
@@ -148,24 +194,43 @@ def _marked_blocks(page: str, marked: list[Mark]) -> Iterator[tuple[Block, int]]
             parts.append(" ")
         if name in VOID:
             continue
+        small = name in LIGHT or name in INLINE
         if m["close"]:
-            opened = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
-            if opened and not any(x[0] in CONTENT for x in stack[opened + 1 :]):
-                del stack[opened:]
-        elif name in UNREAD or name in BLOCKS and name not in ("p", "li", "tr", "td", "th", "dd", "dt", "option"):
-            marks = " ".join(a or b or c for a, b, c in _MARKS.findall(m["rest"])) if "=" in m["rest"] else ""
-            _, _, labelled, mark = stack[-1]
-            labelled = labelled or name in CONTENT
-            marked[mark].headings += name == "h1"
-            marked[mark].articles += name == "article"
-            if name == "main":
-                # A page has one main element, whatever stands around it.
-                mark = 0
-            elif _is_apart(name, marks, labelled):
-                marked.append(Mark(mark, name == "form"))
-                mark = len(marked) - 1
-            stack.append((name, f"{name} {marks}".strip(), labelled, mark))
-    if not any(x[0] in UNREAD for x in stack[1:]):
+            k = opened.last((name,))
+            if k > (containers[-1] if small else opened.last(CONTENT) if name not in CONTENT else 0):
+                cut(k)
+            continue
+        if name in BLOCKS:
+            # A paragraph ends where any block begins, a list item at the next one, and so on.
+            k = opened.last(("p", *LIGHT.get(name, ())))
+            if k > containers[-1]:
+                cut(k)
+        if not (small or name in BLOCKS or name in UNREAD):
+            continue
+        marks = " ".join(a or b or c for a, b, c in _MARKS.findall(m["rest"])) if "=" in m["rest"] else ""
+        _, place, labelled, mark, unread = opened.stack[-1]
+        labelled = labelled or name in CONTENT
+        apart = _is_apart(name, marks, labelled)
+        if small:
+            # Only those that are set apart matter, and what has the same name in them.
+            if apart or opened.last((name,)) > containers[-1]:
+                if apart and name in LIGHT:
+                    marked.append(Mark(mark))
+                    mark = len(marked) - 1
+                opened.push(name, place, labelled, mark, unread or apart and name in INLINE)
+            continue
+        marked[mark].headings += name == "h1"
+        marked[mark].articles += name == "article"
+        if name == "main":
+            # A page has one main element, whatever stands around it.
+            mark = 0
+        elif apart:
+            marked.append(Mark(mark, name == "form"))
+            mark = len(marked) - 1
+        containers.append(len(opened.stack))
+        unread = name in UNREAD or opened.last(UNREAD) > 0
+        opened.push(name, f"{name} {marks}".strip(), labelled, mark, unread)
+    if not opened.stack[-1][4]:
         parts.append(page[at:])
     yield from block()
 
@@ -207,28 +272,40 @@ def fit_weights(pages: DataFrame, id_col: str, html_col: str, max_labelled: int
     return weights
 
 
-def main_text(page: str, weights: Weights) -> str:
-    """The blocks of the best run, one per line."""
-    found = list(blocks(page))
-    labelled = any(b.labelled and not b.apart for b in found)
-    best, best_run, total, first = 0.0, (0, 0), 0.0, 0
-    for k, b in enumerate(found):
-        words = b.text.count(" ") + 1
-        if b.apart:
-            # It is left out anyway, so it hardly parts the text around it.
-            value = -0.5
-        else:
-            score = weights.words.get(b.place, 1.0)
-            if labelled:
-                score = 3.0 if b.labelled else -3.0
-            value = score * words
-            value += max(sum(weights.tags.get(tag, -0.1) for tag in b.tags), -0.9 * max(value, 1.0))
+def best_run(values: list[float]) -> tuple[int, int]:
+    """Where the contiguous run with the highest sum above zero begins and ends; the first of equal ones."""
+    best, run, total, first = 0.0, (0, 0), 0.0, 0
+    for k, value in enumerate(values):
         if total <= 0:
             total, first = 0.0, k
         total += value
         if total > best:
-            best, best_run = total, (first, k + 1)
-    return "\n".join(b.text for b in found[slice(*best_run)] if not b.apart and (b.labelled or not labelled))
+            best, run = total, (first, k + 1)
+    return run
+
+
+def main_text(page: str, weights: Weights) -> str:
+    """The blocks of the best run, one per line.
+
+    Every word scores what was learnt for its place.  Where a page labels its
+    content, that counts for the labelled words and against the others; blocks
+    with a score below zero are then left out, and hardly part the text around them.
+    """
+    found = blocks(page)
+    has_labels = any(b.labelled and not b.apart for b in found)
+    values, kept = [], []
+    for b in found:
+        score = weights.words.get(b.place, 1.0)
+        if has_labels:
+            score = max(score + 3.0, 1.0) if b.labelled else score - 2.5
+        kept.append(not b.apart and (score > 0 or not has_labels))
+        if kept[-1]:
+            value = score * (b.text.count(" ") + 1)
+            values.append(value + max(sum(weights.tags.get(tag, -0.1) for tag in b.tags), -0.9 * max(value, 1.0)))
+        else:
+            values.append(0.0 if has_labels else -0.5)
+    first, end = best_run(values)
+    return "\n".join(b.text for b, keep in zip(found[first:end], kept[first:end]) if keep)
 
 
 def page_texts(
