@@ -6,10 +6,16 @@ mode or set aside by the caller, never guessed at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chorus.sources.pictures import write_files
+
 
 def read_ratings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Rating lines: 'user,item,rating' triples, or 'user::item::rating::epoch[::ignored...]' records."""
@@ -92,19 +98,51 @@ def read_feature_table(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("features"), F.col(outcome))
 
 
-def read_corpus(spark: SparkSession, root: str, labeled: bool = True) -> DataFrame:
+def read_corpus(spark: SparkSession, root: str, labeled: bool = True, escaped: bool = False) -> DataFrame:
     """One document per file under ``root``: the folder names the label, the file the document.
 
     Files are read whole (``wholetext``), so a document keeps its line breaks.
+    ``escaped``: names are written with percent escapes, as ``write_corpus`` does.
     """
     files = spark.read.text(f"{root.rstrip('/')}/*/*" if labeled else root, wholetext=True)
-    path = F.col("_metadata.file_path")
-    parts = F.split(path, "/")
-    doc = F.element_at(parts, -1)
-    label = F.element_at(parts, -2)
-    out = files.select(_url_decode(doc).alias("doc_id"), _url_decode(label).alias("label"),
-                       F.col("value").alias("text"))
-    return out if labeled else out.drop("label")
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    found = files.select(_url_decode(F.element_at(parts, -1)).alias("doc_id"), _url_decode(F.element_at(parts, -2)).alias("label"),
+                         F.col("value").alias("text")).unionByName(_empty_files(spark, root, labeled))
+    if escaped:
+        found = found.withColumns({name: _url_decode(F.col(name)) for name in ("doc_id", "label")})
+    return found if labeled else found.drop("label")
+
+
+def _empty_files(spark: SparkSession, root: str, labeled: bool) -> DataFrame:
+    """The files without content, which Spark's sources skip; every folder is listed by a task."""
+    storage, base = fs.FileSystem.from_uri(root)
+    folders = [(x.path,) for x in storage.get_file_info(fs.FileSelector(base)) if x.type == fs.FileType.Directory] if labeled else [(base,)]
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, _ = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for folder in batch["folder"]:
+                names = [x.base_name for x in storage.get_file_info(fs.FileSelector(folder))
+                         if x.type == fs.FileType.File and x.size == 0 and x.base_name[0] not in "._"]
+                yield pd.DataFrame({"doc_id": names, "label": folder.rpartition("/")[2], "text": ""}, dtype="str")
+
+    return spark.createDataFrame(folders, "folder string").mapInPandas(listed, "doc_id string, label string, text string")
+
+
+def write_corpus(docs: DataFrame, root: str) -> None:
+    """Every document's text in a file of its own, in a folder named by its label; a null text is an empty file.
+
+    Characters that can't stand in a file name, and a first ``.`` or ``_``, which
+    would hide the file from readers, become percent escapes.
+    """
+
+    def name(column: str) -> Column:
+        plain = F.replace(F.url_encode(column), F.lit("+"), F.lit("%20"))
+        hidden = F.when(plain.startswith("."), "%2E").when(plain.startswith("_"), "%5F")
+        return F.when(hidden.isNotNull(), F.concat(hidden, F.substr(plain, F.lit(2)))).otherwise(plain)
+
+    write_files(docs.select(F.concat(name("label"), F.lit("/"), name("doc_id")).alias("name"),
+                            F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("content")), root, escape=False)
 
 
 def read_images(spark: SparkSession, root: str) -> DataFrame:
@@ -152,10 +190,11 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in sep)
 
 
-def _url_decode(col):
-    return F.url_decode(col)
+def _url_decode(name: Column) -> Column:
+    # In a path a plus stands for itself.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 __all__ = ["read_ratings", "read_catalog", "read_categorized_posts", "read_adjacency", "write_adjacency",
-           "read_feature_table", "read_corpus", "read_images", "write_vectors", "read_vectors",
+           "read_feature_table", "read_corpus", "write_corpus", "read_images", "write_vectors", "read_vectors",
            "write_delimited", "read_line_stream"]

@@ -14,7 +14,7 @@ import pytest
 from chorus.session import build_session
 
 TABLES = [
-    "feed_posts", "track_catalog", "track_ratings", "friend_lists", "topic_corpus",
+    "feed_posts", "track_catalog", "track_ratings", "friend_lists", "friend_changes", "topic_corpus",
     "categorized_posts", "word_lists", "media_responses", "image_files",
     "image_descriptors", "matrix_entries", "feature_rows",
 ]

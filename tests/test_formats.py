@@ -64,6 +64,12 @@ def test_corpus_reads_whole_files(spark, scratch):
     assert got == [("d1", "#music", "first line\nsecond line\n"), ("d2", "#food", "pizza")]
 
 
+def test_corpus_round_trip_with_unusual_names(spark, scratch):
+    docs = [("a/b", "#x", "one\r\ntwo\n"), ("a b+c%20", "é=1", ""), ("_hidden", ".dots", " \u2028 x "), ("*?", "x", "\n"), ("..", "_", "😀")]
+    fm.write_corpus(spark.createDataFrame(docs, "doc_id string, label string, text string"), f"{scratch}/tree")
+    assert sorted(map(tuple, fm.read_corpus(spark, f"{scratch}/tree", escaped=True).collect())) == sorted(docs)
+
+
 def test_image_tree(spark, scratch):
     stripes = np.tile(np.array([0, 255, 40, 90], dtype=np.uint8), (4, 1))
     for label in ("a", "b"):
