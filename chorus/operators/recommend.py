@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from chorus.operators.ordering import number_within
 from chorus.session import ensure_checkpoint_dir, run_dir, shared_root
+from chorus.sources.files import path_exists
 
 SEED = 42
 
@@ -105,6 +106,21 @@ class Factorisation:
                 .select(self.user_col, self.item_col, "score"))
 
 
+def save_factorisation(model: Factorisation, path: str) -> None:
+    """Store the model and its id maps in the new folder ``path``."""
+    model.model.save(f"{path}/model")
+    if model.users is not None:
+        model.users.write.parquet(f"{path}/users")
+        model.items.write.parquet(f"{path}/items")
+
+
+def load_factorisation(spark: SparkSession, path: str, user_col: str = "user_id", item_col: str = "item_id") -> Factorisation:
+    model = ALSModel.load(f"{path}/model")
+    if not path_exists(spark, f"{path}/users"):
+        return Factorisation(model, user_col, item_col)
+    return Factorisation(model, user_col, item_col, spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
+
+
 def _fits_int(ratings: DataFrame, cols: list[str]) -> bool:
     stats = ratings.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
                         *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()

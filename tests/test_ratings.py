@@ -167,3 +167,21 @@ def test_ties_beyond_the_fetched_items_go_to_the_smallest_ids(spark):
     assert len(found) == 55
     for _, rows in found.groupby("user_id"):
         assert rows.sort_values("rank").item_id.tolist() == [100, 101, 102, 103, 104]
+
+
+def test_stored_factorisation_scores_alike(spark, scratch):
+    for name, shift in (("small", 0), ("large", 2**40)):
+        rows = [(u + shift, i + shift, float((u * i) % 5 + 1)) for u in range(12) for i in range(9) if (u + i) % 3]
+        pairs = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+        model = rc.fit_als(pairs, 3, 3, 0.1)
+        rc.save_factorisation(model, f"{scratch}/{name}")
+        again = rc.load_factorisation(spark, f"{scratch}/{name}")
+        order = ["user_id", "item_id"]
+        assert rc.score(model, pairs).orderBy(*order).select("prediction").collect() == rc.score(again, pairs).orderBy(*order).select("prediction").collect()
+
+
+def test_tuned_model_is_fitted_once(spark, sf_small, monkeypatch):
+    grid = ratings.tune_track_als(spark, sf_small).collect()
+    monkeypatch.setattr(rc, "tune_als", None)
+    assert sorted(ratings.tune_track_als(spark, sf_small).collect()) == sorted(grid)
+    assert len(ratings.baseline_report(spark, sf_small).collect()) == 1
