@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chorus.operators import cluster as cl
 from chorus.operators.stats import exact_medians
@@ -129,3 +130,10 @@ def test_compressed_linkage_is_a_tree(spark):
     assert len(rows) == n_leaves - 1
     assert (np.diff(rows.height.to_numpy()) >= -1e-9).all()
     assert rows["size"].iloc[-1] == 80 and leaves.count() == 80
+
+
+def test_pairs_are_spread_over_the_tasks(spark):
+    points = spark.range(400).selectExpr("id as row_id", "array(double(id), double(id % 7)) as features")
+    pairs = cl.pairwise_distances(points, blocks=6)
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 * 399 // 2 and max(sizes) < sum(sizes) / 3
