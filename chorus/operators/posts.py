@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions import text as tx
@@ -13,7 +13,7 @@ from chorus.functions import text as tx
 TIE_COLUMNS = ("text", "lang", "user_id")
 
 
-def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None, totals: Sequence[tuple[str, Column]] = ()) -> DataFrame:
     """One row per post_id: the latest-ingested delivery.
 
     Among deliveries with the same ``ingested_at`` the larger ``retweet_count``
@@ -22,7 +22,8 @@ def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> Data
     depends on arrival order, and jobs that keep different columns take the same
     text.  This is one aggregation keyed by post_id with a partial (map-side)
     step, so a post redelivered many times is combined before the shuffle;
-    ``columns`` limits what travels through it.
+    ``columns`` limits what travels through it; ``totals`` are names and
+    aggregates over all deliveries of a post, given as further columns.
     """
     keep = [c for c in (columns or posts.columns) if c != "post_id"]
     order = F.struct(
@@ -32,8 +33,9 @@ def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> Data
         F.struct(*TIE_COLUMNS).alias("tie"),
         F.struct(*[F.col(c) for c in keep if c not in TIE_COLUMNS] or [F.lit(0).alias("_none")]).alias("row"),
     )
-    rows = posts.groupBy("post_id").agg(F.max(order).alias("_m"))
-    return rows.select("post_id", *[F.col(f"_m.{'tie' if c in TIE_COLUMNS else 'row'}.{c}").alias(c) for c in keep])
+    rows = posts.groupBy("post_id").agg(F.max(order).alias("_m"), *[total.alias(name) for name, total in totals])
+    return rows.select("post_id", *[F.col(f"_m.{'tie' if c in TIE_COLUMNS else 'row'}.{c}").alias(c) for c in keep],
+                       *[name for name, _ in totals])
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:

@@ -1,68 +1,52 @@
-"""The current delivery of every post, kept in Spark's keyed streaming state.
+"""The hashtags that a stream of post deliveries adds and takes back.
 
 A post can arrive again with other content, and the latest-ingested delivery is
-the one that counts.  Spark keeps that delivery per ``post_id``; a delivery that
-replaces it moves on together with the one it replaces, so counts can be taken
-back.  The state belongs to the stream's checkpoint: a restart goes on where the
-last run ended.
+the one that counts.  Spark's aggregation state keeps that delivery per post; the
+tags it adds, and those of the delivery it replaces, are appended to a table with
+the sign 1 or -1, so that sums over the table always count current deliveries.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from chorus.operators.posts import TIE_COLUMNS
-from chorus.sources.tables import FEED_POSTS
-
-POST_COLUMNS = FEED_POSTS.fieldNames()
-_TIMES = [field.name for field in FEED_POSTS.fields if isinstance(field.dataType, T.TimestampType)]
-#: A delivery as text: times in microseconds, so that nothing is rounded.
-_WRITTEN = T.StructType([T.StructField(f.name, T.LongType() if f.name in _TIMES else f.dataType) for f in FEED_POSTS.fields])
-#: What decides between deliveries, as in ``operators.posts.latest_posts``.
-_ORDER = ["ingested_at", "retweet_count", *TIE_COLUMNS, *[c for c in POST_COLUMNS if c not in TIE_COLUMNS]]
-
-
-def _rank(value) -> tuple:
-    """Orders like Spark: null first, lists element by element."""
-    if isinstance(value, list):
-        value = [_rank(element) for element in value]
-    return (value is not None, value)
-
-
-def _precedence(delivery: str) -> list[tuple]:
-    row = json.loads(delivery)
-    return [_rank(row.get(column)) for column in _ORDER]
-
-
-def _keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = state.get[0] if state.exists else None
-    arrived = {delivery for batch in batches for delivery in batch["delivery"]}
-    new = max(arrived, key=_precedence)
-    if old is None or _precedence(new) > _precedence(old):
-        state.update((new,))
-        yield pd.DataFrame({"delivery": [new], "replaced": [old]}, dtype=object)
-
-
-def _read(text: str) -> F.Column:
-    row = F.from_json(text, _WRITTEN)
-    return F.when(F.col(text).isNotNull(), F.struct(*[
-        (F.timestamp_micros(row[c]) if c in _TIMES else row[c]).alias(c) for c in POST_COLUMNS]))
-
-
-def changed_posts(posts: DataFrame) -> DataFrame:
-    """A stream of the posts whose current delivery changed, from a stream of deliveries.
 
-    The columns are those of the new delivery and ``old``, the delivery that it
-    replaces, which is null for a post seen for the first time.
-    """
-    written = F.to_json(F.struct(*[(F.unix_micros(c) if c in _TIMES else F.col(c)).alias(c) for c in POST_COLUMNS]))
-    current = posts.select("post_id", written.alias("delivery")).groupBy("post_id").applyInPandasWithState(
-        _keep_latest, "delivery string, replaced string", "delivery string", "append", GroupStateTimeout.NoTimeout)
-    return current.select(_read("delivery").alias("new"), _read("replaced").alias("old")).select("new.*", "old")
+from chorus.functions import text as tx
+from chorus.operators import posts as po
+from chorus.streaming.runner import batch_folder, read_batches, run_stream, start_batches, write_batch
+
+SIGNED_SCHEMA = "post_id long, created_at timestamp, tag string, sign long, batch_id long, hour_slot long"
+
+
+def hour_slot(time: str | Column) -> Column:
+    """Hours since the epoch: tables of tags and counts are split by it."""
+    return F.floor(F.unix_seconds(F.col(time) if isinstance(time, str) else time) / 3600).cast("long")
+
+
+def run_tag_changes(spark: SparkSession, posts: DataFrame, out_dir: str, trigger_interval: str | None = None) -> DataFrame:
+    """Take in the deliveries that have arrived and return the table of signed tags as a stream."""
+    arrived, target = f"{out_dir}/arrived", f"{out_dir}/tags"
+    start_batches(spark.createDataFrame([], SIGNED_SCHEMA).drop("batch_id"), target, partition_by=["hour_slot"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Stored first, as it is read several times.
+        write_batch(batch.withColumn("tags", tx.text_hashtags("text")).drop("text"), arrived, batch_id)
+        touched = spark.read.parquet(batch_folder(arrived, batch_id))
+        again = touched.filter("deliveries > 1")
+        now = touched.select("post_id", "created_at", F.explode("tags").alias("tag"), F.lit(1).alias("sign"))
+        # What the posts had before lies in the hours that their deliveries name.
+        hours = again.agg(F.min(hour_slot("earliest")), F.max(hour_slot("latest"))).first()
+        if batch_id and hours[0] is not None:
+            earlier = read_batches(spark, target, SIGNED_SCHEMA).filter(
+                (F.col("batch_id") < batch_id) & F.col("hour_slot").between(*hours))
+            before = earlier.join(again.select("post_id"), "post_id", "left_semi")
+            now = now.unionByName(before.select("post_id", "created_at", "tag", (-F.col("sign")).alias("sign")))
+        changed = now.groupBy("post_id", "created_at", "tag").agg(F.sum("sign").alias("sign")).filter("sign <> 0")
+        write_batch(changed.withColumn("hour_slot", hour_slot("created_at")).hint("rebalance", "hour_slot"),
+                    target, batch_id, partition_by=["hour_slot"])
+
+    current = po.latest_posts(posts, ["created_at", "text"], totals=[
+        ("deliveries", F.count(F.lit(1))), ("earliest", F.min("created_at")), ("latest", F.max("created_at"))])
+    run_stream(current, f"{out_dir}/_checkpoint_posts", publish, output_mode="update", trigger_interval=trigger_interval,
+               skip_empty=False)
+    return spark.readStream.schema(SIGNED_SCHEMA).parquet(target)

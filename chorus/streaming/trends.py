@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chorus.functions import text as tx
 from chorus.operators import trends as tr
-from chorus.streaming.changes import changed_posts
+from chorus.streaming.changes import hour_slot, run_tag_changes
 from chorus.streaming.runner import (
     latest_batch_rows,
     read_batches,
@@ -32,11 +31,6 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-
-def hour_slot(col: str = "window_start") -> F.Column:
-    """Hours since the epoch of a window start: the table of counts is split by it."""
-    return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("long")
-
 RANKING_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),
@@ -47,17 +41,6 @@ RANKING_SCHEMA = T.StructType([
 ])
 
 
-SIGNED_SCHEMA = "post_id long, created_at timestamp, tag string, sign int"
-
-
-def signed_occurrences(changed: DataFrame) -> DataFrame:
-    """The hashtags of every new delivery with ``sign`` 1, and those of the one it replaced with -1."""
-    new = F.struct("created_at", "text", F.lit(1).alias("sign"))
-    old = F.struct("old.created_at", "old.text", F.lit(-1).alias("sign"))
-    both = changed.select("post_id", F.explode(F.array(new, old)).alias("d")).select("post_id", "d.*")
-    return both.select("post_id", "created_at", F.explode(tx.text_hashtags("text")).alias("tag"), "sign")
-
-
 def run_trending(
     spark: SparkSession,
     posts: DataFrame,
@@ -88,7 +71,7 @@ def run_trending(
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("w.start", "w.end", "tag", "n").toDF("window_start", "window_end", "tag", "n")
         # Clustered by hour for few files; AQE still splits a burst hour over several tasks.
-        write_batch(changed.withColumn("hour_slot", hour_slot()).hint("rebalance", "hour_slot"),
+        write_batch(changed.withColumn("hour_slot", hour_slot("window_start")).hint("rebalance", "hour_slot"),
                     counts_dir, batch_id, partition_by=["hour_slot"])
         counts = read_batches(spark, counts_dir, COUNT_SCHEMA).filter(F.col("batch_id") <= batch_id)
         touched = counts.filter(F.col("batch_id") == batch_id).select("hour_slot", "window_start", "window_end").distinct()
@@ -108,10 +91,7 @@ def run_trending(
                      .select("window_start", F.lit(None).cast("string").alias("message")))
         write_batch(messages.unionByName(withdrawn), outbox_dir, batch_id)
 
-    tags_dir = f"{out_dir}/tags"
-    run_stream(signed_occurrences(changed_posts(posts)), f"{out_dir}/_checkpoint_posts", sink_path=tags_dir,
-               trigger_interval=trigger_interval)
-    tags = spark.readStream.schema(SIGNED_SCHEMA).parquet(tags_dir)
+    tags = run_tag_changes(spark, posts, out_dir, trigger_interval)
     counted = tags.groupBy(F.window("created_at", length, slide).alias("w"), "tag").agg(F.sum("sign").alias("n"))
     run_stream(counted, f"{out_dir}/_checkpoint_counts", publish, output_mode="update", trigger_interval=trigger_interval,
                skip_empty=False)

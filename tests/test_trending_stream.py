@@ -107,3 +107,29 @@ def test_many_short_runs_give_the_same_answer(spark, odd, scratch):
         got = run_trending(spark, stream, out)
     assert_same_rows(got, duck(odd, result_sql("trending_hashtags")))
     assert_same_rows(current_counts(spark, out), duck(odd, result_sql("windowed_tag_counts")))
+
+
+def _replaced_delivery(spark, scratch):
+    """A post that lands again in a second run, with other tags and another time of writing; returns its stream's folder."""
+    import datetime as dt
+
+    from chorus.sources.tables import FEED_POSTS
+    at = dt.datetime(2026, 3, 2, 12, 0, 0)
+    hour = dt.timedelta(hours=1)
+    # Made-up posts for the test.
+    runs = [[(1, at, at, 1, "a", "#x #x #y", "en", 0, []), (2, at, at, 2, "b", "#x", "en", 0, [])],
+            [(1, at + hour, at + hour, 1, "a", "#y", "en", 0, []), (2, at, at, 2, "b", "#x", "en", 0, [])]]
+    for rows in runs:
+        spark.createDataFrame(rows, FEED_POSTS).coalesce(1).write.mode("append").parquet(f"{scratch}/landing/feed_posts.parquet")
+        run_trending(spark, read_table_stream(spark, f"{scratch}/landing", "feed_posts"), f"{scratch}/out")
+    return f"{scratch}/out"
+
+
+def test_a_replaced_delivery_is_taken_back_from_the_counts(spark, scratch):
+    from chorus.streaming.trends import current_counts
+    out = _replaced_delivery(spark, scratch)
+    counts = current_counts(spark, out)
+    assert {(r.tag, r.n) for r in counts.groupBy("tag").agg(F.sum("n").alias("n")).collect()} == {("#x", 6), ("#y", 6)}
+    # Spark's own aggregation keeps the posts, so none is handed to Python.
+    kept = spark.read.format("state-metadata").load(f"{out}/_checkpoint_posts")
+    assert {row.operatorName for row in kept.collect()} == {"stateStoreSave"}
