@@ -137,3 +137,10 @@ def test_pairs_are_spread_over_the_tasks(spark):
     pairs = cl.pairwise_distances(points, blocks=6)
     sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 * 399 // 2 and max(sizes) < sum(sizes) / 3
+
+
+def test_fits_pass_over_one_partition_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for partitions in (1, 50):
+        rows = cl.spread(spark.range(0, 100, 1, partitions))
+        assert rows.rdd.getNumPartitions() == cores and rows.count() == 100
