@@ -136,7 +136,7 @@ def dense_ids(ids: DataFrame, col: str, out: str, stage_path: str) -> DataFrame:
 
 
 def fit_als(ratings: DataFrame, rank: int, max_iter: int, reg: float, seed: int = SEED,
-            user_col: str = "user_id", item_col: str = "item_id") -> Factorisation:
+            user_col: str = "user_id", item_col: str = "item_id", side_by_side: int = 1) -> Factorisation:
     """Explicit-feedback ALS; unknown users or items predict NaN (made NULL by ``score``).
 
     Ids beyond 32 bits are renumbered first (see ``Factorisation``), with the
@@ -144,15 +144,20 @@ def fit_als(ratings: DataFrame, rank: int, max_iter: int, reg: float, seed: int
     into at least one block per core of the cluster (Spark's ten on small
     ones), and the fit checkpoints to the shared folder every ten iterations
     so that a long lineage is cut.
+
+    In every iteration a user's factors are sent to each block of items that
+    the user rated.  Where ``side_by_side`` fits share the cluster, each takes
+    only its share of item blocks: the cores stay busy and less is sent.
     """
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
     blocks = max(10, spark.sparkContext.defaultParallelism)
+    item_blocks = max(1, blocks // side_by_side)
 
     def als(u: str, i: str) -> ALS:
         return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=u, itemCol=i,
                    ratingCol="rating", coldStartStrategy="nan", nonnegative=False,
-                   numUserBlocks=blocks, numItemBlocks=blocks)
+                   numUserBlocks=blocks, numItemBlocks=item_blocks)
 
     if _fits_int(ratings, [user_col, item_col]):
         return Factorisation(als(user_col, item_col).fit(ratings), user_col, item_col)
@@ -251,6 +256,10 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
+#: Fits of a grid search that run side by side.
+FITS = 4
+
+
 def tune_als(spark: SparkSession, train: DataFrame, validation: DataFrame,
              ranks=(8, 12), regs=(0.1, 10.0), iters=(10, 20)) -> tuple[DataFrame, Factorisation]:
     """Fit every grid point on ``train``, score ``validation``; the lowest RMSE is best.
@@ -262,12 +271,12 @@ def tune_als(spark: SparkSession, train: DataFrame, validation: DataFrame,
 
     def evaluate(point):
         rank, reg, it = point
-        model = fit_als(train, rank, it, reg)
+        model = fit_als(train, rank, it, reg, side_by_side=FITS)
         err = rating_error(score(model, validation)).first()
         return (rank, reg, it, err["rmse"], int(err["n_scored"]), int(err["n_total"])), model
 
     # The eight fits are independent jobs; running them side by side keeps the executors busy.
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=FITS) as pool:
         fitted = list(pool.map(evaluate, grid))
     results = [r for r, _ in fitted]
     models = {r[:3]: m for r, m in fitted}

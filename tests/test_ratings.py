@@ -185,3 +185,11 @@ def test_tuned_model_is_fitted_once(spark, sf_small, monkeypatch):
     monkeypatch.setattr(rc, "tune_als", None)
     assert sorted(ratings.tune_track_als(spark, sf_small).collect()) == sorted(grid)
     assert len(ratings.baseline_report(spark, sf_small).collect()) == 1
+
+
+def test_fits_side_by_side_share_the_item_blocks(spark):
+    ratings = spark.range(200).selectExpr("id % 20 as user_id", "id % 37 as item_id", "double(1 + id % 5) as rating")
+    alone, shared = (rc.fit_als(ratings, 3, 4, 0.1, side_by_side=n) for n in (1, 5))
+    assert shared.model.itemFactors.rdd.getNumPartitions() < alone.model.itemFactors.rdd.getNumPartitions()
+    scores = [[row.prediction for row in rc.score(m, ratings).orderBy("user_id", "item_id", "rating").collect()] for m in (alone, shared)]
+    assert all(abs(a - b) < 1e-3 for a, b in zip(*scores))
