@@ -133,3 +133,11 @@ def test_a_replaced_delivery_is_taken_back_from_the_counts(spark, scratch):
     # Spark's own aggregation keeps the posts, so none is handed to Python.
     kept = spark.read.format("state-metadata").load(f"{out}/_checkpoint_posts")
     assert {row.operatorName for row in kept.collect()} == {"stateStoreSave"}
+
+
+def test_a_replaced_delivery_is_taken_back_from_rankings_and_messages(spark, scratch):
+    from chorus.streaming.trends import current_rankings
+    out = _replaced_delivery(spark, scratch)
+    ranked = sorted((r.rank, r.tag, r.n) for r in current_rankings(spark, f"{out}/rankings").collect())
+    assert ranked == [(1, "#x", 1)] * 6 + [(1, "#y", 1)] * 6
+    assert sorted(r.message for r in current_messages(spark, out).collect()) == ["(1,#x)"] * 6 + ["(1,#y)"] * 6
