@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +170,21 @@ def test_ties_beyond_the_fetched_items_go_to_the_smallest_ids(spark):
         assert rows.sort_values("rank").item_id.tolist() == [100, 101, 102, 103, 104]
 
 
+def test_a_block_passes_on_five_items_however_much_a_user_has_rated(spark):
+    ratings = spark.range(3000).selectExpr("id % 3 as user_id", "id div 3 as item_id", "double(1 + id % 5) as rating")
+    rated = ratings.filter("item_id < 990 or user_id > 0")
+    model = rc.fit_als(ratings, 3, 3, 0.1)
+    found = rc.top_unrated(model, rated.select("user_id"), rated, rated.select("item_id").distinct(), 5)
+    # User 0 has rated 990 of 1,000 items, the others all.
+    assert {(r.user_id, r["rank"]) for r in found.collect()} == {(0, k) for k in range(1, 6)}
+    assert min(r.item_id for r in found.collect()) >= 990
+    (of_users, _), width = model.factors(), 7
+    features = [row.features for row in of_users.sort("outer").collect()]
+    block = pd.DataFrame([(0, 0, features[0], 0)] + [(i, 0, features[1], 1) for i in range(width)] + [(0, 4, None, 2)],
+                         columns=["outer", "inner", "features", "side"])
+    assert pd.concat(rc._best_unrated(block, 5, 64)).item_id.tolist() == [0, 1, 2, 3, 5]
+
+
 def test_stored_factorisation_scores_alike(spark, scratch):
     for name, shift in (("small", 0), ("large", 2**40)):
         rows = [(u + shift, i + shift, float((u * i) % 5 + 1)) for u in range(12) for i in range(9) if (u + i) % 3]
