@@ -209,3 +209,12 @@ def test_fits_side_by_side_share_the_item_blocks(spark):
     assert shared.model.itemFactors.rdd.getNumPartitions() < alone.model.itemFactors.rdd.getNumPartitions()
     scores = [[row.prediction for row in rc.score(m, ratings).orderBy("user_id", "item_id", "rating").collect()] for m in (alone, shared)]
     assert all(abs(a - b) < 1e-3 for a, b in zip(*scores))
+
+
+def test_a_grid_search_cuts_users_into_few_blocks(spark, monkeypatch):
+    ratings = spark.range(200).selectExpr("id % 20 as user_id", "id % 37 as item_id", "double(1 + id % 5) as rating")
+    for most, blocks in ((rc.RATINGS, 2), (50, 4)):
+        monkeypatch.setattr(rc, "RATINGS", most)
+        grid, best = rc.tune_als(spark, ratings, ratings, ranks=(2,), regs=(0.1,), iters=(2, 3))
+        assert best.model.userFactors.rdd.getNumPartitions() == blocks
+        assert [r.n_scored for r in grid.collect()] == [200, 200]
